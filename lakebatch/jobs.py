@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakebatch.plans import activity
+from lakebatch.plans import activity, quality, retail
 from lakebatch.tables import read_table
 
 
@@ -92,3 +92,88 @@ def flatten_push_commits(spark: SparkSession, root: str) -> DataFrame:
 
 def commit_authors_per_repo(spark: SparkSession, root: str) -> DataFrame:
     return activity.commit_authors_per_repo(_lines(spark, root))
+
+
+# --- retail -----------------------------------------------------------------------------------
+
+RETAIL_TABLES = ["departments", "categories", "products", "customers", "retail_orders", "order_items"]
+
+
+def _retail(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, root, n) for n in names]
+
+
+def daily_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return retail.daily_category_revenue(
+        *_retail(spark, root, "retail_orders", "order_items", "products", "categories", "departments")
+    )
+
+
+def department_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return retail.department_revenue_rollup(
+        *_retail(spark, root, "retail_orders", "order_items", "products", "categories")
+    )
+
+
+def top_products_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return retail.top_products_per_day(*_retail(spark, root, "retail_orders", "order_items", "products"))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return retail.customer_lifetime_value(*_retail(spark, root, "retail_orders", "order_items"))
+
+
+def monthly_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return retail.monthly_revenue_running_total(*_retail(spark, root, "retail_orders", "order_items"))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return retail.customer_rfm_scores(*_retail(spark, root, "retail_orders", "order_items"))
+
+
+def order_status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return retail.order_status_distribution(*_retail(spark, root, "retail_orders"))
+
+
+def state_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return retail.state_revenue(*_retail(spark, root, "retail_orders", "order_items", "customers"))
+
+
+def duplicate_customers_by_email(spark: SparkSession, root: str) -> DataFrame:
+    return retail.duplicate_customers_by_email(*_retail(spark, root, "customers"))
+
+
+def product_revenue_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
+    return retail.product_revenue_rank_in_category(*_retail(spark, root, "order_items", "products"))
+
+
+def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
+    return retail.orders_without_items(*_retail(spark, root, "retail_orders", "order_items"))
+
+
+def orphan_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return retail.orphan_order_items(*_retail(spark, root, "retail_orders", "order_items"))
+
+
+def subtotal_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return retail.subtotal_mismatches(*_retail(spark, root, "order_items"))
+
+
+def duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return retail.duplicate_orders(*_retail(spark, root, "retail_orders"))
+
+
+def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return retail.approx_revenue_quantiles(*_retail(spark, root, "retail_orders", "order_items"))
+
+
+def order_sample_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return retail.order_sample_by_status(*_retail(spark, root, "retail_orders"))
+
+
+def check_retail_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_constraints(dict(zip(RETAIL_TABLES, _retail(spark, root, *RETAIL_TABLES))))
+
+
+def catalog_orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(dict(zip(RETAIL_TABLES, _retail(spark, root, *RETAIL_TABLES))))

@@ -1,0 +1,22 @@
+"""Joins against dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str] | Column, how: str = "left",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a (possibly huge, possibly skewed) fact table to a dimension table.
+
+    The dimension is counted first. Within ``max_rows`` it is broadcast, so the fact side is
+    never shuffled and a hot key (one product on a tenth of all items) costs nothing extra.
+    Beyond that the join is a shuffle join, where adaptive execution splits skewed partitions.
+    """
+    if dim.count() <= max_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)
