@@ -20,16 +20,28 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def event_instant(created_at: str | Column) -> Column:
+    """The instant in ``created_at`` as a ``TIMESTAMP``; null unless it is a valid ISO-8601 instant.
+
+    Streaming watermarks and windows need this type; windows of whole hours or days are
+    aligned to UTC.
+    """
+    c = _col(created_at)
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+
+
+def utc_wall_time(instant: str | Column) -> Column:
+    """A ``TIMESTAMP`` instant as UTC wall time (``TIMESTAMP_NTZ``), whatever the session zone."""
+    return F.convert_timezone(None, F.lit("UTC"), _col(instant).cast("timestamp_ntz"))
+
+
 def event_time_utc(created_at: str | Column) -> Column:
     """The instant in ``created_at`` as a UTC ``TIMESTAMP_NTZ``; null unless it is a valid instant.
 
     The text is cast to an instant (so the offset is honoured) and then expressed as UTC wall
     time, independent of the session time zone. Impossible dates such as Feb 30 give null.
     """
-    c = _col(created_at)
-    instant = c.try_cast("timestamp")
-    utc = F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), utc)
+    return utc_wall_time(event_instant(created_at))
 
 
 def date_as_written(text: str | Column) -> Column:
