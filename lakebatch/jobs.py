@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakebatch.plans import activity, quality, retail
+from lakebatch.plans import activity, graphs, mining, quality, retail
 from lakebatch.tables import read_table
 
 
@@ -177,3 +177,53 @@ def check_retail_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_references(dict(zip(RETAIL_TABLES, _retail(spark, root, *RETAIL_TABLES))))
+
+
+# --- activity: late lines, sketches, graphs ---------------------------------------------------
+
+
+def late_events(spark: SparkSession, root: str) -> DataFrame:
+    return activity.late_events(_lines(spark, root))
+
+
+def approx_distinct_actors_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return activity.approx_distinct_actors_per_day(_lines(spark, root))
+
+
+def approx_push_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return activity.approx_push_size_quantiles(_lines(spark, root))
+
+
+def heavy_hitter_repos(spark: SparkSession, root: str) -> DataFrame:
+    return activity.heavy_hitter_repos(_lines(spark, root))
+
+
+def contributor_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.contributor_components(_lines(spark, root))
+
+
+def fork_lineage_roots(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.fork_lineage_roots(_lines(spark, root))
+
+
+def repo_fork_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.repo_fork_pagerank(_lines(spark, root))
+
+
+# --- retail: mining and models ----------------------------------------------------------------
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return mining.frequent_product_sets(read_table(spark, root, "order_items"))
+
+
+def basket_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return mining.basket_pairs(read_table(spark, root, "order_items"))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return mining.customer_segments(*_retail(spark, root, "retail_orders", "order_items"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return mining.product_recommendations(*_retail(spark, root, "retail_orders", "order_items", "products"))

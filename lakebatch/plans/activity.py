@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakebatch.functions.text import is_bot_login
-from lakebatch.functions.time import hour_start
+from lakebatch.functions.time import event_time_utc, hour_start
 from lakebatch.operators.events import event_number, unique_events
+from lakebatch.operators.joins import join_dimension
 from lakebatch.operators.ranking import top_k_per_group
 from lakebatch.operators.sessions import assign_sessions
+from lakebatch.sources.landing import name_day, name_hour
 
 # The event types of the activity feed, in the column order of the daily pivot.
 EVENT_TYPES = [
@@ -446,3 +448,77 @@ u AS (SELECT event_id, repo_id, unnest(payload.commits) AS c FROM ev WHERE event
 SELECT repo_id, c.author_name AS author_name, count(*)::BIGINT AS n_commits,
        count(DISTINCT c.sha)::BIGINT AS n_distinct_sha, count(DISTINCT event_id)::BIGINT AS n_pushes
 FROM u WHERE c.author_name IS NOT NULL GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Landing-aware reports and sketches.
+
+
+def dedup_events(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """One clean row per event id, attributed to the first landed file holding it.
+
+    Copies agree on every column but ``source_file``; the copy kept is the one whose file
+    landed first (``listing.last_modified``, ties by smaller object key). Bad lines (no id)
+    never appear. ``event_date`` (UTC, null for invalid times) is the partition column.
+    """
+    landed = listing.select(F.col("object_key").alias("source_file"), "last_modified")
+    rows = join_dimension(lines.where(F.col("event_id").isNotNull()), landed, "source_file")
+    first = F.min_by(
+        F.struct("event_type", F.col("actor.id").alias("actor_id"), F.col("repo.id").alias("repo_id"),
+                 "created_at", "source_file"),
+        F.struct(F.coalesce("last_modified", F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")), "source_file"),
+    )
+    return rows.groupBy("event_id").agg(first.alias("r")).select(
+        "event_id", "r.event_type", "r.actor_id", "r.repo_id", "r.created_at", "r.source_file",
+        F.to_date(event_time_utc("r.created_at")).alias("event_date"),
+    )
+
+
+def write_dedup_events(events: DataFrame, target: str) -> None:
+    """Store de-duplicated events as Parquet partitioned by UTC event date (replacing ``target``)."""
+    events.write.mode("overwrite").partitionBy("event_date").parquet(target)
+
+
+def late_events(lines: DataFrame) -> DataFrame:
+    """Events found in a file for a later UTC hour than their own (file day can differ from event day)."""
+    ev = lines.where(F.col("event_id").isNotNull()).select(
+        "event_id", "source_file", event_time_utc("created_at").alias("event_time")
+    ).where(F.col("event_time").isNotNull()).dropDuplicates(["event_id", "source_file"])
+    file_hour = F.timestamp_add("HOUR", name_hour("source_file"), name_day("source_file").cast("timestamp_ntz"))
+    ev = ev.withColumn("file_hour", file_hour).withColumn("_event_hour", hour_start("event_time"))
+    lag = F.expr("timestampdiff(HOUR, _event_hour, file_hour)")
+    return ev.where(F.col("file_hour") > F.col("_event_hour")).select(
+        "event_id", "source_file", "event_time", "file_hour", lag.cast("int").alias("lag_hours"),
+        (F.to_date("file_hour") != F.to_date("_event_hour")).alias("crosses_day"),
+    )
+
+
+def approx_distinct_actors_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Daily active actors estimated with HyperLogLog++ (relative error ``rsd``) and exact events."""
+    ev = unique_events(lines, {"actor_id": "actor.id"})
+    return ev.groupBy("event_date").agg(
+        F.approx_count_distinct("actor_id", rsd).alias("n_actors_est"), F.count("*").alias("n_events")
+    )
+
+
+def approx_push_size_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day, approximate median, 90th and 99th percentile of commits per push."""
+    ev = unique_events(lines.where(F.col("event_type") == "PushEvent"), {"size": "payload.size"})
+    ev = ev.where(F.col("size").isNotNull())
+    q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
+    return ev.groupBy("event_date").agg(F.count("*").alias("n_pushes"), q.alias("q")).select(
+        "event_date", "n_pushes",
+        *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])],
+    )
+
+
+def heavy_hitter_repos(lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """Repositories with at least ``share`` of all events, with their event counts.
+
+    Counts are exact: per-repository partial counts are combined map-side, so a dominant
+    repository costs one row per task. The total is a single scalar.
+    """
+    ev = unique_events(lines, {"repo_id": "repo.id"})
+    counts = ev.groupBy("repo_id").agg(F.count("*").alias("est_events"))
+    total = counts.agg(F.sum("est_events")).first()[0] or 0
+    return counts.where(F.col("est_events") >= F.lit(share * total))

@@ -11,13 +11,13 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakebatch.functions.time import calendar_columns, date_as_written
 from lakebatch.sinks.files import write_partitioned
-from lakebatch.sources.landing import CORRUPT_COLUMN, name_day, name_hour, paths_for, read_landing
+from lakebatch.sources.landing import CORRUPT_COLUMN, name_day, name_hour, paths_for, read_landing, schema_rows
 
 
 @dataclasses.dataclass(frozen=True)
@@ -263,3 +263,62 @@ def missing_hours(listing: DataFrame, days: list[str]) -> DataFrame:
     )
     return per_day.select("day", F.col("missing_hours").cast("array<int>"), F.col("repeated_hours").cast("array<int>"))
 
+
+
+def ingest_with_quarantine(spark: SparkSession, cfg: IngestConfig, days: list[str], quarantine_dir: str) -> tuple[int, int]:
+    """Load ``days``, sending lines that are not valid JSON to ``quarantine_dir`` instead.
+
+    The quarantine holds (file_name, bad_line) as JSON lines; the raw zone receives only parsed
+    events. The input is read once and kept (memory, then disk) for the two writes, and the
+    counts of both writes are returned so they can be checked against the lines landed.
+    """
+    lines = read_days(spark, cfg, days).withColumn("_file_name", F.col("_metadata.file_name"))
+    if CORRUPT_COLUMN not in lines.columns:
+        lines = lines.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
+    lines = lines.persist()
+    try:
+        bad = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+            F.col("_file_name").alias("file_name"), F.col(CORRUPT_COLUMN).alias("bad_line")
+        )
+        observation = Observation("quarantined")
+        bad.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").json(quarantine_dir)
+        n_bad = int(observation.get.get("rows", 0))
+        good = lines.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN, "_file_name")
+        n_good = write_partitioned(good, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols,
+                                   cfg.max_files, spread=len(days) > 1)
+    finally:
+        lines.unpersist()
+    return n_good, n_bad
+
+
+def schema_presence(merged: StructType, day_schemas: dict[str, StructType]) -> list[tuple[str, str, int]]:
+    """(path, type, days carrying it) for every field path of ``merged``."""
+    per_day = {day: {p for p, _, _ in schema_rows(s)} for day, s in day_schemas.items()}
+    return [(p, t, sum(p in paths for paths in per_day.values())) for p, t, _ in schema_rows(merged)]
+
+
+def load_days_separately(spark: SparkSession, cfg: IngestConfig, days: list[str]) -> dict[str, StructType]:
+    """Load each day with its own job and its own inferred schema; return each day's schema.
+
+    Fields that are null in every line of a day are dropped from that day's inference, so a day
+    without, say, fork events does not claim a string-typed fork field that clashes with others.
+    """
+    options = dict(cfg.read_options)
+    options.setdefault("dropFieldIfAllNull", "true")
+    day_cfg = dataclasses.replace(cfg, read_options=tuple(options.items()))
+    schemas = {}
+    for day in days:
+        df = read_days(spark, day_cfg, [day])
+        schemas[day] = df.drop(*cfg.partition_cols).schema
+        write_partitioned(df, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols, cfg.max_files)
+    return schemas
+
+
+def merged_schema_report(spark: SparkSession, raw_dir: str, day_schemas: dict[str, StructType],
+                         partition_cols: tuple[str, ...] = ("year", "month", "dayofmonth")) -> DataFrame:
+    """Read the raw zone with schemas merged; report each field path and how many days carry it."""
+    merged = spark.read.option("mergeSchema", "true").parquet(raw_dir).schema
+    rows = schema_presence(merged, day_schemas)
+    n = len(day_schemas)
+    rows = [(p, t, n if p in partition_cols else k) for p, t, k in rows]
+    return spark.createDataFrame(rows, "path string, type string, n_days bigint")

@@ -93,3 +93,25 @@ def create_json_view(spark: SparkSession, name: str, path: str, table: str) -> N
         f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({ddl(table)}) USING JSON OPTIONS (path :path)",
         args={"path": path},
     )
+
+
+def load_retail_tables(spark: SparkSession, folders: dict[str, str], database: str, location: str) -> DataFrame:
+    """Load each retail table from its JSON folder and store it as a typed table ``database.<table>``.
+
+    Tables are written as Parquet under ``<location>/<table>`` and registered in the catalog.
+    Returns per table: rows, and null cells over its declared columns, read back from storage.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    parts = []
+    for table, path in folders.items():
+        name = f"`{database}`.`{table}`"
+        load_retail(spark, path, table).write.mode("overwrite").option("path", f"{location.rstrip('/')}/{table}").saveAsTable(name)
+        stored = spark.table(name)
+        nulls = sum((F.count_if(F.col(c).isNull()) for c, _ in RETAIL_COLUMNS[table]), F.lit(0))
+        parts.append(stored.agg(F.count("*").alias("n_rows"), nulls.cast("bigint").alias("n_null_cells")).select(
+            F.lit(table).alias("table_name"), "n_rows", "n_null_cells"
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
