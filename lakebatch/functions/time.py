@@ -63,5 +63,9 @@ def calendar_columns(date: Column, day_column: str = "dayofmonth") -> dict[str,
 
 
 def hour_start(ts: str | Column) -> Column:
-    """Start of the hour holding a ``TIMESTAMP_NTZ`` value."""
-    return F.date_trunc("hour", _col(ts))
+    """Start of the hour holding a ``TIMESTAMP_NTZ`` value, as ``TIMESTAMP_NTZ``.
+
+    Built from the wall-clock fields, so it does not depend on the session time zone.
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

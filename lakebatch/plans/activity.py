@@ -522,3 +522,21 @@ def heavy_hitter_repos(lines: DataFrame, share: float = 0.01) -> DataFrame:
     counts = ev.groupBy("repo_id").agg(F.count("*").alias("est_events"))
     total = counts.agg(F.sum("est_events")).first()[0] or 0
     return counts.where(F.col("est_events") >= F.lit(share * total))
+
+LATE_EVENTS_SQL = rf"""
+WITH e AS (
+  SELECT DISTINCT event_id, source_file,
+         try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS event_time,
+         CAST(substr(source_file, 1, 10) AS TIMESTAMP)
+           + INTERVAL 1 HOUR * CAST(regexp_extract(source_file, '^\d{{4}}-\d{{2}}-\d{{2}}-(\d{{1,2}})', 1) AS INTEGER) AS file_hour
+  FROM activity_events
+  WHERE event_id IS NOT NULL
+    AND regexp_matches(created_at, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$'))
+SELECT event_id, source_file, event_time, file_hour,
+       (epoch(file_hour - date_trunc('hour', event_time)) / 3600)::INTEGER AS lag_hours,
+       CAST(file_hour AS DATE) <> CAST(date_trunc('hour', event_time) AS DATE) AS crosses_day
+FROM e WHERE event_time IS NOT NULL AND file_hour > date_trunc('hour', event_time)"""
+
+HEAVY_HITTER_REPOS_SQL = f"""WITH {TIMED_EVENTS_SQL},
+c AS (SELECT repo_id, count(*)::BIGINT AS est_events FROM ev GROUP BY ALL)
+SELECT repo_id, est_events FROM c WHERE est_events >= 0.01 * (SELECT sum(est_events) FROM c)"""

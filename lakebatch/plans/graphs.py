@@ -69,3 +69,36 @@ def repo_fork_pagerank(lines: DataFrame, damping: float = 0.85) -> DataFrame:
         F.col("node").alias("repo_id"), "score", F.coalesce("n_forks", F.lit(0)).alias("n_forks")
     )
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the Parquet tables as views); recursive queries stand in for the
+# iterative Spark jobs.
+
+CONTRIBUTOR_COMPONENTS_SQL = """
+WITH RECURSIVE
+ev AS (SELECT DISTINCT ON (event_id) actor.id AS a, repo.id AS r FROM activity_events WHERE event_id IS NOT NULL),
+e AS (SELECT DISTINCT a, r FROM ev WHERE a IS NOT NULL AND r IS NOT NULL),
+rr AS (SELECT DISTINCT e1.r AS r1, e2.r AS r2 FROM e e1 JOIN e e2 ON e1.a = e2.a),
+reach(r, c) AS (SELECT r1, r2 FROM rr UNION SELECT reach.r, rr.r2 FROM reach JOIN rr ON reach.c = rr.r1),
+comp AS (SELECT r AS repo_id, min(c) AS component_id FROM reach GROUP BY r),
+nr AS (SELECT component_id, count(*)::BIGINT AS n_repos FROM comp GROUP BY 1),
+na AS (SELECT component_id, count(DISTINCT a)::BIGINT AS n_actors FROM e JOIN comp ON comp.repo_id = e.r GROUP BY 1)
+SELECT comp.repo_id, comp.component_id, nr.n_repos, na.n_actors
+FROM comp JOIN nr USING (component_id) JOIN na USING (component_id)"""
+
+FORK_LINEAGE_ROOTS_SQL = r"""
+WITH RECURSIVE
+ev AS (SELECT DISTINCT ON (event_id) repo.id AS parent, payload.forkee_id AS child,
+         CASE WHEN regexp_matches(created_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+              THEN try_cast(created_at AS TIMESTAMPTZ) END AS t
+       FROM activity_events WHERE event_id IS NOT NULL AND event_type = 'ForkEvent'),
+f AS (SELECT child, arg_min(parent, (coalesce(t, TIMESTAMPTZ '9999-12-31 00:00:00+00'), parent)) AS parent
+      FROM ev WHERE parent IS NOT NULL AND child IS NOT NULL GROUP BY child),
+walk(child, anc, depth) AS (
+  SELECT child, parent, 1 FROM f
+  UNION ALL
+  SELECT w.child, f.parent, w.depth + 1 FROM walk w JOIN f ON f.child = w.anc WHERE w.depth < 10000)
+SELECT w.child AS repo_id, f.parent AS parent_id, w.anc AS root_id, w.depth::INTEGER AS depth
+FROM walk w JOIN f ON f.child = w.child
+WHERE w.anc NOT IN (SELECT child FROM f)"""

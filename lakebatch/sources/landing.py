@@ -59,9 +59,8 @@ def name_day(name: str | Column) -> Column:
 def name_hour(name: str | Column) -> Column:
     """The hour (0-23) after the date in an object name, or null."""
     c = F.col(name) if isinstance(name, str) else name
-    digits = F.regexp_extract(c, OBJECT_NAME_PATTERN, 2)
-    hour = F.when(digits != "", digits.cast("int"))
-    return F.when(hour.between(0, 23) & name_day(c).isNotNull(), hour)
+    hour = F.regexp_extract(c, OBJECT_NAME_PATTERN, 2).try_cast("int")
+    return F.when(hour <= 23, hour)
 
 
 def file_listing(spark: SparkSession, src_dir: str, pattern: str = "*") -> DataFrame:
