@@ -339,7 +339,7 @@ FROM ev GROUP BY ALL"""
 TOP_REPOS_PER_DAY_SQL = f"""WITH {TIMED_EVENTS_SQL},
 per AS (
   SELECT event_date, repo_id, count(*)::BIGINT AS n_events,
-         arg_max(repo_name, (event_time, CAST(event_id AS DECIMAL(38,0)))) AS repo_name
+         arg_max({{'v': repo_name}}, (event_time, CAST(event_id AS DECIMAL(38,0)))).v AS repo_name
   FROM ev GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY n_events DESC, repo_id ASC NULLS LAST) AS rank FROM per)
 SELECT event_date, rank::INTEGER AS rank, repo_id, repo_name, n_events FROM r WHERE rank <= 10"""
@@ -347,19 +347,18 @@ SELECT event_date, rank::INTEGER AS rank, repo_id, repo_name, n_events FROM r WH
 TOP_ACTORS_PER_REPO_SQL = f"""WITH {TIMED_EVENTS_SQL},
 per AS (
   SELECT repo_id, actor_id, count(*)::BIGINT AS n_events,
-         arg_max(login, (event_time, CAST(event_id AS DECIMAL(38,0)))) AS actor_login
+         arg_max({{'v': login}}, (event_time, CAST(event_id AS DECIMAL(38,0)))).v AS actor_login
   FROM ev GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY n_events DESC, actor_id ASC NULLS LAST) AS rank FROM per)
 SELECT repo_id, rank::INTEGER AS rank, actor_id, actor_login, n_events FROM r WHERE rank <= 3"""
 
-LATEST_EVENT_PER_REPO_SQL = f"""WITH {TIMED_EVENTS_SQL}
-SELECT repo_id,
-       arg_max(repo_name, (event_time, CAST(event_id AS DECIMAL(38,0)))) AS repo_name,
-       arg_max(event_id, (event_time, CAST(event_id AS DECIMAL(38,0)))) AS event_id,
-       arg_max(event_type, (event_time, CAST(event_id AS DECIMAL(38,0)))) AS event_type,
-       max(event_time) AS event_time,
-       count(*)::BIGINT AS n_events
-FROM ev GROUP BY ALL"""
+LATEST_EVENT_PER_REPO_SQL = f"""WITH {TIMED_EVENTS_SQL},
+l AS (SELECT repo_id,
+             arg_max({{'n': repo_name, 'e': event_id, 't': event_type, 'ts': event_time}},
+                     (event_time, CAST(event_id AS DECIMAL(38,0)))) AS x,
+             count(*)::BIGINT AS n_events
+      FROM ev GROUP BY ALL)
+SELECT repo_id, x.n AS repo_name, x.e AS event_id, x.t AS event_type, x.ts AS event_time, n_events FROM l"""
 
 REPO_FIRST_LAST_SEEN_SQL = f"""WITH {TIMED_EVENTS_SQL}
 SELECT repo_id, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*)::BIGINT AS n_events,

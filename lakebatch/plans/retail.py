@@ -345,5 +345,5 @@ DUPLICATE_ORDERS_SQL = """
 WITH v AS (SELECT order_id, order_date, order_customer_id, order_status, count(*) AS n
            FROM retail_orders GROUP BY ALL)
 SELECT order_id, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
-       list_sort(list(DISTINCT order_status) FILTER (WHERE order_status IS NOT NULL)) AS statuses
+       coalesce(list_sort(list(DISTINCT order_status) FILTER (WHERE order_status IS NOT NULL)), []) AS statuses
 FROM v GROUP BY order_id HAVING sum(n) > 1"""

@@ -25,6 +25,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="lakebatch-out-")
+@pytest.fixture()
+def tmp(tmp_path):
+    return str(tmp_path)
