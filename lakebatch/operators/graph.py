@@ -68,11 +68,16 @@ def follow_to_root(parent: DataFrame, child: str = "child", par: str = "parent",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+             rel_tol: float = 1e-10, max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of the nodes of a directed graph (distinct ``src`` -> ``dst`` links).
 
-    Teleport is uniform (1/N); nodes without outgoing links spread their score evenly over all
-    nodes, so scores sum to 1. Rounds stop when the total absolute change falls below ``tol``.
+    Teleport is uniform (1/N) and nodes without outgoing links spread their score evenly over
+    all nodes, so scores sum to 1. With that rule every node receives the same constant share
+    each round, so the fixed point is ``y / sum(y)`` where ``y = 1 + damping * W'y`` (W the
+    out-degree-normalised links). ``y`` is found by rounds of one join and one aggregation; on
+    an acyclic graph such as a fork forest it is exact after (depth + 1) rounds, and on cycles it
+    converges geometrically; rounds stop when the largest relative change is below ``rel_tol``.
+    Each round reads the previous one once; lineage is cut every ``checkpoint_every`` rounds.
     Returns (node, score).
     """
     spark: SparkSession = edges.sparkSession
@@ -81,24 +86,23 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         F.col("s").isNotNull() & F.col("t").isNotNull()
     ).distinct()
     outdeg = e.groupBy("s").agg(F.count("*").alias("deg"))
-    links = e.join(outdeg, "s").select("s", "t", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    nodes = e.select(F.col("s").alias("node")).union(e.select(F.col("t").alias("node"))).distinct()
-    nodes = nodes.join(outdeg.select(F.col("s").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = ranks.join(links, ranks.node == links.s).groupBy("t").agg(F.sum(F.col("score") * F.col("w")).alias("c"))
-        new = ranks.join(contrib, ranks.node == contrib.t, "left").select(
-            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
-            F.col("score").alias("_old"),
-        ).checkpoint()
-        change = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        ranks = new.drop("_old")
-        if change < tol:
+    links = e.join(outdeg, "s").select("s", "t", (F.lit(damping) / F.col("deg")).alias("w")).checkpoint()
+    nodes = e.select(F.col("s").alias("node")).union(e.select(F.col("t").alias("node"))).distinct().checkpoint()
+    y = nodes.withColumn("y", F.lit(1.0))
+    previous = None
+    for round_no in range(1, max_rounds + 1):
+        contrib = y.join(links, y.node == links.s).groupBy("t").agg(F.sum(F.col("y") * F.col("w")).alias("c"))
+        new = nodes.join(contrib, nodes.node == contrib.t, "left").select(
+            "node", (F.lit(1.0) + F.coalesce("c", F.lit(0.0))).alias("y")
+        )
+        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.persist()
+        change = new.alias("n").join(y.alias("o"), "node").agg(
+            F.max(F.abs(F.col("n.y") - F.col("o.y")) / F.col("n.y"))
+        ).first()[0]
+        if previous is not None:
+            previous.unpersist()
+        previous, y = new, new
+        if change is None or change < rel_tol:
             break
-    return ranks.select("node", "score")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select("node", (F.col("y") / F.lit(total)).alias("score"))

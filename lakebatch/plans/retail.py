@@ -16,6 +16,7 @@ from lakebatch.functions.text import normalised_email, normalised_status
 from lakebatch.functions.time import date_as_written
 from lakebatch.operators.joins import join_dimension
 from lakebatch.operators.ranking import rows_below, top_k_per_group
+from lakebatch.session import checkpoint_dir
 
 
 def order_lines(orders: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
@@ -114,6 +115,10 @@ def customer_rfm_scores(orders: DataFrame, items: DataFrame, as_of: str = "2024-
         F.col("n_orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
     ).withColumn("_neg_recency", -F.col("recency_days"))
+    # The three rankings and the count reuse one materialised copy of the per-customer rows
+    # instead of recomputing the order join each time.
+    checkpoint_dir(base.sparkSession)
+    base = base.checkpoint()
     n = base.count()
     scored = rows_below(rows_below(rows_below(base, "_neg_recency", "_w_r"), "frequency", "_w_f"), "monetary", "_w_m")
 

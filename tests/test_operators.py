@@ -84,7 +84,7 @@ def test_follow_to_root_with_chain_and_cycle(spark):
 
 
 def test_pagerank_matches_power_iteration(spark):
-    links = [(2, 1), (3, 1), (4, 2), (5, 2), (6, 5), (7, 8), (1, 9)]
+    links = [(2, 1), (3, 1), (4, 2), (5, 2), (6, 5), (7, 8), (8, 7), (1, 9), (12, 8)]
     nodes = sorted({x for e in links for x in e})
     n, d = len(nodes), 0.85
     out = {u: [v for s, v in links if s == u] for u in nodes}
