@@ -68,7 +68,7 @@ def follow_to_root(parent: DataFrame, child: str = "child", par: str = "parent",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             rel_tol: float = 1e-10, max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+             rel_tol: float = 1e-7, max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of the nodes of a directed graph (distinct ``src`` -> ``dst`` links).
 
     Teleport is uniform (1/N) and nodes without outgoing links spread their score evenly over
