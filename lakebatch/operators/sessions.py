@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakebatch.session import checkpoint_dir
+
 
 def assign_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-                    bucket: str = "hour", out: str = "session_start") -> DataFrame:
+                    bucket: str = "hour", out: str = "session_start", materialize: bool = True) -> DataFrame:
     """Add ``out``: the start time of the session each event belongs to.
 
     Per ``key``, events in ``ts`` order form sessions; a new session starts when the gap since
@@ -18,7 +20,14 @@ def assign_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int = 180
     one task. Instead events are windowed per (key, time bucket); each bucket is summarised
     to (first, last, last inner session start), and only those small summaries are ordered per
     key to carry the open session across bucket boundaries.
+
+    The events feed both the per-event windows and the bucket summaries; with ``materialize``
+    they are checkpointed first (into ``spark.checkpoint.dir``) so their upstream work, such as
+    scanning and de-duplicating, runs once.
     """
+    if materialize:
+        checkpoint_dir(events.sparkSession)
+        events = events.checkpoint()
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     b = "_lb_bucket"
     e = events.withColumn(b, F.date_trunc(bucket, F.col(ts)))

@@ -210,21 +210,22 @@ def rolling_active_actors(lines: DataFrame, days: int = 7) -> DataFrame:
     """Distinct actors active on each day and over the trailing ``days`` calendar days.
 
     Each distinct (actor, day) is spread to the ``days`` windows it falls in, so the distinct
-    count of every window is an ordinary distributed aggregate with no ordered scan.
+    count of every window is an ordinary distributed aggregate with no ordered scan. Windows of
+    days without events (after the last event day) have no actor of their own and are dropped.
     """
     ev = unique_events(lines, {"actor_id": "actor.id"})
     active = ev.select("event_date", "actor_id").distinct()
-    event_days = active.select("event_date").distinct()
     spread = active.select(
         F.explode(F.sequence(F.col("event_date"), F.date_add("event_date", days - 1))).alias("event_date"),
         "actor_id",
         F.col("event_date").alias("_from"),
     )
-    windows = spread.join(event_days, "event_date").groupBy("event_date").agg(
+    windows = spread.groupBy("event_date").agg(
         F.countDistinct(F.when(F.col("_from") == F.col("event_date"), F.col("actor_id"))).alias("active_1d"),
         F.countDistinct("actor_id").alias("active_7d"),
+        F.count_if(F.col("_from") == F.col("event_date")).alias("_own"),
     )
-    return windows
+    return windows.where(F.col("_own") > 0).drop("_own")
 
 
 def actor_retention_cohorts(lines: DataFrame) -> DataFrame:

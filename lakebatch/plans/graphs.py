@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakebatch.functions.time import event_instant
 from lakebatch.operators.events import unique_events
 from lakebatch.operators.graph import bipartite_components, follow_to_root, pagerank
+from lakebatch.session import checkpoint_dir
 
 
 def contributor_components(lines: DataFrame) -> DataFrame:
@@ -18,9 +19,10 @@ def contributor_components(lines: DataFrame) -> DataFrame:
     repository id of its component and the component's repository and actor counts.
     """
     ev = unique_events(lines, {"actor_id": "actor.id", "repo_id": "repo.id"}, timed=False)
+    checkpoint_dir(lines.sparkSession)
     edges = ev.select("actor_id", "repo_id").where(
         F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull()
-    ).distinct()
+    ).distinct().checkpoint()
     comp = bipartite_components(edges, "actor_id", "repo_id")
     actor_comp = edges.join(comp, "repo_id").select("actor_id", "component").distinct()
     repos_per = comp.groupBy("component").agg(F.count("*").alias("n_repos"))
