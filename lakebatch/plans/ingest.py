@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakebatch.functions.time import calendar_columns, date_as_written
+from lakebatch.sources.activity_schema import activity_line_schema
 from lakebatch.sinks.files import write_partitioned
 from lakebatch.sources.landing import CORRUPT_COLUMN, name_day, name_hour, paths_for, read_landing, schema_rows
 
@@ -26,7 +27,9 @@ class IngestConfig:
 
     ``src_dir``: landing folder. ``tgt_dir``: raw zone. ``src_format``/``tgt_format``: file
     formats. ``day_column``: name of the day-of-month partition column. ``max_files``: most
-    files a run adds to one partition. ``schema``: JSON schema; inferred when None.
+    files a run adds to one partition. ``schema``: the JSON schema to parse with; the declared
+    activity schema by default. With None it is inferred from the files, which costs a full
+    extra pass over the input on every run.
     """
 
     src_dir: str
@@ -35,7 +38,7 @@ class IngestConfig:
     tgt_format: str = "parquet"
     day_column: str = "dayofmonth"
     max_files: int = 16
-    schema: StructType | str | None = None
+    schema: StructType | str | None = dataclasses.field(default_factory=activity_line_schema)
     read_options: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
@@ -305,7 +308,7 @@ def load_days_separately(spark: SparkSession, cfg: IngestConfig, days: list[str]
     """
     options = dict(cfg.read_options)
     options.setdefault("dropFieldIfAllNull", "true")
-    day_cfg = dataclasses.replace(cfg, read_options=tuple(options.items()))
+    day_cfg = dataclasses.replace(cfg, schema=None, read_options=tuple(options.items()))
     schemas = {}
     for day in days:
         df = read_days(spark, day_cfg, [day])

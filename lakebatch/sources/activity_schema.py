@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from lakebatch.sources.landing import CORRUPT_COLUMN
 
-# JSON keys of one landed activity event, with nested payload fields, as Spark DDL.
-ACTIVITY_LINE_DDL = f"""
-id STRING,
-type STRING,
-actor STRUCT<id: BIGINT, login: STRING, display_login: STRING, url: STRING, avatar_url: STRING>,
-repo STRUCT<id: BIGINT, name: STRING, url: STRING>,
-payload STRUCT<
-  action: STRING, ref: STRING, ref_type: STRING, push_id: BIGINT, size: BIGINT, distinct_size: BIGINT,
-  head: STRING, before: STRING, number: BIGINT, forkee_id: BIGINT, forkee_name: STRING,
-  commits: ARRAY<STRUCT<sha: STRING, author_name: STRING, message: STRING, distinct: BOOLEAN>>,
-  title: STRING, body: STRING>,
-public BOOLEAN,
-created_at STRING,
-org STRUCT<id: BIGINT, login: STRING, url: STRING>,
-{CORRUPT_COLUMN} STRING
-"""
+
+def _struct(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+S, L, B = StringType(), LongType(), BooleanType()
+
+# JSON keys of one landed activity event, nested payload fields included, in landed order.
+ACTIVITY_LINE_SCHEMA = _struct(
+    ("id", S),
+    ("type", S),
+    ("actor", _struct(("id", L), ("login", S), ("display_login", S), ("url", S), ("avatar_url", S))),
+    ("repo", _struct(("id", L), ("name", S), ("url", S))),
+    ("payload", _struct(
+        ("action", S), ("ref", S), ("ref_type", S), ("push_id", L), ("size", L), ("distinct_size", L),
+        ("head", S), ("before", S), ("number", L), ("forkee_id", L), ("forkee_name", S),
+        ("commits", ArrayType(_struct(("sha", S), ("author_name", S), ("message", S), ("distinct", B)), True)),
+        ("title", S), ("body", S),
+    )),
+    ("public", B),
+    ("created_at", S),
+    ("org", _struct(("id", L), ("login", S), ("url", S))),
+    (CORRUPT_COLUMN, S),
+)
 
 
 def activity_line_schema() -> StructType:
-    """The declared schema as a ``StructType``."""
-    return StructType.fromDDL(" ".join(ACTIVITY_LINE_DDL.split()))
+    """The declared schema (a fresh copy)."""
+    return StructType.fromJson(ACTIVITY_LINE_SCHEMA.jsonValue())
