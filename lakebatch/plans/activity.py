@@ -474,9 +474,12 @@ def dedup_events(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def write_dedup_events(events: DataFrame, target: str) -> None:
-    """Store de-duplicated events as Parquet partitioned by UTC event date (replacing ``target``)."""
-    events.write.mode("overwrite").partitionBy("event_date").parquet(target)
+def write_dedup_events(events: DataFrame, target: str, mode: str = "errorifexists") -> None:
+    """Store de-duplicated events as Parquet partitioned by UTC event date.
+
+    By default an existing ``target`` is an error; pass ``mode="overwrite"`` to replace it.
+    """
+    events.write.mode(mode).partitionBy("event_date").parquet(target)
 
 
 def late_events(lines: DataFrame) -> DataFrame:
