@@ -20,6 +20,12 @@ def spread_by_partition(df: DataFrame, partition_cols: tuple[str, ...], files_pe
     return df.repartition(*[F.col(c) for c in partition_cols], slot)
 
 
+def write_layout(df: DataFrame, partition_cols: tuple[str, ...] = PARTITION_COLUMNS, max_files: int = 16,
+                 spread: bool = False) -> DataFrame:
+    """The rows as they will be handed to the writer: coalesced (no shuffle) or spread by partition."""
+    return spread_by_partition(df, partition_cols, max_files) if spread else df.coalesce(max_files)
+
+
 def write_partitioned(df: DataFrame, target: str, file_format: str = "parquet", mode: str = "append",
                       partition_cols: tuple[str, ...] = PARTITION_COLUMNS, max_files: int = 16,
                       spread: bool = False, dynamic_overwrite: bool = False) -> int:
@@ -34,7 +40,7 @@ def write_partitioned(df: DataFrame, target: str, file_format: str = "parquet",
     missing = [c for c in partition_cols if c not in df.columns]
     if missing:
         raise ValueError(f"partition columns {missing} are not in the data")
-    out = spread_by_partition(df, partition_cols, max_files) if spread else df.coalesce(max_files)
+    out = write_layout(df, partition_cols, max_files, spread)
     observation = Observation("rows_written")
     out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode(mode).partitionBy(*partition_cols).format(file_format)

@@ -25,7 +25,10 @@ def _current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def upsert(batch: DataFrame, table_dir: str, keys: list[str], bucket: str) -> None:
-    """Merge ``batch`` into the table at ``table_dir``; its rows replace rows with the same ``keys``."""
+    """Merge ``batch`` into the table at ``table_dir``; its rows replace rows with the same ``keys``.
+
+    ``keys`` compare null-safely, so a null key is replaced like any other key.
+    """
     spark = batch.sparkSession
     checkpoint_dir(spark)
     touched = [r[0] for r in batch.select(bucket).distinct().collect()]
@@ -34,7 +37,13 @@ def upsert(batch: DataFrame, table_dir: str, keys: list[str], bucket: str) -> No
     merged = batch
     current = _current(spark, table_dir)
     if current is not None:
-        kept = current.where(F.col(bucket).isin(touched)).join(batch.select(*keys), keys, "left_anti")
+        # Keys compare null-safely: a null key is one key, replaced like any other.
+        incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same_key = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+        cond = same_key[0]
+        for c in same_key[1:]:
+            cond = cond & c
+        kept = current.where(F.col(bucket).isin(touched)).join(incoming, cond, "left_anti")
         merged = kept.unionByName(batch)
     merged = merged.checkpoint(eager=True)
     (

@@ -38,3 +38,18 @@ def test_revenue_join_prunes_columns(spark, capsys):
     plan = _plan(jobs.customer_lifetime_value(spark, data_dir("sf0.001")), capsys)
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert any("order_item_subtotal" in s and "order_item_product_price" not in s for s in schemas)
+
+
+def test_one_day_is_written_without_a_shuffle_and_a_backfill_with_one(spark, capsys, tmp):
+    import os
+
+    from lakebatch.plans import ingest as ing
+    from lakebatch.sinks.files import write_layout
+    from tests.landing_fixture import write_landing
+
+    land = write_landing(os.path.join(tmp, "landing"))
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"))
+    day = _plan(write_layout(ing.read_days(spark, cfg, ["2024-02-28"]), spread=False), capsys)
+    assert "Exchange" not in day and "Coalesce" in day
+    days = _plan(write_layout(ing.read_days(spark, cfg, ["2024-02-28", "2024-02-29"]), spread=True), capsys)
+    assert len(re.findall(r"\+- Exchange \(", days)) == 1 and "hashpartitioning(year" in days

@@ -81,3 +81,14 @@ def test_sessions_merge_late_events_and_flush_at_end(spark, tmp):
     assert got == want
     # the event of 11:15 that landed a day late joined the 10:00 session
     assert want[(1, "2024-02-28 10:00:00")] == (4, 3)
+
+
+def test_upsert_replaces_null_keys(spark, tmp):
+    from lakebatch.streaming.tables import read_result, upsert
+
+    table = os.path.join(tmp, "t")
+    for n in (1, 2, 3):
+        batch = spark.createDataFrame([(None, n, 0), (7, n, 1)], "k long, v long, b int")
+        upsert(batch, table, ["k"], "b")
+    got = sorted((r.k or -1, r.v) for r in read_result(spark, table, "b").collect())
+    assert got == [(-1, 3), (7, 3)]
