@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakebatch.functions.time import event_time_utc
+from lakebatch.sources.landing import name_day, name_hour
 
 
 def event_number(event_id: str | Column = "event_id") -> Column:
@@ -17,22 +18,29 @@ def event_number(event_id: str | Column = "event_id") -> Column:
 def unique_events(lines: DataFrame, columns: dict[str, Column | str], *, timed: bool = True) -> DataFrame:
     """One row per ``event_id`` from landed lines, with the requested columns.
 
-    Repeated lines and re-fetched copies of an event agree on every field except the file they
-    came from, so projecting away ``source_file`` and keeping any one row per id is exact.
-    The projection and the time filter happen before the shuffle, so only the needed (nested)
-    columns are read and each map task de-duplicates its own rows first (partial aggregation).
+    Repeated lines and re-fetched copies of an event normally agree on every field except the
+    file they came from. When they do not, the copy from the earliest file (by the day and hour
+    in its name, then the name, so an original beats its re-fetch) is kept, so the choice is
+    deterministic. The projection and the time filter happen before the shuffle, so only the
+    needed (nested) columns are read and each map task reduces its own rows first (partial
+    aggregation).
 
     With ``timed`` (the default) the result also has ``event_time`` (UTC, without zone) and
     ``event_date``, and events without a valid time are left out.
     """
     cols = {name: (F.col(c) if isinstance(c, str) else c) for name, c in columns.items()}
     cols.pop("event_id", None)
-    projected = lines.where(F.col("event_id").isNotNull())
+    names = list(cols)
+    # Flat columns first, so only the needed (nested) fields are read from the files.
+    flat = {"event_id": F.col("event_id"), "_source_file": F.col("source_file"), **cols}
     if timed:
-        projected = projected.withColumn("event_time", event_time_utc("created_at")).where(
+        flat["_created_at"] = F.col("created_at")
+    projected = lines.where(F.col("event_id").isNotNull()).select(*[c.alias(n) for n, c in flat.items()])
+    if timed:
+        projected = projected.withColumn("event_time", event_time_utc("_created_at")).where(
             F.col("event_time").isNotNull()
-        )
-        cols["event_time"] = F.col("event_time")
-        cols["event_date"] = F.to_date("event_time")
-    projected = projected.select(F.col("event_id"), *[c.alias(n) for n, c in cols.items()])
-    return projected.dropDuplicates(["event_id"])
+        ).withColumn("event_date", F.to_date("event_time"))
+        names += ["event_time", "event_date"]
+    first_file = F.struct(name_day("_source_file"), name_hour("_source_file"), F.col("_source_file"))
+    keyed = projected.select("event_id", first_file.alias("_first"), F.struct(*[F.col(n) for n in names]).alias("_e"))
+    return keyed.groupBy("event_id").agg(F.min_by("_e", "_first").alias("_e")).select("event_id", "_e.*")
