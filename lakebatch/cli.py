@@ -74,8 +74,16 @@ def main(argv: list[str] | None = None) -> int:
                                tgt_format=args.tgt_format)
         if args.gated:
             listing = _listing(spark, args)
+            failed = False
             for day in args.days:
-                print(ing.ingest_gated(spark, cfg, day, listing))
+                try:
+                    print(ing.ingest_gated(spark, cfg, day, listing))
+                except ing.DayNotReady as not_ready:
+                    print(not_ready.report)
+                    print(f"not loaded: {not_ready}", file=sys.stderr)
+                    failed = True
+            if failed:
+                return 1
         elif args.reload:
             print({"rows_written": ing.reload_days(spark, cfg, args.days)})
         else:
