@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakebatch.functions.time import event_time_utc
-from lakebatch.sources.landing import name_day, name_hour
+from lakebatch.sources.landing import landing_rank
 
 
 def event_number(event_id: str | Column = "event_id") -> Column:
@@ -20,7 +20,7 @@ def unique_events(lines: DataFrame, columns: dict[str, Column | str], *, timed:
 
     Repeated lines and re-fetched copies of an event normally agree on every field except the
     file they came from. When they do not, the copy from the earliest file (by the day and hour
-    in its name, then the name, so an original beats its re-fetch) is kept, so the choice is
+    in its name, an original before its re-fetch, then the name) is kept, so the choice is
     deterministic. The projection and the time filter happen before the shuffle, so only the
     needed (nested) columns are read and each map task reduces its own rows first (partial
     aggregation).
@@ -41,6 +41,6 @@ def unique_events(lines: DataFrame, columns: dict[str, Column | str], *, timed:
             F.col("event_time").isNotNull()
         ).withColumn("event_date", F.to_date("event_time"))
         names += ["event_time", "event_date"]
-    first_file = F.struct(name_day("_source_file"), name_hour("_source_file"), F.col("_source_file"))
+    first_file = landing_rank("_source_file")
     keyed = projected.select("event_id", first_file.alias("_first"), F.struct(*[F.col(n) for n in names]).alias("_e"))
     return keyed.groupBy("event_id").agg(F.min_by("_e", "_first").alias("_e")).select("event_id", "_e.*")

@@ -307,7 +307,7 @@ ev AS (
   WHERE event_id IS NOT NULL
     AND regexp_matches(created_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
     AND try_cast(created_at AS TIMESTAMPTZ) IS NOT NULL
-  ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), source_file
+  ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-\d{1,2}(.*)\.json\.gz$', 1), source_file
 )"""
 
 # One row per event id, whatever its time.
@@ -315,7 +315,7 @@ ALL_EVENTS_SQL = r"""
 ev AS (
   SELECT DISTINCT ON (event_id) event_id, event_type, repo.id AS repo_id, payload
   FROM activity_events WHERE event_id IS NOT NULL
-  ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), source_file
+  ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-\d{1,2}(.*)\.json\.gz$', 1), source_file
 )"""
 
 EVENTS_PER_TYPE_PER_DAY_SQL = f"""WITH {TIMED_EVENTS_SQL}

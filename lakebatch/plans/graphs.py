@@ -80,7 +80,7 @@ def repo_fork_pagerank(lines: DataFrame, damping: float = 0.85) -> DataFrame:
 CONTRIBUTOR_COMPONENTS_SQL = r"""
 WITH RECURSIVE
 ev AS (SELECT DISTINCT ON (event_id) actor.id AS a, repo.id AS r FROM activity_events WHERE event_id IS NOT NULL
-       ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), source_file),
+       ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-\d{1,2}(.*)\.json\.gz$', 1), source_file),
 e AS (SELECT DISTINCT a, r FROM ev WHERE a IS NOT NULL AND r IS NOT NULL),
 rr AS (SELECT DISTINCT e1.r AS r1, e2.r AS r2 FROM e e1 JOIN e e2 ON e1.a = e2.a),
 reach(r, c) AS (SELECT r1, r2 FROM rr UNION SELECT reach.r, rr.r2 FROM reach JOIN rr ON reach.c = rr.r1),
@@ -96,7 +96,7 @@ ev AS (SELECT DISTINCT ON (event_id) repo.id AS parent, payload.forkee_id AS chi
          CASE WHEN regexp_matches(created_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
               THEN try_cast(created_at AS TIMESTAMPTZ) END AS t
        FROM activity_events WHERE event_id IS NOT NULL AND event_type = 'ForkEvent'
-       ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), source_file),
+       ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-\d{1,2}(.*)\.json\.gz$', 1), source_file),
 f AS (SELECT child, arg_min(parent, (coalesce(t, TIMESTAMPTZ '9999-12-31 00:00:00+00'), parent)) AS parent
       FROM ev WHERE parent IS NOT NULL AND child IS NOT NULL GROUP BY child),
 walk(child, anc, depth) AS (

@@ -63,6 +63,18 @@ def name_hour(name: str | Column) -> Column:
     return F.when(hour <= 23, hour)
 
 
+def name_suffix(name: str | Column) -> Column:
+    """Text between the hour and ``.json.gz`` in an object name: empty for an original, ``-r1`` for a re-fetch."""
+    c = F.col(name) if isinstance(name, str) else name
+    return F.regexp_extract(c, r"^\d{4}-\d{2}-\d{2}-\d{1,2}(.*)\.json\.gz$", 1)
+
+
+def landing_rank(name: str | Column) -> Column:
+    """Orders object names by landing slot: day, hour, then originals before re-fetches, then name."""
+    c = F.col(name) if isinstance(name, str) else name
+    return F.struct(name_day(c), name_hour(c), name_suffix(c), c)
+
+
 def file_listing(spark: SparkSession, src_dir: str, pattern: str = "*") -> DataFrame:
     """(file_name, bytes) of every file in the folder; file contents are not read."""
     listing = spark.read.format("binaryFile").load(f"{src_dir.rstrip('/')}/{pattern}")
