@@ -27,6 +27,9 @@ def unique_events(lines: DataFrame, columns: dict[str, Column | str], *, timed:
 
     With ``timed`` (the default) the result also has ``event_time`` (UTC, without zone) and
     ``event_date``, and events without a valid time are left out.
+
+    Filters on other fields (an event type, say) belong after this step: applied to the lines
+    first, they could pick a different copy of an event whose copies disagree.
     """
     cols = {name: (F.col(c) if isinstance(c, str) else c) for name, c in columns.items()}
     cols.pop("event_id", None)

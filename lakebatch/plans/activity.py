@@ -118,15 +118,16 @@ def repo_first_last_seen(lines: DataFrame) -> DataFrame:
 def push_commit_totals(lines: DataFrame) -> DataFrame:
     """Pushes and commits per repository and UTC day from push events."""
     ev = unique_events(
-        lines.where(F.col("event_type") == "PushEvent"),
+        lines,
         {
+            "event_type": "event_type",
             "repo_id": "repo.id",
             "actor_id": "actor.id",
             "size": "payload.size",
             "distinct_size": "payload.distinct_size",
             "n_listed": F.coalesce(F.size("payload.commits"), F.lit(-1)),
         },
-    )
+    ).where(F.col("event_type") == "PushEvent")
     return ev.groupBy("repo_id", "event_date").agg(
         F.count("*").alias("n_pushes"),
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("n_commits"),
@@ -143,9 +144,9 @@ def pull_request_durations(lines: DataFrame) -> DataFrame:
     pull request key, so no pull request's events are gathered into one list.
     """
     ev = unique_events(
-        lines.where((F.col("event_type") == "PullRequestEvent") & F.col("payload.number").isNotNull()),
-        {"repo_id": "repo.id", "pr_number": "payload.number", "action": "payload.action"},
-    )
+        lines,
+        {"event_type": "event_type", "repo_id": "repo.id", "pr_number": "payload.number", "action": "payload.action"},
+    ).where((F.col("event_type") == "PullRequestEvent") & F.col("pr_number").isNotNull())
     key = ["repo_id", "pr_number"]
     per_pr = ev.groupBy(*key).agg(
         F.min(F.when(F.col("action") == "opened", F.col("event_time"))).alias("opened_at"),
@@ -199,7 +200,9 @@ def actor_sessions(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def repo_star_trend(lines: DataFrame, days: int = 7) -> DataFrame:
     """Daily stars per repository and the stars of the trailing ``days`` calendar days."""
-    ev = unique_events(lines.where(F.col("event_type") == "WatchEvent"), {"repo_id": "repo.id"})
+    ev = unique_events(lines, {"event_type": "event_type", "repo_id": "repo.id"}).where(
+        F.col("event_type") == "WatchEvent"
+    )
     daily = ev.groupBy("repo_id", "event_date").agg(F.count("*").alias("n_stars"))
     day_no = F.unix_date("event_date")
     w = Window.partitionBy("repo_id").orderBy(day_no).rangeBetween(-(days - 1), 0)
@@ -262,10 +265,10 @@ def new_repos_per_day(lines: DataFrame) -> DataFrame:
 def flatten_push_commits(lines: DataFrame) -> DataFrame:
     """One flat row per commit listed in a push event."""
     ev = unique_events(
-        lines.where(F.col("event_type") == "PushEvent"),
-        {"repo_id": "repo.id", "push_id": "payload.push_id", "commits": "payload.commits"},
+        lines,
+        {"event_type": "event_type", "repo_id": "repo.id", "push_id": "payload.push_id", "commits": "payload.commits"},
         timed=False,
-    )
+    ).where(F.col("event_type") == "PushEvent")
     flat = ev.select("event_id", "repo_id", "push_id", F.posexplode("commits").alias("position", "c"))
     return flat.select(
         "event_id", "repo_id", "push_id", F.col("position").cast("int"),
@@ -277,10 +280,11 @@ def flatten_push_commits(lines: DataFrame) -> DataFrame:
 def commit_authors_per_repo(lines: DataFrame) -> DataFrame:
     """Listed commits per author name in each repository."""
     ev = unique_events(
-        lines.where(F.col("event_type") == "PushEvent"),
-        {"repo_id": "repo.id", "commits": "payload.commits.sha", "authors": "payload.commits.author_name"},
+        lines,
+        {"event_type": "event_type", "repo_id": "repo.id", "commits": "payload.commits.sha",
+         "authors": "payload.commits.author_name"},
         timed=False,
-    )
+    ).where(F.col("event_type") == "PushEvent")
     flat = ev.select(
         "event_id", "repo_id", F.explode(F.arrays_zip("commits", "authors")).alias("c")
     ).select("event_id", "repo_id", F.col("c.commits").alias("sha"), F.col("c.authors").alias("author_name"))
@@ -508,8 +512,8 @@ def approx_distinct_actors_per_day(lines: DataFrame, rsd: float = 0.01) -> DataF
 
 def approx_push_size_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per UTC day, approximate median, 90th and 99th percentile of commits per push."""
-    ev = unique_events(lines.where(F.col("event_type") == "PushEvent"), {"size": "payload.size"})
-    ev = ev.where(F.col("size").isNotNull())
+    ev = unique_events(lines, {"event_type": "event_type", "size": "payload.size"})
+    ev = ev.where((F.col("event_type") == "PushEvent") & F.col("size").isNotNull())
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return ev.groupBy("event_date").agg(F.count("*").alias("n_pushes"), q.alias("q")).select(
         "event_date", "n_pushes",

@@ -36,10 +36,10 @@ def contributor_components(lines: DataFrame) -> DataFrame:
 def fork_edges(lines: DataFrame) -> DataFrame:
     """(child, parent, fork_time) of every fork event with both ids, once per event id."""
     ev = unique_events(
-        lines.where(F.col("event_type") == "ForkEvent"),
-        {"parent": "repo.id", "child": "payload.forkee_id", "created_at": "created_at"},
+        lines,
+        {"event_type": "event_type", "parent": "repo.id", "child": "payload.forkee_id", "created_at": "created_at"},
         timed=False,
-    )
+    ).where(F.col("event_type") == "ForkEvent")
     return ev.where(F.col("parent").isNotNull() & F.col("child").isNotNull()).select(
         "child", "parent", event_instant("created_at").alias("fork_time")
     )
