@@ -19,7 +19,7 @@ def normalised_status(status: str | Column) -> Column:
 
 
 def normalised_email(email: str | Column) -> Column:
-    """Email with surrounding white space removed and lower-cased; null when nothing is left."""
+    """Email with surrounding (Unicode) white space removed and lower-cased; null when nothing is left."""
     c = F.col(email) if isinstance(email, str) else email
-    cleaned = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    cleaned = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     return F.when(cleaned != "", cleaned)
