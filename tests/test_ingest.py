@@ -1,7 +1,7 @@
+import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakebatch.plans import compaction
 from lakebatch.plans import ingest as ing
@@ -100,8 +100,8 @@ def test_reconcile_flags_a_doubled_day_and_counts_null_dates(spark, land, tmp):
     lines = landing.read_landing(spark, land, f"created_at string, {landing.CORRUPT_COLUMN} string")
     rows = {r.day: r for r in ing.reconcile(lines, spark.read.parquet(cfg.tgt_dir)).collect()}
     assert rows[None].matches and rows[None].src_rows == 3
-    assert not rows[__import__("datetime").date(2024, 2, 29)].matches
-    assert rows[__import__("datetime").date(2023, 12, 31)].matches
+    assert not rows[dt.date(2024, 2, 29)].matches
+    assert rows[dt.date(2023, 12, 31)].matches
 
 
 def test_quarantine_splits_bad_lines(spark, land, tmp):
