@@ -14,6 +14,18 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Added for cluster runs over very large inputs. Shuffles start wide and adaptive execution
+# merges small partitions at run time, so the same job fits a 1 GB day and a 100 TB backfill;
+# partitions several times the median size (a hot repository, a bot account) are split.
+# Parquet reads use 256 MB splits. Gzipped landing files are never split, whatever the setting.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
 # Deployment environments accepted by get_spark_session and the master each one uses.
 # PROD leaves the master to spark-submit (YARN, Kubernetes, ...).
 ENVIRONMENTS = {"DEV": "local[*]", "PROD": None}
@@ -30,7 +42,8 @@ def get_spark_session(env: str, app_name: str, conf: dict[str, str] | None = Non
     master = ENVIRONMENTS[env]
     if master is not None:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(CLUSTER_CONF if master is None else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
