@@ -31,27 +31,32 @@ def upsert(batch: DataFrame, table_dir: str, keys: list[str], bucket: str) -> No
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
-    touched = [r[0] for r in batch.select(bucket).distinct().collect()]
-    if not touched:
-        return
-    merged = batch
-    current = _current(spark, table_dir)
-    if current is not None:
-        # Keys compare null-safely: a null key is one key, replaced like any other.
-        incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        same_key = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
-        cond = same_key[0]
-        for c in same_key[1:]:
-            cond = cond & c
-        kept = current.where(F.col(bucket).isin(touched)).join(incoming, cond, "left_anti")
-        merged = kept.unionByName(batch)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(bucket)
-        .parquet(table_dir)
-    )
+    # The batch feeds several actions; keep it so the stream's plan runs once per trigger.
+    batch = batch.persist()
+    try:
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        merged = batch
+        current = _current(spark, table_dir)
+        if current is not None:
+            # Keys compare null-safely: a null key is one key, replaced like any other.
+            incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            same_key = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+            cond = same_key[0]
+            for c in same_key[1:]:
+                cond = cond & c
+            kept = current.where(F.col(bucket).isin(touched)).join(incoming, cond, "left_anti")
+            merged = kept.unionByName(batch)
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(bucket)
+            .parquet(table_dir)
+        )
+    finally:
+        batch.unpersist()
 
 
 def read_result(spark: SparkSession, table_dir: str, bucket: str) -> DataFrame:
