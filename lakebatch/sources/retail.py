@@ -72,7 +72,8 @@ def load_retail(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one retail table from a JSON-lines folder with its declared columns and types.
 
     The schema is given, not inferred, so there is no inference pass over the data. Values that
-    cannot take their type become null; no row is dropped.
+    cannot take their type become null and the rest of the row is kept (Spark's partial JSON
+    results, on by default in Spark 4); no row is dropped.
     """
     df = spark.read.schema(raw_schema(table)).option("mode", "PERMISSIVE").json(path)
     casts = []
