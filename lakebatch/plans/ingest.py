@@ -18,7 +18,15 @@ from pyspark.sql.types import StructType
 from lakebatch.functions.time import calendar_columns, date_as_written
 from lakebatch.sources.activity_schema import activity_line_schema
 from lakebatch.sinks.files import write_partitioned
-from lakebatch.sources.landing import CORRUPT_COLUMN, name_day, name_hour, paths_for, read_landing, schema_rows
+from lakebatch.sources.landing import (
+    CORRUPT_COLUMN,
+    file_listing,
+    name_day,
+    name_hour,
+    paths_for,
+    read_landing,
+    schema_rows,
+)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -108,15 +116,18 @@ def reload_days(spark: SparkSession, cfg: IngestConfig, days: list[str], margin_
 
     Files are named by landing hour, but rows are partitioned by event date, so rows of a day
     can sit in a neighbouring day's files. The neighbouring ``margin_days`` on either side are
-    read too (those with files, per ``available`` when given), and only rows dated in ``days``
+    read too (those with files: ``available``, or else the days named in the landing folder), and
+    only rows dated in ``days``
     are written, so other partitions stay untouched. Events later than the margin need a wider one.
     """
     wanted = sorted({dt.date.fromisoformat(d) for d in days})
     span = sorted({w + dt.timedelta(days=k) for w in wanted for k in range(-margin_days, margin_days + 1)})
     prefixes = [d.isoformat() for d in span]
-    if available is not None:
-        have = set(available)
-        prefixes = [p for p in prefixes if p in have]
+    if available is None:
+        files = file_listing(spark, cfg.src_dir)
+        available = landing_days(files.select(F.col("file_name").alias("object_key")))
+    have = set(available)
+    prefixes = [p for p in prefixes if p in have]
     df = read_days(spark, cfg, prefixes)
     keep = F.make_date("year", "month", cfg.day_column).isin([F.lit(w) for w in wanted])
     return write_partitioned(df.where(keep), cfg.tgt_dir, cfg.tgt_format, "overwrite", cfg.partition_cols,

@@ -167,3 +167,11 @@ def test_with_calendar_ignores_offsets_and_session_zone(spark):
         assert got == [(2024, 3, 5), (None, None, None), (None, None, None), (None, None, None)]
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert "day" in ing.with_calendar(df, day_column="day").columns
+
+
+def test_reload_without_a_day_list_skips_days_without_files(spark, land, tmp):
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"))
+    ing.ingest(spark, cfg, ["2023-12-31", "2024-02-28", "2024-02-29"])
+    once = _counts(spark, cfg.tgt_dir)
+    ing.reload_days(spark, cfg, ["2023-12-31"])
+    assert _counts(spark, cfg.tgt_dir) == once
