@@ -13,30 +13,60 @@ from pyspark.sql import functions as F
 from lakebatch.session import checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected graph: (``node``, ``component``) for every node.
+
+    ``component`` is the smallest node of the component; nodes may be of any type with an order.
+    Edges with a null end or from a node to itself are ignored. Each round links every node's
+    larger neighbours to its smallest one, then its smaller neighbours (the two star operations
+    of Kiveris et al., "Connected components in MapReduce and beyond"), so the number of rounds
+    grows with the logarithm of the graph, not with its longest path, and rounds go on until no
+    edge changes. A hot node costs one row per edge and a minimum that is aggregated before the
+    shuffle.
+    """
+    checkpoint_dir(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    stars = (
+        edges.where(a.isNotNull() & b.isNotNull() & (a != b))
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    )
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (
+            both.where(F.col("v") > F.col("u")).join(smallest, "u")
+            .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        )
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        linked = large.join(smallest, "u")
+        stars = (
+            linked.select("u", F.col("m").alias("v"))
+            .unionByName(linked.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")))
+            .distinct().checkpoint()
+        )
+    roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as (``left``, ``right``) edges.
 
     Returns (``right``, ``component``) where ``component`` is the smallest ``right`` id in the
-    component. Labels are minimum ids pushed across edges in both directions until no label
-    changes; every round shuffles edge-sized data keyed by node, never a whole component.
+    component. A ``left`` and a ``right`` node stay apart even when their ids are equal.
     """
-    spark: SparkSession = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where(
-        F.col("l").isNotNull() & F.col("r").isNotNull()
-    ).distinct().checkpoint()
-    labels = e.select("r").distinct().withColumn("c", F.col("r")).checkpoint()
-    for _ in range(max_rounds):
-        left_labels = e.join(labels, "r").groupBy("l").agg(F.min("c").alias("lc"))
-        pushed = e.join(left_labels, "l").groupBy("r").agg(F.min("lc").alias("nc"))
-        new = labels.join(pushed, "r", "left").select(
-            "r", F.least("c", F.coalesce("nc", F.col("c"))).alias("c"), (F.col("nc") < F.col("c")).alias("_chg")
-        ).checkpoint()
-        changed = new.where(F.col("_chg")).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    return labels.select(F.col("r").alias(right), F.col("c").alias("component"))
+    def node(side: int, column: str):
+        return F.struct(F.lit(side).alias("side"), F.col(column).alias("id"))
+
+    known = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
+    found = connected_components(known.select(node(1, left).alias("src"), node(0, right).alias("dst")))
+    return found.where("node.side = 0").select(
+        F.col("node.id").alias(right), F.col("component.id").alias("component")
+    )
 
 
 def follow_to_root(parent: DataFrame, child: str = "child", par: str = "parent", max_rounds: int = 64) -> DataFrame:

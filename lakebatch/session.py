@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job in this library expects: UTC session time, adaptive execution
@@ -49,10 +52,11 @@ def get_spark_session(env: str, app_name: str, conf: dict[str, str] | None = Non
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``, made active for the session.
 
-    Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which writes there.
-    The folder must be on storage every executor can reach, so it is never guessed.
+    Jobs cut their lineage with ``DataFrame.checkpoint()``, which writes there. On a cluster the
+    folder must be on storage every executor can reach, so a missing setting is an error. A
+    session that runs in one process (``local`` masters) gets a temporary folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,8 +64,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name storage that all executors share")
+        configured = tempfile.mkdtemp(prefix="lakebatch-checkpoints-")
     sc.setCheckpointDir(configured)
-    return configured
+    return sc.getCheckpointDir()

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lakebatch.operators.graph import bipartite_components, follow_to_root, pagerank
+from lakebatch.operators.graph import bipartite_components, connected_components, follow_to_root, pagerank
 from lakebatch.operators.ranking import rows_below, top_k_per_group
 from lakebatch.operators.sessions import assign_sessions
 
@@ -101,3 +101,11 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for u in nodes:
         assert abs(got[u] - rank[u]) <= 1e-3 * rank[u]
+
+
+def test_components_of_a_long_chain_and_odd_edges(spark):
+    chain = [(i, i + 1) for i in range(1000)] + [(5000, 5001), (5001, 5000), (7, None), (None, 8), (9000, 9000)]
+    df = spark.createDataFrame(chain, "src int, dst int")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {**{i: 0 for i in range(1001)}, 5000: 5000, 5001: 5000}
+    assert connected_components(df.limit(0)).count() == 0
