@@ -202,9 +202,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         f"id {id_type}, text_key long, n_shingles long, node long, prefix array<long>",
     ).checkpoint()
     nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.min("text_key").alias("text_key"), F.any_value("prefix").alias("prefix")
+        F.min("id").alias("first_id"), F.min("text_key").alias("text_key")
     ).checkpoint()
-    held = nodes.select("node", F.explode("prefix").alias("shingle"))
+    prefixes = rows.where("node is not null").groupBy("node").agg(F.any_value("prefix").alias("prefix"))
+    # one shuffle serves both the choice of pivots and the join with them
+    held = prefixes.select("node", F.explode("prefix").alias("shingle")).repartition("shingle")
     regions = held.groupBy("shingle").agg(F.min("node").alias("cell"), F.max("node").alias("last")).where("cell != last")
     cells = held.join(regions, "shingle").select("cell", "node").distinct().checkpoint()
 

@@ -121,7 +121,8 @@ _BRACKETS = frozenset("[({<")
 _TOKEN = re.compile(r"\w+|\W+")
 _AT_DOT = re.compile(
     r"(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}|\s{1,3}@\s{0,3}(?=[a-z0-9])|(?<=[a-z0-9])@\s{1,3}"
-    r"|(?<=[a-z0-9])\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}\s{0,3}[\[({<]?\s{0,3}dot(?![a-z0-9])))"
+    r"|(?<=[a-z0-9])\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}(?:\s{1,3}dot\s{1,3}[a-z0-9-]{1,63}){0,4}"
+    r"\s{0,3}[\[({<]?\s{0,3}dot\s{0,3}[\])}>]?\s{0,3}[a-z]{2,4}(?![a-z0-9])))"
     r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|(?<=[a-z0-9])\s{1,3}dot\s{1,3}(?=[a-z0-9]))"
     r"|(?P<hidden>[\u00ad\u200b-\u200d\u2060\ufeff]+)", re.I
 )
