@@ -2,12 +2,14 @@
 
 Jaccard distance is a metric, so documents can be joined region by region:
 
-1. Every single shingle is a pivot. A document lies nearest to the shingles it holds; two documents
-   within the threshold differ in so few shingles that they share at least one of their first
-   ``n - ceil(t * n) + 1`` in any fixed order of all shingles. Frequent shingles come last in that
+1. Every single shingle is a pivot, and a document lies nearest to the shingles it holds. Two
+   documents within the threshold differ in so few shingles that they share several of their first
+   ones in any fixed order of all shingles (``_shared_least``). Frequent shingles come last in that
    order, so a passage that many documents quote does not draw them together.
-2. The documents around one shingle choose one of themselves as pivot (the smallest key), and the
-   shingle regions with the same pivot become one Voronoi cell.
+2. The few documents around a rare shingle become neighbours when they share enough such regions.
+   Around a shingle with more than ``REGION_ROWS`` documents, one of them is the pivot of all.
+   Neighbourhoods that touch are merged into one cell while it stays small, so that most documents
+   move once.
 3. A cell with more than ``CELL_ROWS`` documents chooses further pivots among its own. Each document
    goes to the nearest one and, by the triangle inequality, also to every pivot at most twice the
    threshold distance farther away, so no linked pair is parted. This repeats while it helps. A
@@ -23,16 +25,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakebatch.llm.hashing import mix, ngram_hashes, text_chunks, word_hashes
 from lakebatch.llm.links import component_labels
+from lakebatch.llm.words import let
 from lakebatch.operators.graph import connected_components
 from lakebatch.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
+# For every so many shingles, linked documents have to share one more of their first ones.
+SHARED_PART = 20
+# Documents around one shingle that are paired directly.
+REGION_ROWS = 32
 # Documents compared at once in a task, and pivots a larger cell is split around.
 CELL_ROWS = 1024
 PIVOTS = 8
@@ -71,6 +78,11 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
     return np.log2(np.maximum(counts / max(counts.mean(), 1), 1)).astype(np.uint8)
 
 
+def _shared_least(n: int) -> int:
+    """How many of their first shingles two linked documents share at least; ``n`` is the smaller set's size."""
+    return 1 + n // SHARED_PART
+
+
 def _prefixes(frequency: np.ndarray, percent: int):
     """Each document's set size, node key and the first shingles in the order of all shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +95,7 @@ def _prefixes(frequency: np.ndarray, percent: int):
                     sizes.append(n)
                     nodes.append(int(mix(np.array([row.sum(dtype=np.uint64) + np.uint64(n)], np.uint64)).view(np.int64)[0]) if n else None)
                     order = np.argsort(frequency[(row % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
-                    prefixes.append(row[order[:n - -(-percent * n // 100) + 1]].view(np.int64))
+                    prefixes.append(row[order[:n - -(-percent * n // 100) + _shared_least(n)]].view(np.int64) if n else row.view(np.int64))
                 lengths = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(start, end - start), batch.column("text_key").slice(start, end - start),
@@ -131,6 +143,34 @@ def _link_cell(percent: int):
     return run
 
 
+def _neighbourhoods(prefixes: DataFrame, percent: int) -> DataFrame:
+    """(cell, node) so that every linked pair of nodes meets in a cell."""
+    # one shuffle serves both the choice of pivots and the join with them
+    held = prefixes.select("node", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
+    regions = held.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("size")).where("size > 1")
+    members = held.join(regions, "shingle").select("shingle", "cell", "size", "node", "n").checkpoint()
+
+    def later(rows: Column, a: Column, i: Column) -> Column:
+        fitting = F.filter(F.slice(rows, i + 2, REGION_ROWS), lambda b: 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
+        return F.transform(fitting, lambda b: F.struct(
+            a["node"].alias("cell"), b["node"].alias("node"), F.least(a["n"], b["n"]).alias("n")
+        ))
+
+    few = members.where(F.col("size") <= REGION_ROWS).groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("node", "n"))).alias("rows"))
+    pairs = few.select(F.explode(let(F.col("rows"), lambda rows: F.flatten(F.transform(rows, lambda a, i: later(rows, a, i))))).alias("pair"))
+    pairs = pairs.groupBy("pair.cell", "pair.node", "pair.n").agg(F.count("*").alias("shared")).where(
+        F.col("shared") >= F.expr(f"1 + n div {SHARED_PART}")
+    )
+    edges = pairs.select("cell", "node").unionByName(
+        members.where((F.col("size") > REGION_ROWS) & (F.col("cell") != F.col("node"))).select("cell", "node")
+    ).distinct().checkpoint()
+    merged = connected_components(edges, "cell", "node")
+    small = merged.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") <= CELL_ROWS).select("component")
+    merged = merged.join(small, "component").select(F.col("component").alias("cell"), "node").checkpoint()
+    single = edges.join(merged.select("node"), "node", "left_anti")
+    return merged.unionByName(single).unionByName(single.select("cell", F.col("cell").alias("node")).distinct()).checkpoint()
+
+
 def _split_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Divide large cells around pivots; returns (cell, part, node) groups small enough to compare."""
     window = 2 * (1 - percent / 100) + 1e-9
@@ -204,11 +244,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min("id").alias("first_id"), F.min("text_key").alias("text_key")
     ).checkpoint()
-    prefixes = rows.where("node is not null").groupBy("node").agg(F.any_value("prefix").alias("prefix"))
-    # one shuffle serves both the choice of pivots and the join with them
-    held = prefixes.select("node", F.explode("prefix").alias("shingle")).repartition("shingle")
-    regions = held.groupBy("shingle").agg(F.min("node").alias("cell"), F.max("node").alias("last")).where("cell != last")
-    cells = held.join(regions, "shingle").select("cell", "node").distinct().checkpoint()
+    prefixes = rows.where("node is not null").groupBy("node").agg(
+        F.any_value("prefix").alias("prefix"), F.any_value("n_shingles").cast("int").alias("n")
+    )
+    cells = _neighbourhoods(prefixes, percent)
 
     needed = cells.select("node").distinct().join(nodes.select("node", "text_key"), "node")
     # copies are merged before the shuffle, so a text that fills the corpus moves once per task

@@ -62,6 +62,7 @@ def test_groups_match_comparing_every_pair(spark, rows):
 
 def test_splitting_large_cells_loses_no_link(spark, rows, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_ROWS", 4)
+    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 2)
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = near_copy_groups(df).select("id", "n_shingles", "component_id").collect()
     assert sorted((tuple(r) for r in got), key=repr) == _brute_force(rows)
