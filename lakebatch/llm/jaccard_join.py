@@ -37,7 +37,7 @@ from lakebatch.session import checkpoint_dir
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 # For every so many shingles, linked documents have to share one more of their first ones.
-SHARED_PART = 20
+SHARED_PART = 40
 # Documents around one shingle that are paired directly.
 REGION_ROWS = 32
 # Documents compared at once in a task, and pivots a larger cell is split around.
@@ -83,25 +83,43 @@ def _shared_least(n: int) -> int:
     return 1 + n // SHARED_PART
 
 
+def _node(row: np.ndarray) -> int | None:
+    """A key of a set of shingles; none for the empty set."""
+    return int(mix(np.array([row.sum(dtype=np.uint64) + np.uint64(len(row))], np.uint64)).view(np.int64)[0]) if len(row) else None
+
+
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's number of different shingles and the key of their set."""
+    for batch in batches:
+        for start, end, rows in _shingle_lists(batch.column("text")):
+            rows = [np.unique(row) for row in rows]
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(name).slice(start, end - start) for name in ("id", "text_key")),
+                pa.array([len(row) for row in rows], pa.int64()), pa.array([_node(row) for row in rows], pa.int64()),
+            ], ["id", "text_key", "n_shingles", "node"])
+
+
 def _prefixes(frequency: np.ndarray, percent: int):
-    """Each document's set size, node key and the first shingles in the order of all shingles."""
+    """The first shingles of each set in the order of all shingles; sets a task has seen are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
         for batch in batches:
-            for start, end, rows in _shingle_lists(batch.column("text")):
+            for _, _, rows in _shingle_lists(batch.column("text")):
                 sizes, nodes, prefixes = [], [], []
                 for row in rows:
                     row = np.unique(row)
-                    n = len(row)
-                    sizes.append(n)
-                    nodes.append(int(mix(np.array([row.sum(dtype=np.uint64) + np.uint64(n)], np.uint64)).view(np.int64)[0]) if n else None)
-                    order = np.argsort(frequency[(row % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
-                    prefixes.append(row[order[:n - -(-percent * n // 100) + _shared_least(n)]].view(np.int64) if n else row.view(np.int64))
+                    n, node = len(row), _node(row)
+                    if node not in seen:
+                        seen.add(node)
+                        order = np.argsort(frequency[(row % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
+                        prefixes.append(row[order[:n - -(-percent * n // 100) + _shared_least(n)]].view(np.int64))
+                        sizes.append(n)
+                        nodes.append(node)
                 lengths = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(start, end - start), batch.column("text_key").slice(start, end - start),
-                    pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes), pa.int64())),
-                ], ["id", "text_key", "n_shingles", "node", "prefix"])
+                    pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *prefixes]))),
+                ], ["node", "n", "prefix"])
     return run
 
 
@@ -120,9 +138,10 @@ def _link_cell(percent: int):
     """Compare all documents of one cell exactly; return a tree of links for each component."""
     def run(table: pa.Table) -> pa.Table:
         nodes, kept = np.unique(table["node"].to_numpy(), return_index=True)
-        sets = table["shingles"].combine_chunks().take(pa.array(kept))
-        lengths = sets.value_lengths().to_numpy()
-        tokens, columns, uses = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        texts = table["text"].combine_chunks().take(pa.array(kept))
+        sets = [np.unique(row) for _, _, rows in _shingle_lists(texts) for row in rows]
+        lengths = np.array([len(row) for row in sets])
+        tokens, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(nodes)), lengths)
         shared = uses > 1
         place = np.cumsum(shared) - 1
@@ -147,8 +166,8 @@ def _neighbourhoods(prefixes: DataFrame, percent: int) -> DataFrame:
     """(cell, node) so that every linked pair of nodes meets in a cell."""
     # one shuffle serves both the choice of pivots and the join with them
     held = prefixes.select("node", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
-    regions = held.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("size")).where("size > 1")
-    members = held.join(regions, "shingle").select("shingle", "cell", "size", "node", "n").checkpoint()
+    regions = held.groupBy("shingle").agg(F.min("node").alias("cell"), F.max("node").alias("last"), F.count("*").alias("size"))
+    members = held.join(regions.where("cell != last"), "shingle").select("shingle", "cell", "size", "node", "n")
 
     def later(rows: Column, a: Column, i: Column) -> Column:
         fitting = F.filter(F.slice(rows, i + 2, REGION_ROWS), lambda b: 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
@@ -156,7 +175,7 @@ def _neighbourhoods(prefixes: DataFrame, percent: int) -> DataFrame:
             a["node"].alias("cell"), b["node"].alias("node"), F.least(a["n"], b["n"]).alias("n")
         ))
 
-    few = members.where(F.col("size") <= REGION_ROWS).groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("node", "n"))).alias("rows"))
+    few = members.where(F.col("size") <= REGION_ROWS).groupBy("shingle").agg(F.array_sort(F.collect_set(F.struct("node", "n"))).alias("rows"))
     pairs = few.select(F.explode(let(F.col("rows"), lambda rows: F.flatten(F.transform(rows, lambda a, i: later(rows, a, i))))).alias("pair"))
     pairs = pairs.groupBy("pair.cell", "pair.node", "pair.n").agg(F.count("*").alias("shared")).where(
         F.col("shared") >= F.expr(f"1 + n div {SHARED_PART}")
@@ -181,12 +200,13 @@ def _split_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         done.append(cells.join(large, "cell", "left_anti").select("cell", F.lit(0).alias("part"), "node"))
         if large.isEmpty():
             break
-        members = cells.join(large, "cell").join(sets, "node")
+        wanted = sets.join(cells.join(large, "cell", "left_semi").select("node").distinct(), "node").checkpoint()
+        members = cells.join(large, "cell").join(wanted, "node")
         # the members with the smallest hashes are the pivots
         ranked = cells.join(large, "cell").select("cell", "node", F.xxhash64("node", F.lit(depth)).alias("draw"))
         drawn = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("draw", "node")))
         drawn = drawn.where(F.col("rank") <= PIVOTS)
-        pivots = drawn.join(sets, "node").groupBy("cell").agg(F.collect_list(F.struct("rank", "shingles")).alias("pivots"))
+        pivots = drawn.join(wanted, "node").groupBy("cell").agg(F.collect_list(F.struct("rank", "shingles")).alias("pivots"))
         shared = F.transform("pivots", lambda p: F.struct(
             (1 - F.size(F.array_intersect("shingles", p["shingles"])) / F.size(F.array_union("shingles", p["shingles"]))).alias("d"),
             p["rank"].alias("rank"),
@@ -236,28 +256,21 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    frequency = shingle_frequencies(texts.select("text"))
-    rows = texts.mapInArrow(
-        _prefixes(frequency, percent),
-        f"id {id_type}, text_key long, n_shingles long, node long, prefix array<long>",
-    ).checkpoint()
+    rows = texts.mapInArrow(_nodes, f"id {id_type}, text_key long, n_shingles long, node long").checkpoint()
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min("id").alias("first_id"), F.min("text_key").alias("text_key")
     ).checkpoint()
-    prefixes = rows.where("node is not null").groupBy("node").agg(
-        F.any_value("prefix").alias("prefix"), F.any_value("n_shingles").cast("int").alias("n")
-    )
-    cells = _neighbourhoods(prefixes, percent)
+    frequency = shingle_frequencies(texts.select("text"))
+    cells = _neighbourhoods(texts.select("text").mapInArrow(_prefixes(frequency, percent), "node long, n int, prefix array<long>"), percent)
 
-    needed = cells.select("node").distinct().join(nodes.select("node", "text_key"), "node")
     # copies are merged before the shuffle, so a text that fills the corpus moves once per task
     distinct_texts = texts.groupBy("text_key").agg(F.any_value("text").alias("text"))
-    sets = (
-        distinct_texts.join(needed, "text_key").select("node", "text")
-        .mapInArrow(_sets, "node long, shingles array<long>").checkpoint()
+    keys = nodes.select("node", "text_key")
+    sets = distinct_texts.join(keys, "text_key").select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
+    groups = _split_cells(cells, sets, percent).join(keys, "node")
+    links = groups.join(distinct_texts, "text_key").select("cell", "part", "node", "text").groupBy("cell", "part").applyInArrow(
+        _link_cell(percent), "src long, dst long"
     )
-    groups = _split_cells(cells, sets, percent)
-    links = groups.join(sets, "node").groupBy("cell", "part").applyInArrow(_link_cell(percent), "src long, dst long")
     components = connected_components(links)
     labelled = nodes.select("node", "first_id").join(components, "node")
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -266,7 +279,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = alone.join(labelled, "node", "left").select(
         "node", F.coalesce("component", "node").alias("grp"), F.coalesce("component_id", "first_id").alias("component_id")
     )
-    return rows.drop("prefix").join(named, "node", "left").select(
+    return rows.join(named, "node", "left").select(
         "id", "text_key", "n_shingles", "grp",
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
     )
