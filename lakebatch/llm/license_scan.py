@@ -175,7 +175,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Columns: ``id``, ``n_words``, ``n_phrases`` (places where a phrase of ``PHRASES`` stands),
     ``first_word`` and ``last_word`` (the smallest and largest word position such a phrase starts at,
     null without one), ``phrase_labels``, ``labels`` (those and the rules' labels, sorted) and
-    ``score`` (0 to 1, how sure the surest detection is). Null and empty texts have no words.
+    ``score`` (0 to 1, how sure the surest detection is). The label "unknown" says that a licence is
+    mentioned but not which; it gives way to any other. Null and empty texts have no words.
     """
     def scan(tokens: Column) -> Column:
         starts = [_phrase_starts(tokens, phrase) for phrase in PHRASES]
@@ -185,9 +186,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     labels = F.array(*[F.when(F.size(F.col("found.starts")[i]) > 0, label) for i, label in enumerate(PHRASES.values())])
     places = F.flatten("found.starts")
     phrase_labels = F.array_sort(F.array_compact(labels))
+    all_labels = F.array_sort(F.array_union(phrase_labels, F.col("found.kept.labels")))
     return found.select(
         "id", F.col("found.n_words").cast("long").alias("n_words"), F.size(places).cast("long").alias("n_phrases"),
         F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
-        phrase_labels.alias("phrase_labels"), F.array_sort(F.array_union(phrase_labels, F.col("found.kept.labels"))).alias("labels"),
+        phrase_labels.alias("phrase_labels"), F.when(F.size(all_labels) > 1, F.array_remove(all_labels, "unknown")).otherwise(all_labels).alias("labels"),
         F.greatest("found.kept.score", F.when(F.size(places) > 0, _CERTAINTY[3]).otherwise(0.0)).alias("score"),
     )

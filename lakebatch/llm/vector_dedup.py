@@ -102,7 +102,7 @@ def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
     rows = rows.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))
     usable = F.col("label").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
-    rows = rows.select("id", F.when(usable, F.struct("label", F.size("v").alias("width"))).alias("kind"), F.transform("v", lambda x: x / F.col("norm")).alias("unit"))
+    rows = rows.select("id", F.when(usable, F.struct("label", F.size("v").alias("width"))).alias("kind"), F.when(usable, F.transform("v", lambda x: x / F.col("norm"))).alias("unit"))
     rows = rows.withColumn("point", F.when(F.col("kind").isNotNull(), F.xxhash64("kind", "unit"))).checkpoint()
     points = rows.where("point is not null").groupBy("kind", "point").agg(
         F.count("*").alias("copies"), F.min("id").alias("first_id"), F.any_value("unit").alias("unit")
