@@ -166,8 +166,12 @@ def _neighbourhoods(prefixes: DataFrame, percent: int) -> DataFrame:
     """(cell, node) so that every linked pair of nodes meets in a cell."""
     # one shuffle serves both the choice of pivots and the join with them
     held = prefixes.select("node", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
-    regions = held.groupBy("shingle").agg(F.min("node").alias("cell"), F.max("node").alias("last"), F.count("*").alias("size"))
-    members = held.join(regions.where("cell != last"), "shingle").select("shingle", "cell", "size", "node", "n")
+    regions = held.groupBy("shingle").agg(
+        F.min("node").alias("cell"), F.max("node").alias("last"), F.count("*").alias("size"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
+    # two sets of too different sizes cannot be linked
+    regions = regions.where((F.col("cell") != F.col("last")) & ((F.col("size") > 2) | (100 * F.col("least") >= percent * F.col("most"))))
+    members = held.join(regions.select("shingle", "cell", "size"), "shingle").select("shingle", "cell", "size", "node", "n").checkpoint()
 
     def later(rows: Column, a: Column, i: Column) -> Column:
         fitting = F.filter(F.slice(rows, i + 2, REGION_ROWS), lambda b: 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
