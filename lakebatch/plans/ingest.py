@@ -156,7 +156,7 @@ def readiness(listing: DataFrame, days: list[str], expected: int = 24) -> DataFr
     per_day = keyed.groupBy("day").agg(
         F.count("*").alias("n_objects"),
         F.count_if(F.col("size_bytes") == 0).alias("n_empty"),
-        F.countDistinct(F.when(hour != "", hour.cast("int"))).alias("n_hours"),
+        F.countDistinct(F.when(hour != "", hour.try_cast("int"))).alias("n_hours"),
     )
     out = requested.join(per_day, "day", "left").select(
         "day",
@@ -263,7 +263,7 @@ def missing_hours(listing: DataFrame, days: list[str]) -> DataFrame:
     hour = F.regexp_extract("object_key", r"^\d{4}-\d{2}-\d{2}-(\d+)", 1)
     objs = listing.select(
         F.substring("object_key", 1, 10).try_cast("date").alias("day"),
-        F.when(hour != "", hour.cast("int")).alias("hour"),
+        F.when(hour != "", hour.try_cast("int")).alias("hour"),
         "size_bytes",
     ).where(F.col("hour").isNotNull() & F.col("day").isNotNull())
     per_hour = objs.groupBy("day", "hour").agg(

@@ -12,6 +12,7 @@ import posixpath
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from lakebatch.sources.retail import create_json_view
@@ -66,7 +67,7 @@ def daily_product_revenue(spark: SparkSession, orders_dir: str, items_dir: str,
     Creates ``database`` if missing and runs in it (the previous current database is restored
     afterwards), replaces the views ``orders`` and ``order_items``, and overwrites the report
     folder with JSON lines in report order; anything else in that folder is removed. Returns
-    the written report, read back with its schema.
+    the written report, read back with its schema and in report order.
     """
     check_report_target(report_dir, [orders_dir, items_dir])
     previous = spark.catalog.currentDatabase()
@@ -82,7 +83,8 @@ def daily_product_revenue(spark: SparkSession, orders_dir: str, items_dir: str,
         )
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    return spark.read.schema(REPORT_SCHEMA).json(report_dir)
+    # a report of several files is not read back in their order
+    return spark.read.schema(REPORT_SCHEMA).json(report_dir).orderBy(F.asc_nulls_first("order_date"), F.desc("revenue"))
 
 
 def daily_product_revenue_for_root(spark: SparkSession, root: str,

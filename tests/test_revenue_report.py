@@ -32,6 +32,23 @@ def test_report_is_sorted_and_replaces_the_folder(spark, tmp):
     keys = [((r.order_date is not None, r.order_date or ""), -(r.revenue if r.revenue is not None else float("-inf"))) for r in rows]
     assert keys == sorted(keys)
     assert df.count() == len(rows) > 0
+
+
+def test_returned_rows_are_in_report_order_over_several_files(spark, tmp):
+    bucket, root = _stage(spark, tmp)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = revenue_report.daily_product_revenue_for_root(spark, bucket).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{root}/daily_product_revenue/part-*")) > 1
+    keys = [(r.order_date is not None, r.order_date or "", -r.revenue if r.revenue is not None else float("inf")) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_report_can_be_written_again(spark, tmp):
+    bucket, _ = _stage(spark, tmp)
+    rows = revenue_report.daily_product_revenue_for_root(spark, bucket).collect()
     again = revenue_report.daily_product_revenue_for_root(spark, bucket)
     assert again.count() == len(rows)
 
