@@ -7,6 +7,8 @@ recomputes at most one round and plans stay small however many rounds run.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def follow_to_root(parent: DataFrame, child: str = "child", par: str = "parent",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             rel_tol: float = 1e-7, max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+             rel_tol: float = 1e-7, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of the nodes of a directed graph (distinct ``src`` -> ``dst`` links).
 
     Teleport is uniform (1/N) and nodes without outgoing links spread their score evenly over
@@ -120,7 +122,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     nodes = e.select(F.col("s").alias("node")).union(e.select(F.col("t").alias("node"))).distinct().checkpoint()
     y = nodes.withColumn("y", F.lit(1.0))
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         contrib = y.join(links, y.node == links.s).groupBy("t").agg(F.sum(F.col("y") * F.col("w")).alias("c"))
         new = nodes.join(contrib, nodes.node == contrib.t, "left").select(
             "node", (F.lit(1.0) + F.coalesce("c", F.lit(0.0))).alias("y")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lakebatch.functions.text import is_bot_login
 from lakebatch.functions.time import event_time_utc, hour_start
 from lakebatch.operators.events import event_number, unique_events
-from lakebatch.operators.joins import join_dimension
 from lakebatch.operators.ranking import top_k_per_group
 from lakebatch.operators.sessions import assign_sessions
 from lakebatch.sources.landing import name_day, name_hour
@@ -468,7 +467,7 @@ def dedup_events(lines: DataFrame, listing: DataFrame) -> DataFrame:
     never appear. ``event_date`` (UTC, null for invalid times) is the partition column.
     """
     landed = listing.select(F.col("object_key").alias("source_file"), "last_modified")
-    rows = join_dimension(lines.where(F.col("event_id").isNotNull()), landed, "source_file")
+    rows = lines.where(F.col("event_id").isNotNull()).join(landed, "source_file", "left")
     first = F.min_by(
         F.struct("event_type", F.col("actor.id").alias("actor_id"), F.col("repo.id").alias("repo_id"),
                  "created_at", "source_file"),

@@ -16,14 +16,17 @@ def contributor_components(lines: DataFrame) -> DataFrame:
 
     Nodes are actors and repositories (kept apart even when ids are equal); an actor and a
     repository are linked when they share an event. Each repository gets the smallest
-    repository id of its component and the component's repository and actor counts.
+    repository id of its component and the component's repository and actor counts. A repository
+    whose events name no actor is a component of its own, with 0 actors.
     """
     ev = unique_events(lines, {"actor_id": "actor.id", "repo_id": "repo.id"}, timed=False)
     checkpoint_dir(lines.sparkSession)
-    edges = ev.select("actor_id", "repo_id").where(
-        F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull()
-    ).distinct().checkpoint()
+    active = ev.select("actor_id", "repo_id").where(F.col("repo_id").isNotNull()).distinct().checkpoint()
+    edges = active.where(F.col("actor_id").isNotNull())
     comp = bipartite_components(edges, "actor_id", "repo_id")
+    comp = active.select("repo_id").distinct().join(comp, "repo_id", "left").select(
+        "repo_id", F.coalesce("component", "repo_id").alias("component")
+    )
     actor_comp = edges.join(comp, "repo_id").select("actor_id", "component").distinct()
     repos_per = comp.groupBy("component").agg(F.count("*").alias("n_repos"))
     actors_per = actor_comp.groupBy("component").agg(F.countDistinct("actor_id").alias("n_actors"))
@@ -82,13 +85,14 @@ WITH RECURSIVE
 ev AS (SELECT DISTINCT ON (event_id) actor.id AS a, repo.id AS r FROM activity_events WHERE event_id IS NOT NULL
        ORDER BY event_id, CAST(substr(source_file, 1, 10) AS DATE), CAST(regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-(\d{1,2})', 1) AS INTEGER), regexp_extract(source_file, '^\d{4}-\d{2}-\d{2}-\d{1,2}(.*)\.json\.gz$', 1), source_file),
 e AS (SELECT DISTINCT a, r FROM ev WHERE a IS NOT NULL AND r IS NOT NULL),
-rr AS (SELECT DISTINCT e1.r AS r1, e2.r AS r2 FROM e e1 JOIN e e2 ON e1.a = e2.a),
+rr AS (SELECT DISTINCT e1.r AS r1, e2.r AS r2 FROM e e1 JOIN e e2 ON e1.a = e2.a
+       UNION SELECT r, r FROM ev WHERE r IS NOT NULL),
 reach(r, c) AS (SELECT r1, r2 FROM rr UNION SELECT reach.r, rr.r2 FROM reach JOIN rr ON reach.c = rr.r1),
 comp AS (SELECT r AS repo_id, min(c) AS component_id FROM reach GROUP BY r),
 nr AS (SELECT component_id, count(*)::BIGINT AS n_repos FROM comp GROUP BY 1),
 na AS (SELECT component_id, count(DISTINCT a)::BIGINT AS n_actors FROM e JOIN comp ON comp.repo_id = e.r GROUP BY 1)
-SELECT comp.repo_id, comp.component_id, nr.n_repos, na.n_actors
-FROM comp JOIN nr USING (component_id) JOIN na USING (component_id)"""
+SELECT comp.repo_id, comp.component_id, nr.n_repos, coalesce(na.n_actors, 0) AS n_actors
+FROM comp JOIN nr USING (component_id) LEFT JOIN na USING (component_id)"""
 
 FORK_LINEAGE_ROOTS_SQL = r"""
 WITH RECURSIVE

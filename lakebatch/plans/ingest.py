@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakebatch.functions.time import calendar_columns, date_as_written
 from lakebatch.sources.activity_schema import activity_line_schema
@@ -21,6 +21,7 @@ from lakebatch.sinks.files import write_partitioned
 from lakebatch.sources.landing import (
     CORRUPT_COLUMN,
     file_listing,
+    landed_schema,
     name_day,
     name_hour,
     paths_for,
@@ -35,9 +36,9 @@ class IngestConfig:
 
     ``src_dir``: landing folder. ``tgt_dir``: raw zone. ``src_format``/``tgt_format``: file
     formats. ``day_column``: name of the day-of-month partition column. ``max_files``: most
-    files a run adds to one partition. ``schema``: the JSON schema to parse with; the declared
-    activity schema by default. With None it is inferred from the files, which costs a full
-    extra pass over the input on every run.
+    files a run adds to one partition. ``schema``: the schema to parse with, exactly. By default
+    it is found in an extra pass over the files of the run, so that no landed field is lost:
+    fields of ``declared`` keep their declared types, all others are added (see ``landed_schema``).
     """
 
     src_dir: str
@@ -46,7 +47,8 @@ class IngestConfig:
     tgt_format: str = "parquet"
     day_column: str = "dayofmonth"
     max_files: int = 16
-    schema: StructType | str | None = dataclasses.field(default_factory=activity_line_schema)
+    schema: StructType | str | None = None
+    declared: StructType | None = dataclasses.field(default_factory=activity_line_schema)
     read_options: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
@@ -81,13 +83,20 @@ def with_calendar(df: DataFrame, time_column: str = "created_at", day_column: st
     return df.withColumns(calendar_columns(date, day_column))
 
 
+def parse_schema(spark: SparkSession, cfg: IngestConfig, paths: list[str]) -> StructType | str | None:
+    """The schema that a run parses the JSON files at ``paths`` with (None: as Spark infers it)."""
+    if cfg.schema is not None or cfg.declared is None:
+        return cfg.schema
+    return landed_schema(spark, paths, cfg.declared, **dict(cfg.read_options))
+
+
 def read_days(spark: SparkSession, cfg: IngestConfig, days: list[str]) -> DataFrame:
     """Landed lines of the given days (or other name prefixes), with calendar columns."""
     if not days:
         raise ValueError("no day given")
     paths = paths_for(cfg.src_dir, days)
     if cfg.src_format == "json":
-        df = read_landing(spark, paths, cfg.schema, **dict(cfg.read_options))
+        df = read_landing(spark, paths, parse_schema(spark, cfg, paths), **dict(cfg.read_options))
     else:
         reader = spark.read.format(cfg.src_format).options(**dict(cfg.read_options))
         if cfg.schema is not None:
@@ -96,42 +105,37 @@ def read_days(spark: SparkSession, cfg: IngestConfig, days: list[str]) -> DataFr
     return with_calendar(df, day_column=cfg.day_column)
 
 
-def ingest(spark: SparkSession, cfg: IngestConfig, days: list[str], *, spread: bool | None = None) -> int:
+def ingest(spark: SparkSession, cfg: IngestConfig, days: list[str], *, spread: bool = True) -> int:
     """Append the lines of ``days`` to the raw zone in one job; return the rows written.
 
-    One day (a few dozen unsplittable gzip files) is written by at most ``max_files`` tasks
-    without a shuffle. Several days are parsed fully in parallel and shuffled so that each
-    partition still receives at most ``max_files`` files.
+    All files are parsed in parallel and shuffled so that each partition receives at most
+    ``max_files`` files. ``spread=False`` skips the shuffle and writes with at most ``max_files``
+    tasks instead, which suits a run over a few small files.
     """
-    df = read_days(spark, cfg, days)
-    if spread is None:
-        spread = len(days) > 1
-    return write_partitioned(df, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols,
+    return write_partitioned(read_days(spark, cfg, days), cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols,
                              cfg.max_files, spread=spread)
 
 
-def reload_days(spark: SparkSession, cfg: IngestConfig, days: list[str], margin_days: int = 1,
-                available: list[str] | None = None) -> int:
+def reload_days(spark: SparkSession, cfg: IngestConfig, days: list[str], available: list[str] | None = None) -> int:
     """Reload ``days`` without duplicating them: only their partitions are replaced.
 
-    Files are named by landing hour, but rows are partitioned by event date, so rows of a day
-    can sit in a neighbouring day's files. The neighbouring ``margin_days`` on either side are
-    read too (those with files: ``available``, or else the days named in the landing folder), and
-    only rows dated in ``days``
-    are written, so other partitions stay untouched. Events later than the margin need a wider one.
+    Files are named by landing hour, but rows are partitioned by event date, and an event can land
+    any time after it happened. All files from the day before the first of ``days`` (dates are
+    written in the event's own zone) to the last landed one are read, and only rows dated in
+    ``days`` are written. ``available`` lists the days with files; by default the landing folder
+    is listed. Reload several days in one call, as each call reads all later files.
     """
     wanted = sorted({dt.date.fromisoformat(d) for d in days})
-    span = sorted({w + dt.timedelta(days=k) for w in wanted for k in range(-margin_days, margin_days + 1)})
-    prefixes = [d.isoformat() for d in span]
+    if not wanted:
+        raise ValueError("no day given")
     if available is None:
         files = file_listing(spark, cfg.src_dir)
         available = landing_days(files.select(F.col("file_name").alias("object_key")))
-    have = set(available)
-    prefixes = [p for p in prefixes if p in have]
-    df = read_days(spark, cfg, prefixes)
+    first = (wanted[0] - dt.timedelta(days=1)).isoformat()
+    df = read_days(spark, cfg, sorted(d for d in set(available) if d >= first))
     keep = F.make_date("year", "month", cfg.day_column).isin([F.lit(w) for w in wanted])
     return write_partitioned(df.where(keep), cfg.tgt_dir, cfg.tgt_format, "overwrite", cfg.partition_cols,
-                             cfg.max_files, spread=len(prefixes) > 1, dynamic_overwrite=True)
+                             cfg.max_files, spread=True, dynamic_overwrite=True)
 
 
 def readiness(listing: DataFrame, days: list[str], expected: int = 24) -> DataFrame:
@@ -180,7 +184,7 @@ def ingest_gated(spark: SparkSession, cfg: IngestConfig, day: str, listing: Data
               "rows_written": 0}
     if not row.ready_to_process:
         raise DayNotReady(f"{day} has {row.n_objects} landing objects, expected {expected}", report)
-    report["rows_written"] = ingest(spark, cfg, [day], spread=False)
+    report["rows_written"] = ingest(spark, cfg, [day])
     return report
 
 
@@ -278,31 +282,32 @@ def missing_hours(listing: DataFrame, days: list[str]) -> DataFrame:
     return per_day.select("day", F.col("missing_hours").cast("array<int>"), F.col("repeated_hours").cast("array<int>"))
 
 
-
 def ingest_with_quarantine(spark: SparkSession, cfg: IngestConfig, days: list[str], quarantine_dir: str) -> tuple[int, int]:
-    """Load ``days``, sending lines that are not valid JSON to ``quarantine_dir`` instead.
+    """Load ``days``, sending lines that are not valid JSON objects to ``quarantine_dir`` instead.
 
-    The quarantine holds (file_name, bad_line) as JSON lines; the raw zone receives only parsed
-    events. The input is read once and kept (memory, then disk) for the two writes, and the
-    counts of both writes are returned so they can be checked against the lines landed.
+    The quarantine holds (file_name, bad_line) as JSON lines. A valid object always reaches the raw
+    zone: where one of its values does not fit the field's type, the field is null and the column
+    ``unfitting_line`` keeps the line. Blank lines are skipped. Each of the two writes reads the
+    files once. Returns the rows loaded and quarantined, which add up to the lines landed.
     """
-    lines = read_days(spark, cfg, days).withColumn("_file_name", F.col("_metadata.file_name"))
-    if CORRUPT_COLUMN not in lines.columns:
-        lines = lines.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
-    lines = lines.persist()
-    try:
-        bad = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-            F.col("_file_name").alias("file_name"), F.col(CORRUPT_COLUMN).alias("bad_line")
-        )
-        observation = Observation("quarantined")
-        bad.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").json(quarantine_dir)
-        n_bad = int(observation.get.get("rows", 0))
-        good = lines.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN, "_file_name")
-        n_good = write_partitioned(good, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols,
-                                   cfg.max_files, spread=len(days) > 1)
-    finally:
-        lines.unpersist()
-    return n_good, n_bad
+    paths = paths_for(cfg.src_dir, days)
+    schema = parse_schema(spark, cfg, paths) or read_landing(spark, paths, **dict(cfg.read_options)).schema
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if CORRUPT_COLUMN not in schema.names:
+        schema = StructType([*schema.fields, StructField(CORRUPT_COLUMN, StringType())])
+    lines = spark.read.text(paths).where(F.trim("value") != "")
+    valid = F.from_json("value", "map<string,string>").isNotNull()
+
+    bad = lines.where(~valid).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("bad_line"))
+    observation = Observation("quarantined")
+    bad.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").json(quarantine_dir)
+
+    options = {**dict(cfg.read_options), "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    good = lines.where(valid).select(F.from_json("value", schema, options).alias("line")).select("line.*")
+    good = with_calendar(good.withColumnRenamed(CORRUPT_COLUMN, "unfitting_line"), day_column=cfg.day_column)
+    n_good = write_partitioned(good, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols, cfg.max_files, spread=True)
+    return n_good, int(observation.get.get("rows", 0))
 
 
 def schema_presence(merged: StructType, day_schemas: dict[str, StructType]) -> list[tuple[str, str, int]]:
@@ -319,7 +324,7 @@ def load_days_separately(spark: SparkSession, cfg: IngestConfig, days: list[str]
     """
     options = dict(cfg.read_options)
     options.setdefault("dropFieldIfAllNull", "true")
-    day_cfg = dataclasses.replace(cfg, schema=None, read_options=tuple(options.items()))
+    day_cfg = dataclasses.replace(cfg, schema=None, declared=None, read_options=tuple(options.items()))
     schemas = {}
     for day in days:
         df = read_days(spark, day_cfg, [day])

@@ -17,11 +17,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakebatch.functions.text import normalised_status
-from lakebatch.operators.joins import join_dimension
 from lakebatch.operators.ranking import top_k_per_group
 from lakebatch.plans.retail import customer_lifetime_value
 
@@ -56,9 +55,19 @@ def frequent_product_sets(items: DataFrame, min_count: int | None = None, min_sh
 
 
 def basket_pairs(items: DataFrame, min_count: int = 5) -> DataFrame:
-    """Product pairs bought together in at least ``min_count`` orders."""
-    sets = frequent_product_sets(items, min_count=min_count).where(F.col("size") == 2)
-    return sets.select(F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "n_orders")
+    """Product pairs bought together in at least ``min_count`` orders, the smaller product first.
+
+    Products in fewer orders cannot be part of such a pair and are dropped before pairs are formed.
+    """
+    bought = items.where(F.col("order_item_product_id").isNotNull()).select(
+        "order_item_order_id", F.col("order_item_product_id").alias("product")
+    ).distinct()
+    common = bought.groupBy("product").agg(F.count("*").alias("n")).where(F.col("n") >= min_count).select("product")
+    sets = bought.join(common, "product").groupBy("order_item_order_id").agg(F.array_sort(F.collect_list("product")).alias("products"))
+    each = sets.select("products", F.posexplode("products").alias("place", "product_a"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = each.select("product_a", F.explode(later).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders")).where(F.col("n_orders") >= min_count)
 
 
 def customer_features(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -75,8 +84,7 @@ def customer_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     return clv.select("customer_id", z("r", mr, sr).alias("f_revenue"), z("o", mo, so).alias("f_orders"))
 
 
-def customer_segments(orders: DataFrame, items: DataFrame, k: int = 4, seed: int = 7,
-                      max_rounds: int = 100) -> DataFrame:
+def customer_segments(orders: DataFrame, items: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Four behaviour segments of ordering customers from spending and order frequency.
 
     Spark's k-means (k-means|| start) gives the centres; Lloyd rounds then continue until no
@@ -90,28 +98,28 @@ def customer_segments(orders: DataFrame, items: DataFrame, k: int = 4, seed: int
     model = KMeans(k=k_eff, seed=seed, featuresCol="v", maxIter=50).fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
-    def assign(df: DataFrame, cs: list[tuple[float, float]]) -> DataFrame:
+    def nearest(cs: list[tuple[float, float]]) -> Column:
         d2 = [((F.col("f_revenue") - F.lit(a)) ** 2 + (F.col("f_orders") - F.lit(b)) ** 2) for a, b in cs]
         best = F.lit(0)
         best_d = d2[0]
         for i in range(1, len(cs)):
             best = F.when(d2[i] < best_d, F.lit(i)).otherwise(best)
             best_d = F.least(best_d, d2[i])
-        return df.withColumn("segment", best.cast("int"))
+        return best.cast("int")
 
-    assigned = assign(feats, centres)
-    for _ in range(max_rounds):
-        means = assigned.groupBy("segment").agg(F.avg("f_revenue").alias("a"), F.avg("f_orders").alias("b")).collect()
+    while True:
+        means = feats.groupBy(nearest(centres).alias("segment")).agg(
+            F.avg("f_revenue").alias("a"), F.avg("f_orders").alias("b")
+        ).collect()
         new_centres = list(centres)
         for row in means:
             new_centres[row.segment] = (float(row.a), float(row.b))
-        reassigned = assign(feats, new_centres)
-        moved = reassigned.alias("n").join(assigned.alias("o"), "customer_id").where(
-            F.col("n.segment") != F.col("o.segment")
-        ).count()
-        centres, assigned = new_centres, reassigned
-        if moved == 0:
+        moved = feats.where(nearest(new_centres) != nearest(centres))
+        settled = moved.isEmpty()
+        centres = new_centres
+        if settled:
             break
+    assigned = feats.withColumn("segment", nearest(centres))
     centre_rows = assigned.sparkSession.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(centres)], "segment int, c_revenue double, c_orders double"
     )
@@ -130,10 +138,10 @@ def order_features(orders: DataFrame, items: DataFrame, products: DataFrame, cus
     """
     per_order = orders.groupBy("order_id").agg(
         F.max(F.coalesce(normalised_status("order_status") == FRAUD_STATUS, F.lit(False)).cast("int")).alias("_label"),
-        F.first("order_customer_id", ignorenulls=True).alias("customer_id"),
+        F.min("order_customer_id").alias("customer_id"),
     )
     prod = products.select(F.col("product_id").alias("order_item_product_id"), "product_price")
-    it = join_dimension(items, prod, "order_item_product_id")
+    it = items.join(prod, "order_item_product_id", "left")
     item_feats = it.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
         F.count("*").alias("n_items"),
         F.sum("order_item_quantity").alias("quantity"),
@@ -145,7 +153,7 @@ def order_features(orders: DataFrame, items: DataFrame, products: DataFrame, cus
     )
     cust = customers.select(F.col("customer_id"), F.lit(1.0).alias("known_customer"))
     feats = per_order.join(item_feats, "order_id", "left")
-    feats = join_dimension(feats, cust, "customer_id")
+    feats = feats.join(cust, "customer_id", "left")
     cols = ["n_items", "quantity", "subtotal", "max_price", "avg_price", "n_products", "max_list_price", "known_customer"]
     return feats.select(
         "order_id",
@@ -184,7 +192,7 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     Purchase strength is the number of item rows of a product across a customer's orders.
     Returns (customer_id, rank, product_id, product_name, score).
     """
-    o = orders.select("order_id", F.col("order_customer_id").alias("customer_id")).dropDuplicates(["order_id"])
+    o = orders.groupBy("order_id").agg(F.min("order_customer_id").alias("customer_id"))
     bought = items.where(F.col("order_item_product_id").isNotNull()).join(
         o, items.order_item_order_id == o.order_id
     ).groupBy("customer_id", F.col("order_item_product_id").alias("product_id")).agg(
@@ -201,6 +209,6 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     fresh = recs.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     top = top_k_per_group(fresh, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
     names = products.select("product_id", "product_name")
-    return join_dimension(top, names, "product_id").select(
+    return top.join(names, "product_id", "left").select(
         "customer_id", F.col("rank").cast("int"), "product_id", "product_name", F.col("score").cast("double")
     )

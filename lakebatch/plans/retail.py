@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lakebatch.functions.money import cents
 from lakebatch.functions.text import normalised_email, normalised_status
 from lakebatch.functions.time import date_as_written
-from lakebatch.operators.joins import join_dimension
 from lakebatch.operators.ranking import rows_below, top_k_per_group
 from lakebatch.session import checkpoint_dir
 
@@ -37,13 +36,13 @@ def daily_category_revenue(orders: DataFrame, items: DataFrame, products: DataFr
     )
     prod = products.select(F.col("product_id").alias("order_item_product_id"),
                            F.col("product_category_id").alias("category_id"))
-    per_cat = join_dimension(per_product, prod, "order_item_product_id", "inner").groupBy(
+    per_cat = per_product.join(prod, "order_item_product_id").groupBy(
         "order_day", "category_id"
     ).agg(F.sum("_rev").alias("_rev"))
     cats = categories.select(F.col("category_id"), "category_name",
                              F.col("category_department_id").alias("department_id"))
     deps = departments.select(F.col("department_id"), "department_name")
-    named = join_dimension(join_dimension(per_cat, cats, "category_id"), deps, "department_id")
+    named = per_cat.join(cats, "category_id", "left").join(deps, "department_id", "left")
     return named.select("order_day", "category_id", "category_name", "department_name",
                         cents("_rev").alias("revenue"))
 
@@ -56,7 +55,7 @@ def department_revenue_rollup(orders: DataFrame, items: DataFrame, products: Dat
     prod = products.select(F.col("product_id").alias("order_item_product_id"),
                            F.col("product_category_id").alias("category_id"))
     cats = categories.select("category_id", F.col("category_department_id").alias("department_id"))
-    with_cat = join_dimension(join_dimension(per_product, prod, "order_item_product_id", "inner"), cats, "category_id")
+    with_cat = per_product.join(prod, "order_item_product_id").join(cats, "category_id", "left")
     rolled = with_cat.rollup("department_id", "category_id").agg(
         F.sum("_rev").alias("_rev"), F.grouping_id().alias("_gid")
     )
@@ -73,7 +72,7 @@ def top_products_per_day(orders: DataFrame, items: DataFrame, products: DataFram
     per_product = lines.groupBy("order_day", "product_id").agg(cents(F.sum("order_item_subtotal")).alias("revenue"))
     ranked = top_k_per_group(per_product, ["order_day"], [F.desc_nulls_last("revenue"), F.asc("product_id")], k)
     names = products.select(F.col("product_id"), "product_name")
-    return join_dimension(ranked, names, "product_id").select(
+    return ranked.join(names, "product_id", "left").select(
         "order_day", F.col("rank").cast("int"), "product_id", "product_name", "revenue"
     )
 
@@ -146,7 +145,7 @@ def state_revenue(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
     )
     cust = customers.select(F.col("customer_id").alias("order_customer_id"),
                             normalised_status("customer_state").alias("customer_state"))
-    with_state = join_dimension(per_order, cust, "order_customer_id")
+    with_state = per_order.join(cust, "order_customer_id", "left")
     return with_state.groupBy("customer_state").agg(
         F.countDistinct("order_customer_id").alias("n_customers"),
         F.countDistinct("order_id").alias("n_orders"),
@@ -171,7 +170,7 @@ def product_revenue_rank_in_category(items: DataFrame, products: DataFrame) -> D
         F.coalesce(cents(F.sum("order_item_subtotal")), F.lit(0.0)).alias("revenue")
     )
     prod = products.select("product_id", F.col("product_category_id").alias("category_id"))
-    joined = join_dimension(per_product, prod, "product_id", "inner")
+    joined = per_product.join(prod, "product_id")
     w = Window.partitionBy("category_id").orderBy(F.desc("revenue"))
     return joined.select("product_id", "category_id", "revenue", F.dense_rank().over(w).cast("int").alias("rank"))
 
@@ -230,16 +229,19 @@ def order_sample_by_status(orders: DataFrame, fraction: float = 0.1, seed: int =
                            fractions: dict[str | None, float] | None = None) -> DataFrame:
     """A repeatable random sample of orders drawn within each normalised status.
 
-    Every row is kept independently with its stratum's probability (``fraction`` unless
-    ``fractions`` names another), so repeated rows are decided separately. The draw is seeded,
-    so the same input read the same way gives the same sample.
+    ``orders`` is read from files. Every row is kept independently with its stratum's probability
+    (``fraction`` unless ``fractions`` names another), so repeated rows are decided separately. The
+    draw depends on the seed and the row's place in its file alone, so the same files give the same
+    sample however Spark splits them.
     """
     stratum = normalised_status("order_status")
     p = F.lit(fraction)
     for value, frac in (fractions or {}).items():
         cond = stratum.isNull() if value is None else (stratum == value)
         p = F.when(cond, F.lit(frac)).otherwise(p)
-    return orders.where(F.rand(seed) < p).select("order_id", "order_date", "order_customer_id", "order_status")
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = F.pmod(place, F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return orders.where(draw < p).select("order_id", "order_date", "order_customer_id", "order_status")
 
 
 # ---------------------------------------------------------------------------------------------

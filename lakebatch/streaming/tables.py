@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from lakebatch.session import checkpoint_dir
 
 
-def _current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def existing_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The Parquet table at ``table_dir``, or none when that folder does not exist yet."""
     try:
         return spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -38,7 +41,7 @@ def upsert(batch: DataFrame, table_dir: str, keys: list[str], bucket: str) -> No
         if not touched:
             return
         merged = batch
-        current = _current(spark, table_dir)
+        current = existing_table(spark, table_dir)
         if current is not None:
             # Keys compare null-safely: a null key is one key, replaced like any other.
             incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])

@@ -6,7 +6,8 @@ import pytest
 from lakebatch.plans import compaction
 from lakebatch.plans import ingest as ing
 from lakebatch.sources import landing
-from tests.landing_fixture import FILES, n_lines, write_landing
+from lakebatch.streaming.ingest import ingest_incremental
+from tests.landing_fixture import FILES, event, n_lines, write_landing
 
 
 @pytest.fixture()
@@ -175,3 +176,52 @@ def test_reload_without_a_day_list_skips_days_without_files(spark, land, tmp):
     once = _counts(spark, cfg.tgt_dir)
     ing.reload_days(spark, cfg, ["2023-12-31"])
     assert _counts(spark, cfg.tgt_dir) == once
+
+
+def test_undeclared_fields_are_kept(spark, tmp):
+    # made-up lines with fields that the declared schema lacks
+    line = {**event(1, "PushEvent", "2024-02-28T00:10:00Z", size=2, labels=["a"]), "reactions": {"heart": 3}}
+    plain = event(2, "PushEvent", "2024-02-28T00:11:00Z", size=1)
+    land = write_landing(os.path.join(tmp, "landing"), {"2024-02-28-0.json.gz": [line, plain]})
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"))
+    ing.ingest(spark, cfg, ["2024-02-28"])
+    rows = {r.id: r for r in spark.read.parquet(cfg.tgt_dir).collect()}
+    assert rows["1"].reactions.heart == "3" and rows["1"].payload.labels == ["a"] and rows["1"].payload.size == 2
+    assert rows["2"].reactions is None
+
+    stream = os.path.join(tmp, "stream")
+    ingest_incremental(spark, land, stream, os.path.join(tmp, "c")).awaitTermination()
+    rows = {r.id: r for r in spark.read.parquet(stream).collect()}
+    assert sorted(map(tuple, rows["1"].undeclared)) == [("payload.labels", '["a"]'), ("reactions", '{"heart":3}')]
+    assert rows["2"].undeclared == [] and rows["2"].payload.size == 1
+
+
+def test_incremental_ingest_loads_each_file_once(spark, tmp):
+    land, raw, chk = (os.path.join(tmp, n) for n in ("landing", "raw", "c"))
+    names = sorted(FILES)
+    for part in (names[:2], names[2:], ["2024-02-28-2.json.gz"]):
+        write_landing(land, {n: FILES.get(n, []) for n in part})
+        ingest_incremental(spark, land, raw, chk, max_files=1).awaitTermination()
+    counts = _counts(spark, raw)
+    assert sum(counts.values()) == n_lines() and counts[(2024, 2, 29)] == 2
+
+
+def test_reload_keeps_events_that_landed_much_later(spark, tmp):
+    files = {"2024-02-28-0.json.gz": [event(1, "PushEvent", "2024-02-28T00:10:00Z")],
+             "2024-03-09-0.json.gz": [event(2, "PushEvent", "2024-02-28T00:20:00Z")]}
+    land = write_landing(os.path.join(tmp, "landing"), files)
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"))
+    ing.ingest(spark, cfg, ["2024-02-28", "2024-03-09"])
+    ing.reload_days(spark, cfg, ["2024-02-28"])
+    assert _counts(spark, cfg.tgt_dir) == {(2024, 2, 28): 2}
+
+
+def test_valid_line_with_an_unexpected_value_is_not_quarantined(spark, tmp):
+    # made-up lines: a size that is no number, a list instead of an object, and a cut-off line
+    odd = event(1, "PushEvent", "2024-02-28T00:10:00Z", size="many")
+    land = write_landing(os.path.join(tmp, "landing"), {"2024-02-28-0.json.gz": [odd, "[1]", '{"id":"3","type":"Pu', "{}"]})
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"))
+    assert ing.ingest_with_quarantine(spark, cfg, ["2024-02-28"], os.path.join(tmp, "q")) == (2, 2)
+    assert sorted(r.bad_line for r in spark.read.json(os.path.join(tmp, "q")).collect()) == ["[1]", '{"id":"3","type":"Pu']
+    row = spark.read.parquet(cfg.tgt_dir).where("id = '1'").first()
+    assert row.type == "PushEvent" and row.payload.size is None and "many" in row.unfitting_line and row.dayofmonth == 28

@@ -24,7 +24,7 @@ def test_dedup_is_combined_map_side(spark, capsys):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_dimension_join_is_broadcast_after_a_size_check(spark, capsys):
+def test_small_dimension_is_broadcast(spark, capsys):
     plan = _plan(jobs.daily_category_revenue(spark, data_dir("sf0.001")), capsys)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 

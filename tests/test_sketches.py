@@ -68,3 +68,14 @@ def test_sample_is_repeatable_and_within_bounds_per_stratum(spark):
     k = {r.s: r["count"] for r in a.groupBy(stratum.alias("s")).count().collect()}
     for s, size in n.items():
         assert abs(k.get(s, 0) - 0.1 * size) <= 3 * math.sqrt(0.09 * size) + 1
+
+
+def test_sample_does_not_depend_on_read_splits(spark):
+    orders = read_table(spark, data_dir("sf0.01"), "retail_orders")
+    whole = retail.order_sample_by_status(orders, seed=42).orderBy("order_id", "order_date").collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split = retail.order_sample_by_status(orders, seed=42).orderBy("order_id", "order_date").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(str, whole)) == sorted(map(str, split))

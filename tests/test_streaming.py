@@ -92,3 +92,38 @@ def test_upsert_replaces_null_keys(spark, tmp):
         upsert(batch, table, ["k"], "b")
     got = sorted((r.k or -1, r.v) for r in read_result(spark, table, "b").collect())
     assert got == [(-1, 3), (7, 3)]
+
+
+# Made-up events: ten days on, a new event of the first morning and a copy of an old one land.
+VERY_LATE_FILES = {
+    **LATE_FILES,
+    "2024-03-05-10.json.gz": [event(7, "PushEvent", "2024-03-05T10:00:00Z", actor=1, repo=1)],
+    "2024-03-06-10.json.gz": [event(8, "PushEvent", "2024-03-06T10:00:00Z", actor=2, repo=1)],
+    "2024-03-09-10.json.gz": [event(9, "PushEvent", "2024-02-28T10:05:00Z", actor=1, repo=2),
+                              event(1, "PushEvent", "2024-02-28T10:00:00Z", actor=1, repo=1)],
+}
+
+
+def test_lines_landing_ten_days_late_count(spark, tmp):
+    hourly, totals, unique, sessions = (os.path.join(tmp, n) for n in ("h", "t", "u", "s"))
+
+    def start(s):
+        for run, out in ((sa.hourly_event_counts, hourly), (sa.repo_event_totals, totals), (sa.dedup_events, unique)):
+            run(spark, s, out, f"{out}-c", max_files=2).awaitTermination()
+        return sa.actor_sessions(spark, s, sessions, f"{sessions}-c", max_files=1)
+
+    land = _replay(spark, tmp, VERY_LATE_FILES, start)
+    hours = {str(r.window_start): r.n_lines for r in sa.read_hourly_event_counts(spark, hourly).collect()}
+    assert hours["2024-02-28 10:00:00"] == 6
+    repos = {r.repo_id: (r.n_events, str(r.last_event_time)) for r in sa.read_repo_event_totals(spark, totals).collect()}
+    assert repos[1] == (4, "2024-03-06 10:00:00") and repos[2] == (2, "2024-02-28 10:20:00")
+    emitted = [(r.event_id, r.source_file) for r in sa.read_dedup_events(spark, unique).collect()]
+    assert len(emitted) == 9 and ("1", "2024-02-28-10.json.gz") in emitted
+    events = spark.read.json(land).select(
+        F.col("id").alias("event_id"), F.col("actor.id").alias("actor_id"),
+        F.col("repo.id").alias("repo_id"), event_time_utc("created_at").alias("event_time"),
+    ).dropDuplicates(["event_id"])
+    got = sa.all_sessions(spark, spark.read.parquet(sessions), events).collect()
+    got = {(r.actor_id, str(r.session_start)): (r.n_events, r.n_repos) for r in got}
+    assert got == {(1, "2024-02-28 10:00:00"): (5, 3), (1, "2024-02-28 13:00:00"): (1, 1), (1, "2024-03-05 10:00:00"): (1, 1),
+                   (2, "2024-02-29 12:00:00"): (1, 1), (2, "2024-03-06 10:00:00"): (1, 1)}
