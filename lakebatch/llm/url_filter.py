@@ -19,6 +19,8 @@ from lakebatch.session import checkpoint_dir
 
 DAMPING = 0.7
 THRESHOLD = 0.5
+# Tasks that the pages of one host are spread over; each row about a host is sent to all of them.
+SLOTS = 32
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
 
 
@@ -62,6 +64,11 @@ def _spread(seeds: DataFrame, links: DataFrame, rel_tol: float) -> DataFrame:
     return scores
 
 
+def _with_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Pages left-joined with what is known of their host."""
+    return pages.join(hosts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)))), ["host", "slot"], "left")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "page_id", url_col: str = "url",
                html_col: str = "html", rel_tol: float = 1e-3) -> DataFrame:
     """One row per page: (``id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``).
@@ -74,13 +81,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     checkpoint_dir(spark)
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    urls = urls.withColumn("slot", F.pmod(F.xxhash64("id", "path"), F.lit(SLOTS)).cast("int"))
     table = spark.createDataFrame([(*r, r.host + r.path) for r in rules], "suffix string, start string, verdict string, rule string")
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     by_host = urls.select("host").distinct().select("host", F.explode(suffixes).alias("suffix")).join(table, "suffix")
     by_host = by_host.groupBy("host").agg(F.collect_list(F.struct(F.length("rule").alias("size"), "start", "rule", "verdict")).alias("rules"))
     fitting = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"])))
-    ruled = urls.join(by_host, "host", "left").select("id", "host", "path", fitting.alias("fit")).checkpoint()
+    ruled = _with_hosts(urls, by_host).select("id", "host", "slot", "path", fitting.alias("fit")).checkpoint()
 
     links = pages.select(
         host.alias("src"), F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce(F.col(html_col), F.lit("")), F.lit(_LINK), F.lit(1)))).alias("dst")
@@ -95,6 +103,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
         distrust.withColumnRenamed("score", "distrust"), "host", "left"
     ).fillna(0.0)
     judged = F.when(F.col("distrust") - F.col("trust") >= THRESHOLD, "block").otherwise("allow")
-    return ruled.join(hosts, "host", "left").select(
+    return _with_hosts(ruled, hosts).select(
         "id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", judged).alias("verdict"), "trust", "distrust"
     )
