@@ -45,6 +45,8 @@ CELL_ROWS = 1024
 PIVOTS = 8
 # Shingle frequencies are counted in this many hash buckets: a fixed size for any corpus.
 BUCKETS = 1 << 18
+# Texts to compare are marked in this many hash buckets, so that most others need not be shuffled.
+MARKS = 1 << 20
 
 _WORD_BYTES = np.ones(256, bool)
 _WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
@@ -79,10 +81,20 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _shared_least(n: int) -> int:
-    """How many of their first shingles two linked documents share at least; ``n`` is the smaller set's size."""
+    """How many of their first shingles two linked documents share at least, whatever the other one's size."""
     return 1 + n // SHARED_PART
 
 
+def _needed(a: Column, b: Column, percent: int) -> Column:
+    """How many of their first shingles two linked sets of ``a`` and ``b`` shingles share at least.
+
+    Linked sets have ``common`` shingles in common. The first k common ones, in the order of all
+    shingles, are among the first ``size - common + k`` of either set.
+    """
+    common = F.ceil(percent * (a + b) / (100 + percent) - 1e-9)
+    return F.least(*[common - F.ceil(percent * n / 100 - 1e-9) + 1 + F.floor(n / SHARED_PART) for n in (a, b)]).cast("int")
+
+
 def _node(row: np.ndarray) -> int | None:
     """A key of a set of shingles; none for the empty set."""
     return int(mix(np.array([row.sum(dtype=np.uint64) + np.uint64(len(row))], np.uint64)).view(np.int64)[0]) if len(row) else None
@@ -176,14 +188,12 @@ def _neighbourhoods(prefixes: DataFrame, percent: int) -> DataFrame:
     def later(rows: Column, a: Column, i: Column) -> Column:
         fitting = F.filter(F.slice(rows, i + 2, REGION_ROWS), lambda b: 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
         return F.transform(fitting, lambda b: F.struct(
-            a["node"].alias("cell"), b["node"].alias("node"), F.least(a["n"], b["n"]).alias("n")
+            a["node"].alias("cell"), b["node"].alias("node"), _needed(a["n"], b["n"], percent).alias("needed")
         ))
 
     few = members.where(F.col("size") <= REGION_ROWS).groupBy("shingle").agg(F.array_sort(F.collect_set(F.struct("node", "n"))).alias("rows"))
     pairs = few.select(F.explode(let(F.col("rows"), lambda rows: F.flatten(F.transform(rows, lambda a, i: later(rows, a, i))))).alias("pair"))
-    pairs = pairs.groupBy("pair.cell", "pair.node", "pair.n").agg(F.count("*").alias("shared")).where(
-        F.col("shared") >= F.expr(f"1 + n div {SHARED_PART}")
-    )
+    pairs = pairs.groupBy("pair.cell", "pair.node", "pair.needed").agg(F.count("*").alias("shared")).where("shared >= needed")
     edges = pairs.select("cell", "node").unionByName(
         members.where((F.col("size") > REGION_ROWS) & (F.col("cell") != F.col("node"))).select("cell", "node")
     ).distinct().checkpoint()
@@ -268,8 +278,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     cells = _neighbourhoods(texts.select("text").mapInArrow(_prefixes(frequency, percent), "node long, n int, prefix array<long>"), percent)
 
     # copies are merged before the shuffle, so a text that fills the corpus moves once per task
-    distinct_texts = texts.groupBy("text_key").agg(F.any_value("text").alias("text"))
-    keys = nodes.select("node", "text_key")
+    keys = nodes.select("node", "text_key").join(cells.select("node").distinct(), "node").checkpoint()
+    mark = F.pmod("text_key", F.lit(MARKS)).cast("int").alias("mark")
+    marked = texts.select("*", mark).join(F.broadcast(keys.select(mark).distinct()), "mark", "left_semi")
+    distinct_texts = marked.groupBy("text_key").agg(F.any_value("text").alias("text"))
     sets = distinct_texts.join(keys, "text_key").select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
     groups = _split_cells(cells, sets, percent).join(keys, "node")
     links = groups.join(distinct_texts, "text_key").select("cell", "part", "node", "text").groupBy("cell", "part").applyInArrow(
