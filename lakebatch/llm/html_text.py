@@ -3,12 +3,14 @@
 Markup is stripped first: each block element gives one line, and elements that are never part of an
 article (menus, scripts, adverts, forms, comments and the like) give an empty one. The lengths of
 neighbouring lines are then summed over a sliding window. The article begins where the sums surge
-and ends where they dive to nothing; the text between is kept, short lines included.
+and ends where they dive to nothing; the text between is kept, short lines included. Lines in an
+``article`` or ``main`` element weigh more, but a longer story beside such elements outweighs them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
-# Characters a window needs to start an article on a page that does not mark its article.
+# Characters a window needs to start an article.
 SURGE = 80
+# What a character in an article or main element counts for.
+MARKED_WEIGHT = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -35,7 +39,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NEVER_TEXT = frozenset(
     "head nav footer aside form noscript template iframe object svg canvas button select menu dialog audio video map".split()
 )
-_WHOLE_PAGE = frozenset(("html", "body", "main", "article"))
+_WHOLE_PAGE = frozenset(("html", "body", "main"))
+# Where a line stands: outside marked elements, in main alone, or from here on in the n-th article.
+_OUTSIDE, _MAIN, _FIRST_ARTICLE = 0, 1, 2
 # Words in a class, id or role that mark something other than the article.
 _SURROUNDINGS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -53,17 +59,21 @@ def _is_surroundings(name: str, rest: str, in_article: bool) -> bool:
     return any(not _SURROUNDINGS.isdisjoint(_WORD.findall("".join(value).lower())) for value in _NAMED.findall(rest))
 
 
-def _lines(html: str) -> list[tuple[str, bool, int]]:
-    """Each block's text, whether it stands in a marked article, and how much of it is links."""
+def _lines(html: str) -> list[tuple[str, int, int]]:
+    """Each block's text, where it stands, and how much of it is links."""
     lines, text, links = [], [], 0
-    article = link = 0
+    link = articles = 0
+    is_open = {"article": 0, "main": 0}
     skipped, depth = "", 0  # the element being left out, and how often it is open
 
+    def place() -> int:
+        return _FIRST_ARTICLE + articles - 1 if is_open["article"] else _MAIN if is_open["main"] else _OUTSIDE
+
     def end_line() -> None:
         nonlocal links
         joined = " ".join("".join(text).split())
         if joined:
-            lines.append((joined, article > 0, links))
+            lines.append((joined, place(), links))
         text.clear()
         links = 0
 
@@ -88,44 +98,60 @@ def _lines(html: str) -> list[tuple[str, bool, int]]:
                 depth += -1 if closes else 1
             if depth == 0 or skipped == "p" and name not in _INLINE and name not in _VOID:
                 skipped = ""
-                lines.append(("", article > 0, 0))
+                lines.append(("", place(), 0))
             if name != "p" or closes:
                 continue
         if name == "a":
             link = 0 if closes else 1
         if name in _INLINE:
-            if not closes and _is_surroundings(name, m["rest"], article > 0):
+            if not closes and _is_surroundings(name, m["rest"], place() > _OUTSIDE):
                 skipped, depth = name, 1
             continue
         end_line()
-        if name in ("article", "main"):
-            article = max(0, article + (-1 if closes else 1))
-        elif not closes and name not in _VOID and _is_surroundings(name, m["rest"], article > 0):
+        if not closes and name not in _VOID and _is_surroundings(name, m["rest"], place() > _OUTSIDE):
             skipped, depth = name, 1
+        elif name in is_open:
+            articles += name == "article" and not closes and not is_open[name]
+            is_open[name] = max(0, is_open[name] + (-1 if closes else 1))
     add(html[done:])
     end_line()
     return lines
 
 
+def _blocks(lengths: list[int]) -> list[list[int]]:
+    """The lines of each stretch that begins where the window sums surge and ends where they dive to nothing."""
+    blocks, inside = [], False
+    for i, length in enumerate(lengths):
+        ahead = sum(lengths[i:i + WINDOW_LINES])
+        if not inside and length and ahead >= SURGE:
+            blocks.append([])
+            inside = True
+        inside = inside and ahead > 0
+        if inside and length:
+            blocks[-1].append(i)
+    return blocks
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by single spaces; empty if there is none.
 
-    Where a page marks its article with ``article`` or ``main``, only lines in there count. Elsewhere
-    lines that are mostly links count as empty, and so does a page without enough text in a row.
+    The heaviest part of the page is the article: a block outside marked elements, the text of
+    ``main``, or an ``article``. Other parts belong to it if they are of its kind or weigh at least half
+    as much, so that teasers beside a story are left out. Outside marked elements, lines that are mostly
+    links count as empty.
     """
     lines = _lines(html)
-    marked = any(inside and text for text, inside, _ in lines)
-    lengths = [
-        len(text) if (inside if marked else 2 * links <= len(text)) else 0 for text, inside, links in lines
-    ]
-    surge = 1 if marked else SURGE
-    kept, inside = [], False
-    for i, (text, _, _) in enumerate(lines):
-        ahead = sum(lengths[i:i + WINDOW_LINES])
-        inside = ahead > 0 if inside else lengths[i] > 0 and ahead >= surge
-        if inside and lengths[i]:
-            kept.append(text)
-    return " ".join(kept)
+    outside = [0 if place or 2 * links > len(text) else len(text) for text, place, links in lines]
+    blocks = [(sum(outside[i] for i in block), block) for block in _blocks(outside)]
+    marked = Counter()
+    for text, place, _ in lines:
+        if place and text:
+            marked[place] += MARKED_WEIGHT * len(text)
+    best, kind = max([(weight, min(place, _FIRST_ARTICLE)) for place, weight in marked.items()] + [(weight, _OUTSIDE) for weight, _ in blocks], default=(0, 0))
+    # an article in main shares it with its headline, so main's own text stays with it
+    places = {place for place, weight in marked.items() if kind == _FIRST_ARTICLE or place == kind or 2 * weight >= best}
+    kept = {i for weight, block in blocks if kind == _OUTSIDE or 2 * weight >= best for i in block}
+    return " ".join(text for i, (text, place, _) in enumerate(lines) if text and (i in kept or place in places))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -28,6 +28,15 @@ def test_page_that_marks_no_article():
     main_text("<" * 100_000 + "<a " * 100_000)
 
 
+def test_story_beside_marked_teasers_and_comments():
+    story = "The ferry left the harbour before dawn with forty people. " * 12
+    teasers = "<article><h3>Next</h3><p>Ten ideas for the garden in spring.</p></article>" * 4
+    assert main_text(f"<div><p>{story}</p><p>It came back.</p></div>{teasers}") == story + "It came back."
+    assert main_text(f"<main><p>{story}</p>{teasers}</main>") == story.strip()
+    comment = "<article class='comment'><p>" + "I saw it leave and do not agree. " * 9 + "</p></article>"
+    assert main_text(f"<main><h1>Ferry</h1><article><p>Short news.</p></article></main>{comment}") == "Ferry Short news."
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (3, "v", "")], "page_id long, url string, html string")
     rows = extract_main_text(pages.withColumn("text", F.lit("clash"))).collect()
