@@ -1,7 +1,8 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
 Markup is stripped first: each block element gives one line, and elements that are never part of an
-article (menus, scripts, adverts, forms, comments and the like) give an empty one. The lengths of
+article (menus, scripts, adverts, forms, comments and the like) give an empty one. An element named
+like one of these stays if it turns out to wrap the article. The lengths of
 neighbouring lines are then summed over a sliding window. The article begins where the sums surge
 and ends where they dive to nothing; the text between is kept, short lines included. Lines in an
 ``article`` or ``main`` element weigh more, but a longer story beside such elements outweighs them.
@@ -10,9 +11,10 @@ and ends where they dive to nothing; the text between is kept, short lines inclu
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset(
-    "head nav footer aside form noscript template iframe object svg canvas button select menu dialog audio video map".split()
+    "head nav footer aside noscript template iframe object svg canvas button select menu dialog audio video map".split()
 )
 _WHOLE_PAGE = frozenset(("html", "body", "main"))
 # Where a line stands: outside marked elements, in main alone, or from here on in the n-th article.
@@ -49,22 +51,67 @@ _SURROUNDINGS = frozenset(
     "pager pagination popup promo promotion related respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
-
-
-def _is_surroundings(name: str, rest: str, in_article: bool) -> bool:
-    if name in _NEVER_TEXT or name == "header" and not in_article:
-        return True
-    if name in _WHOLE_PAGE or "=" not in rest:
-        return False
-    return any(not _SURROUNDINGS.isdisjoint(_WORD.findall("".join(value).lower())) for value in _NAMED.findall(rest))
-
-
-def _lines(html: str) -> list[tuple[str, int, int]]:
-    """Each block's text, where it stands, and how much of it is links."""
+# After these a name tells what a layout holds or lacks, as in "page-with-comments".
+_HOLDING = re.compile(r"(?<![a-z])(?:has|no|with|without)(?![a-z]).*")
+# Other names of an element that may hold the article all the same.
+_CONTENT = frozenset("article body container content entry layout main page post primary site story text wrap wrapper".split())
+_LAYOUT = frozenset("form sidebar widget".split())
+
+
+class _Line(NamedTuple):
+    text: str
+    place: int
+    links: int  # how much of the text is links
+    box: int  # the innermost element around it that is named like surroundings; 0 for none
+
+
+class _Box(NamedTuple):
+    parent: int
+    # It is the article if its text exceeds all other that may be so many times; 0 if it never is.
+    factor: int
+    is_article: bool
+
+
+def _factor(name: str, rest: str) -> int | None:
+    """None for an element that is not named like surroundings, else the factor of its box."""
+    if name in _WHOLE_PAGE or "=" not in rest and name != "form":
+        return None
+    listed, content = {"form"} if name == "form" else set(), False
+    for value in _NAMED.findall(rest):
+        for one in "".join(value).lower().split():
+            words = _WORD.findall(_HOLDING.sub("", one))
+            found = _SURROUNDINGS.intersection(words)
+            listed |= found
+            content = content or not found and not _CONTENT.isdisjoint(words)
+    return (1 if content else 4 if listed <= _LAYOUT else 0) if listed else None
+
+
+def _left_out(lines: list[_Line], boxes: list[_Box], with_main: set[int]) -> list[bool]:
+    """Whether each box is left out; one stays if it, or a box in it, holds the article."""
+    own, articles = [0] * len(boxes), Counter()
+    for line in lines:
+        own[line.box] += len(line.text) - line.links
+        if line.place >= _FIRST_ARTICLE and not boxes[line.box].is_article:
+            articles[line.box, line.place] += len(line.text) - line.links
+    # beside an article outside all boxes, one inside is rather a teaser or a comment
+    factor = 4 if any(box == 0 for box, _ in articles) else 1
+    holding = with_main | {box for (box, _), size in articles.items() if size > factor * own[0]}
+    eligible = own[0] + sum(size for size, box in zip(own, boxes) if box.factor)
+    holding |= {i for i, box in enumerate(boxes) if box.factor and own[i] > box.factor * (eligible - own[i])}
+    for i in range(len(boxes) - 1, 0, -1):
+        if i in holding:
+            holding.add(boxes[i].parent)
+    return [i > 0 and i not in holding for i in range(len(boxes))]
+
+
+def _lines(html: str) -> list[_Line]:
+    """The text of each block; an empty line for each element left out."""
     lines, text, links = [], [], 0
     link = articles = 0
     is_open = {"article": 0, "main": 0}
     skipped, depth = "", 0  # the element being left out, and how often it is open
+    boxes, box, with_main = [_Box(0, 0, False)], 0, set()
+    opened, closed = defaultdict(list), set()  # the box of each open element, 0 if it has none; boxes that ended
 
     def place() -> int:
         return _FIRST_ARTICLE + articles - 1 if is_open["article"] else _MAIN if is_open["main"] else _OUTSIDE
@@ -73,10 +120,17 @@ def _lines(html: str) -> list[tuple[str, int, int]]:
         nonlocal links
         joined = " ".join("".join(text).split())
         if joined:
-            lines.append((joined, place(), links))
+            lines.append(_Line(joined, place(), links, box))
         text.clear()
         links = 0
 
+    def end_element(name: str) -> None:
+        nonlocal box
+        if opened[name]:
+            closed.add(opened[name].pop())
+            while box and box in closed:
+                box = boxes[box].parent
+
     def add(piece: str) -> None:
         nonlocal links
         if piece and not skipped:
@@ -98,23 +152,41 @@ def _lines(html: str) -> list[tuple[str, int, int]]:
                 depth += -1 if closes else 1
             if depth == 0 or skipped == "p" and name not in _INLINE and name not in _VOID:
                 skipped = ""
-                lines.append(("", place(), 0))
+                lines.append(_Line("", place(), 0, box))
             if name != "p" or closes:
                 continue
         if name == "a":
             link = 0 if closes else 1
         if name in _INLINE:
-            if not closes and _is_surroundings(name, m["rest"], place() > _OUTSIDE):
+            if not closes and _factor(name, m["rest"]) is not None:
                 skipped, depth = name, 1
             continue
         end_line()
-        if not closes and name not in _VOID and _is_surroundings(name, m["rest"], place() > _OUTSIDE):
+        if name in _VOID:
+            continue
+        if opened["p"]:
+            end_element("p")
+        if closes:
+            end_element(name)
+        elif name in _NEVER_TEXT or name == "header" and place() == _OUTSIDE:
             skipped, depth = name, 1
-        elif name in is_open:
+            continue
+        else:
+            factor = _factor(name, m["rest"])
+            if factor is not None:
+                boxes.append(_Box(box, factor, name == "article"))
+                box = len(boxes) - 1
+            opened[name].append(box if factor is not None else 0)
+            if name == "main":
+                with_main.add(box)
+        if name in is_open:
             articles += name == "article" and not closes and not is_open[name]
             is_open[name] = max(0, is_open[name] + (-1 if closes else 1))
     add(html[done:])
     end_line()
+    if len(boxes) > 1:
+        out = _left_out(lines, boxes, with_main)
+        lines = [line._replace(text="", links=0) if out[line.box] else line for line in lines]
     return lines
 
 
@@ -141,17 +213,17 @@ def main_text(html: str) -> str:
     links count as empty.
     """
     lines = _lines(html)
-    outside = [0 if place or 2 * links > len(text) else len(text) for text, place, links in lines]
+    outside = [0 if place or 2 * links > len(text) else len(text) for text, place, links, _ in lines]
     blocks = [(sum(outside[i] for i in block), block) for block in _blocks(outside)]
     marked = Counter()
-    for text, place, _ in lines:
+    for text, place, *_ in lines:
         if place and text:
             marked[place] += MARKED_WEIGHT * len(text)
     best, kind = max([(weight, min(place, _FIRST_ARTICLE)) for place, weight in marked.items()] + [(weight, _OUTSIDE) for weight, _ in blocks], default=(0, 0))
     # an article in main shares it with its headline, so main's own text stays with it
     places = {place for place, weight in marked.items() if kind == _FIRST_ARTICLE or place == kind or 2 * weight >= best}
     kept = {i for weight, block in blocks if kind == _OUTSIDE or 2 * weight >= best for i in block}
-    return " ".join(text for i, (text, place, _) in enumerate(lines) if text and (i in kept or place in places))
+    return " ".join(text for i, (text, place, *_) in enumerate(lines) if text and (i in kept or place in places))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -37,6 +37,18 @@ def test_story_beside_marked_teasers_and_comments():
     assert main_text(f"<main><h1>Ferry</h1><article><p>Short news.</p></article></main>{comment}") == "Ferry Short news."
 
 
+def test_wrappers_named_after_what_they_hold():
+    text = "The ferry left the harbour before dawn with forty people. " * 12
+    comments = "<section class='comments'><p>" + "I saw it leave and do not agree. " * 40 + "</p></section>"
+    imprint = "<div>" + "Published by the harbour office every day but Sunday. " * 2 + "</div>"
+    for story in (f"<article><p>{text}</p></article>", f"<div><p>{text}</p></div>"):
+        for names in ("class='content has-sidebar'", "id=page-with-comments", "class='content sidebar-right'", "class='layout no-ads'"):
+            got = main_text(f"<body><div {names}>{story}{comments}<div class=sidebar>Tides</div></div></body>")
+            assert got == text.strip(), names
+        assert main_text(f"<form id=aspnet>{story}<form class=search>Find</form></form>{comments}") == text.strip()
+    assert main_text(f"<div class='sidebar-left'><article>{text}</article></div>{imprint}") == text.strip()
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (3, "v", "")], "page_id long, url string, html string")
     rows = extract_main_text(pages.withColumn("text", F.lit("clash"))).collect()
