@@ -1,10 +1,11 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
 Markup is stripped first: each block element gives one line, and elements that are never part of an
-article (menus, scripts, adverts, forms, comments and the like) give an empty one. An element named
+article (menus, scripts, adverts, forms, comments and the like) give none. An element named
 like one of these stays if it turns out to wrap the article. The lengths of
 neighbouring lines are then summed over a sliding window. The article begins where the sums surge
-and ends where they dive to nothing; the text between is kept, short lines included. Lines in an
+and ends where they dive to nothing; the text between is kept, short lines included, and so are the
+short lines that lead up to the surge. What was left out makes no gap. Lines in an
 ``article`` or ``main`` element weigh more, but a longer story beside such elements outweighs them.
 """
 
@@ -21,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
-# Characters a window needs to start an article.
+# Characters a window needs to mark an article; without such a window the heaviest block is the article.
 SURGE = 80
+# Characters that such a block needs unless it holds a sentence; a lone word or two is no article.
+LEAST = 12
 # What a character in an article or main element counts for.
 MARKED_WEIGHT = 3
 
@@ -31,6 +34,7 @@ _MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>", re.I | re.S
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_SENTENCE_END = re.compile(r"[.!?…。！？।؟]")
 _WORD = re.compile(r"[a-z]+")
 
 _INLINE = frozenset(
@@ -63,6 +67,7 @@ class _Line(NamedTuple):
     place: int
     links: int  # how much of the text is links
     box: int  # the innermost element around it that is named like surroundings; 0 for none
+    in_flow: bool  # whether it is a paragraph or a list item
 
 
 class _Box(NamedTuple):
@@ -105,10 +110,11 @@ def _left_out(lines: list[_Line], boxes: list[_Box], with_main: set[int]) -> lis
 
 
 def _lines(html: str) -> list[_Line]:
-    """The text of each block; an empty line for each element left out."""
+    """The text of each block outside the elements left out."""
     lines, text, links = [], [], 0
     link = articles = 0
     is_open = {"article": 0, "main": 0}
+    in_flow = False
     skipped, depth = "", 0  # the element being left out, and how often it is open
     boxes, box, with_main = [_Box(0, 0, False)], 0, set()
     opened, closed = defaultdict(list), set()  # the box of each open element, 0 if it has none; boxes that ended
@@ -120,7 +126,7 @@ def _lines(html: str) -> list[_Line]:
         nonlocal links
         joined = " ".join("".join(text).split())
         if joined:
-            lines.append(_Line(joined, place(), links, box))
+            lines.append(_Line(joined, place(), links, box, in_flow))
         text.clear()
         links = 0
 
@@ -152,7 +158,6 @@ def _lines(html: str) -> list[_Line]:
                 depth += -1 if closes else 1
             if depth == 0 or skipped == "p" and name not in _INLINE and name not in _VOID:
                 skipped = ""
-                lines.append(_Line("", place(), 0, box))
             if name != "p" or closes:
                 continue
         if name == "a":
@@ -164,6 +169,7 @@ def _lines(html: str) -> list[_Line]:
         end_line()
         if name in _VOID:
             continue
+        in_flow = name in ("p", "li") and not closes
         if opened["p"]:
             end_element("p")
         if closes:
@@ -186,21 +192,20 @@ def _lines(html: str) -> list[_Line]:
     end_line()
     if len(boxes) > 1:
         out = _left_out(lines, boxes, with_main)
-        lines = [line._replace(text="", links=0) if out[line.box] else line for line in lines]
+        lines = [line for line in lines if not out[line.box]]
     return lines
 
 
-def _blocks(lengths: list[int]) -> list[list[int]]:
-    """The lines of each stretch that begins where the window sums surge and ends where they dive to nothing."""
+def _blocks(lengths: list[int]) -> list[tuple[int, bool, list[int]]]:
+    """Stretches of lines between dives of the window sums: weight, whether a sum surges, and the lines."""
     blocks, inside = [], False
     for i, length in enumerate(lengths):
         ahead = sum(lengths[i:i + WINDOW_LINES])
-        if not inside and length and ahead >= SURGE:
-            blocks.append([])
-            inside = True
-        inside = inside and ahead > 0
-        if inside and length:
-            blocks[-1].append(i)
+        if length:
+            weight, surges, block = blocks.pop() if inside else (0, False, [])
+            block.append(i)
+            blocks.append((weight + length, surges or ahead >= SURGE, block))
+        inside = ahead > 0 and (inside or length > 0)
     return blocks
 
 
@@ -210,20 +215,31 @@ def main_text(html: str) -> str:
     The heaviest part of the page is the article: a block outside marked elements, the text of
     ``main``, or an ``article``. Other parts belong to it if they are of its kind or weigh at least half
     as much, so that teasers beside a story are left out. Outside marked elements, lines that are mostly
-    links count as empty.
+    links are left out; those that are no paragraphs or list items are menus and part blocks.
     """
-    lines = _lines(html)
-    outside = [0 if place or 2 * links > len(text) else len(text) for text, place, links, _ in lines]
-    blocks = [(sum(outside[i] for i in block), block) for block in _blocks(outside)]
-    marked = Counter()
-    for text, place, *_ in lines:
-        if place and text:
-            marked[place] += MARKED_WEIGHT * len(text)
-    best, kind = max([(weight, min(place, _FIRST_ARTICLE)) for place, weight in marked.items()] + [(weight, _OUTSIDE) for weight, _ in blocks], default=(0, 0))
+    lines = [line for line in _lines(html) if line.place or not line.in_flow or 2 * line.links <= len(line.text)]
+    parts = []  # kind, weight, whether it surges, lines
+    by_place = defaultdict(list)
+    for i, line in enumerate(lines):
+        by_place[line.place].append(i)
+    for place, at in by_place.items():
+        lengths = [
+            MARKED_WEIGHT * len(lines[i].text) if place else 0 if 2 * lines[i].links > len(lines[i].text) else len(lines[i].text) for i in at
+        ]
+        parts += [(min(place, _FIRST_ARTICLE), weight, surges, [at[i] for i in block]) for weight, surges, block in _blocks(lengths)]
+    if not parts:
+        return ""
+    # of blocks without a surge only one is the article, and only if nothing surges
+    kind, best, surging, heaviest = max(parts, key=lambda part: (part[2], part[1]))
+    if not surging and kind == _OUTSIDE:
+        text = " ".join(lines[i].text for i in heaviest)
+        return text if len(text) >= LEAST or _SENTENCE_END.search(text) else ""
     # an article in main shares it with its headline, so main's own text stays with it
-    places = {place for place, weight in marked.items() if kind == _FIRST_ARTICLE or place == kind or 2 * weight >= best}
-    kept = {i for weight, block in blocks if kind == _OUTSIDE or 2 * weight >= best for i in block}
-    return " ".join(text for i, (text, place, *_) in enumerate(lines) if text and (i in kept or place in places))
+    kept = [
+        i for part, weight, surges, block in parts
+        if (surges or part) and (part == kind or kind == _FIRST_ARTICLE and part or 2 * weight >= best) for i in block
+    ]
+    return " ".join(lines[i].text for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -49,6 +49,15 @@ def test_wrappers_named_after_what_they_hold():
     assert main_text(f"<div class='sidebar-left'><article>{text}</article></div>{imprint}") == text.strip()
 
 
+def test_short_lines_of_an_unmarked_article():
+    text = "The ferry left the harbour before dawn with forty people. " * 3
+    top = "<h1>Ferry</h1><div>By Ann</div><div>1 May</div><div>Harbour</div>"
+    gap = "<div class=ad>Buy</div>" * 3 + "<ul>" + "<li><a href=x>Other news</a></li>" * 4 + "</ul>"
+    assert main_text(f"{top}<p>{text}</p>{gap}<p>It came back.</p>") == f"Ferry By Ann 1 May Harbour {text}It came back."
+    assert main_text("<h1>Ferry</h1><p>It came back.</p>") == "Ferry It came back."
+    assert main_text("<main><article>Ferry</article></main>") == "Ferry"
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (3, "v", "")], "page_id long, url string, html string")
     rows = extract_main_text(pages.withColumn("text", F.lit("clash"))).collect()
