@@ -2,8 +2,9 @@
 
 Trust spreads along links from hosts that the rules allow, and distrust spreads backwards from hosts
 that they block: who links to a blocked host is suspect. Both are personalised PageRank over the
-graph of hosts. A URL without a rule is blocked when its host's distrust exceeds its trust by
-``THRESHOLD``.
+graph of hosts, taken as a share of what links would bring if every host were a seed, so that a
+blocked host taints those that link to it however many they are. A URL without a rule is blocked when
+its host's distrust exceeds its trust by ``THRESHOLD``.
 """
 
 from __future__ import annotations
@@ -48,20 +49,26 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _spread(seeds: DataFrame, links: DataFrame, rel_tol: float) -> DataFrame:
-    """(host, score): each host's seed plus the damped shares of the hosts that point to it."""
+    """(host, share): how much of the score that links bring to a host stems from the seeds' ``score``.
+
+    ``seeds`` has every host; each also starts with a ``full`` score of 1, which spreads along with the other.
+    """
     degree = links.groupBy("src").agg(F.count("*").alias("degree"))
     shares = links.join(degree, "src").select("src", "dst", (F.lit(DAMPING) / F.col("degree")).alias("share")).checkpoint()
-    scores = flow = seeds.where("score > 0").checkpoint()
+    sums = [F.sum(c).alias(c) for c in ("score", "full")]
+    flow = seeds.select("host", "score", F.lit(1.0).alias("full"))
+    brought = flow.limit(0)
     while not shares.isEmpty():
         flow = (
-            flow.join(shares, F.col("host") == F.col("src")).groupBy(F.col("dst").alias("host"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score")).checkpoint()
+            flow.join(shares, F.col("host") == F.col("src"))
+            .select(F.col("dst").alias("host"), *[(F.col(c) * F.col("share")).alias(c) for c in ("score", "full")])
+            .groupBy("host").agg(*sums).checkpoint()
         )
-        scores = scores.unionByName(flow).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
-        new, total = (df.agg(F.sum("score")).first()[0] or 0.0 for df in (flow, scores))
-        if new <= rel_tol * total:
+        brought = brought.unionByName(flow).groupBy("host").agg(*sums).checkpoint()
+        new, total = (df.agg(*sums).first() for df in (flow, brought))
+        if all((n or 0.0) <= rel_tol * (t or 0.0) for n, t in zip(new, total)):
             break
-    return scores
+    return brought.select("host", (F.col("score") / F.col("full")).alias("share"))
 
 
 def _with_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -74,7 +81,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     """One row per page: (``id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``).
 
     Of several rules that fit, the longest decides; ``rule`` is its host and path, or null. A host's
-    seeds are the shares of its pages that rules allow and block. A null URL, or one without ``://``,
+    seeds are the shares of its pages that rules allow and block; ``trust`` and ``distrust`` add to them
+    the shares, from 0 to 1, of what its links bring. A null URL, or one without ``://``,
     has an empty host and path and is allowed unless that host is distrusted.
     """
     spark = pages.sparkSession
@@ -96,12 +104,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     seeds = ruled.groupBy("host").agg(*[
         F.avg(F.coalesce((F.col("fit.verdict") == v).cast("double"), F.lit(0.0))).alias(v) for v in ("allow", "block")
     ]).checkpoint()
-    trust = _spread(seeds.select("host", F.col("allow").alias("score")), links, rel_tol)
+    linked = links.select(F.explode(F.array("src", "dst")).alias("host")).distinct()
+    known = seeds.join(linked, "host", "full").fillna(0.0).checkpoint()
+    trust = _spread(known.select("host", F.col("allow").alias("score")), links, rel_tol)
     back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    distrust = _spread(seeds.select("host", F.col("block").alias("score")), back, rel_tol)
-    hosts = seeds.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left").join(
-        distrust.withColumnRenamed("score", "distrust"), "host", "left"
-    ).fillna(0.0)
+    distrust = _spread(known.select("host", F.col("block").alias("score")), back, rel_tol)
+    hosts = seeds.join(trust.withColumnRenamed("share", "trusted"), "host", "left").join(
+        distrust.withColumnRenamed("share", "distrusted"), "host", "left"
+    ).fillna(0.0).select("host", (F.col("allow") + F.col("trusted")).alias("trust"), (F.col("block") + F.col("distrusted")).alias("distrust"))
     judged = F.when(F.col("distrust") - F.col("trust") >= THRESHOLD, "block").otherwise("allow")
     return _with_hosts(ruled, hosts).select(
         "id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", judged).alias("verdict"), "trust", "distrust"

@@ -83,6 +83,18 @@ def test_rules_and_link_graph(spark):
     ]
 
 
+def test_link_farms_of_any_size_are_blocked(spark):
+    """Made-up hosts: farms link to a blocked host, others link to the farms or mostly elsewhere."""
+    def link(*to):
+        return "".join(f'<a href="http://{t}/">x</a>' for t in to)
+
+    rows = [(f"http://farm{i}.io/", link("bad.org")) for i in range(40)] + [("http://bad.org/x/", "")] * 3 + [("http://bad.org/", "")]
+    rows += [("http://fan.io/", link("farm0.io")), ("http://mixed.io/", link("bad.org", "one.io", "two.io"))]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id int, url string, html string")
+    got = {r.host: r.verdict for r in judge_urls(pages, [Rule("bad.org", "/x/", "block")]).collect()}
+    assert got == {f"farm{i}.io": "block" for i in range(40)} | {"bad.org": "block", "fan.io": "allow", "mixed.io": "allow"}
+
+
 def test_archives_round_trip(spark, tmp):
     draw = random.Random(1)
     pages = [(i, f"http://h/{i}", "".join(draw.choices("aé\r\n<>", k=draw.choice([0, 5, 3000])))) for i in range(60)]
