@@ -178,12 +178,19 @@ def disguised_spans(text: str) -> list[Span]:
 
 
 def all_spans(text: str) -> list[tuple[Span, bool]]:
-    """Plain spans, and disguised ones that overlap no plain one; the flag tells which."""
+    """Plain spans, and disguised ones that reach beyond the plain ones they overlap; the flag tells which."""
     plain = plain_spans(text)
-    added, taken = [], sorted((s.start, s.end) for s in plain)
+    covered: list[list[int]] = []  # plain spans, those that overlap joined
+    for span in plain:
+        if covered and span.start < covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], span.end)
+        else:
+            covered.append([span.start, span.end])
+    starts = [start for start, _ in covered]
+    added = []
     for span in disguised_spans(text):
-        i = bisect_right(taken, (span.end,)) - 1
-        if not any(end > span.start and start < span.end for start, end in taken[max(0, i - 4):i + 1]):
+        i = bisect_right(starts, span.start) - 1
+        if i < 0 or span.end > covered[i][1]:
             added.append((span, True))
     return sorted([(s, False) for s in plain] + added)
 

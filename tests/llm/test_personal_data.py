@@ -51,6 +51,15 @@ def test_disguises_map_back_to_the_source():
         assert disguised_spans(text) == []
 
 
+def test_disguise_of_a_part_does_not_hide_the_whole():
+    """Made-up addresses whose end alone is a plain one."""
+    for address, end in (("jаne@example.com", "ne@example.com"), ("jane dot doe@example.com", "doe@example.com")):
+        text = f"to {address}, soon"
+        assert [(text[s.start:s.end], hidden) for s, hidden in all_spans(text)] == [(address, True), (end, False)]
+        assert redact(text) == "to <EMAIL>, soon"
+    assert [hidden for _, hidden in all_spans("é jane@example.com ｘ")] == [False]
+
+
 def test_long_texts_take_linear_time():
     for piece in ("a", "1", "1.", "@", "+1", "(", " ", "one ", "a@b.", "é"):
         all_spans(piece * 200_000)
