@@ -111,9 +111,11 @@ _DIGIT_WORDS = {
 }
 _SIGN_WORDS = {"plus": "+", "dot": ".", "point": "."}
 _DIGIT_WORD = "(?:" + "|".join(_DIGIT_WORDS) + "|[0-9])"
-# at least seven spelled or single digits in a row, with "dot" allowed between
+_ADDRESS_PART = rf"{_DIGIT_WORD}(?:[ ,-]{{1,3}}{_DIGIT_WORD}){{0,2}}"
+# at least seven spelled or single digits in a row, with "dot" allowed between, or fewer in four parts like an IP address
 _SPELLED = re.compile(
-    rf"(?<!\w)(?:plus[ ,-]{{1,3}})?{_DIGIT_WORD}(?:[ ,-]{{1,3}}(?:(?:dot|point)[ ,-]{{1,3}})?{_DIGIT_WORD}){{6,}}(?!\w)", re.I
+    rf"(?<!\w)(?:(?:plus[ ,-]{{1,3}})?{_DIGIT_WORD}(?:[ ,-]{{1,3}}(?:(?:dot|point)[ ,-]{{1,3}})?{_DIGIT_WORD}){{6,}}"
+    rf"|{_ADDRESS_PART}(?:[ ,-]{{1,3}}(?:dot|point)[ ,-]{{1,3}}{_ADDRESS_PART}){{3}})(?!\w)", re.I
 )
 # "un" alone is no sign of a spelled number
 _COUNTED = frozenset(_DIGIT_WORDS) - {"un"}

@@ -42,6 +42,8 @@ def test_disguises_map_back_to_the_source():
         "é: jаne@exаmple.com!": "jаne@exаmple.com",
         "call plus four nine three zero one two three four five six seven now": "plus four nine three zero one two three four five six seven",
         "host one nine two dot one six eight dot one dot two.": "one nine two dot one six eight dot one dot two",
+        "ask eight dot eight dot eight dot eight first": "eight dot eight dot eight dot eight",
+        "ask one zero dot zero dot zero point one": "one zero dot zero dot zero point one",
         "card ４１１１ 1111 1111 1111": "４１１１ 1111 1111 1111",
         "jane​@example.com": "jane​@example.com",
     }
