@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakebatch.llm import (
-    decontamination, html_text, jaccard_join, license_scan, packing, personal_data, quality, url_filter, vector_dedup, warc,
+    decontamination, html_text, infilling, jaccard_join, language_model, license_scan, packing, personal_data, quality, resampling,
+    url_filter, vector_dedup, warc,
 )
 from lakebatch.session import checkpoint_dir
 from lakebatch.tables import read_table
@@ -107,3 +108,30 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, as digests of the example and of the text it restores."""
+    made = infilling.infilling_examples(read_table(spark, root, "documents"))
+    return made.select(
+        F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents weighed by how their words resemble the benchmark's, and a tenth of them drawn."""
+    drawn = resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), longest=1)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of every document by a language model trained on four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = language_model.is_held_out(F.col("doc_id"))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        F.col("id").alias("doc_id"), language_model.is_held_out(F.col("id")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(int(model.n_tokens.sum())).cast("long").alias("train_tokens"), F.col("share_score").alias("base_score"), "score",
+    )
