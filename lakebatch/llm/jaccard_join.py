@@ -8,13 +8,15 @@ Jaccard distance is a metric, so documents can be joined region by region:
    order, so a passage that many documents quote does not draw them together.
 2. The few documents around a rare shingle become neighbours when they share enough such regions.
    Around a shingle with more than ``REGION_ROWS`` documents, one of them is the pivot of all.
-   Neighbourhoods that touch are merged into one cell while it stays small, so that most documents
-   move once.
-3. A cell with more than ``CELL_ROWS`` documents chooses further pivots among its own. Each document
+3. Neighbours compare sketches of ``SKETCH_BITS`` bits instead of texts. Sketches never differ in more
+   bits than the sets do in shingles, so a pair whose sketches differ too much is not linked. What
+   remains connected is a cell; each document is in at most one, and its text moves there once.
+4. A cell with more than ``CELL_ROWS`` documents chooses further pivots among its own. Each document
    goes to the nearest one and, by the triangle inequality, also to every pivot at most twice the
-   threshold distance farther away, so no linked pair is parted. This repeats while it helps. A
-   cloud that lies too close together to be parted is compared block by block.
-4. Small cells are compared exactly, by counting shared shingles, inside one task each.
+   threshold distance farther away, so no linked pair is parted. This repeats while it helps. In a
+   cloud that lies too close together to be parted, all documents linked with the pivot that has most
+   links are one group already; only the others are compared, with each other and with the group.
+5. Small cells are compared exactly, by counting shared shingles, inside one task each.
 
 Documents with the same shingle set are one node from the start: copies are never paired.
 """
@@ -22,6 +24,7 @@ Documents with the same shingle set are one node from the start: copies are neve
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +43,11 @@ THRESHOLD_PERCENT = 80
 SHARED_PART = 40
 # Documents around one shingle that are paired directly.
 REGION_ROWS = 32
-# Documents compared at once in a task, and pivots a larger cell is split around.
-CELL_ROWS = 1024
+# Documents, and their shingles in total, compared at once in a task; pivots a larger cell is split around.
+CELL_ROWS = 2048
+CELL_SHINGLES = 1 << 22
 PIVOTS = 8
+SKETCH_BITS = 4096
 # Shingle frequencies are counted in this many hash buckets: a fixed size for any corpus.
 BUCKETS = 1 << 18
 # Texts to compare are marked in this many hash buckets, so that most others need not be shuffled.
@@ -146,6 +151,48 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["node", "shingles"])
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set: how often shingles fall on each of ``SKETCH_BITS`` places, odd or even."""
+    seen: set[int | None] = {None}
+    for batch in batches:
+        for _, _, rows in _shingle_lists(batch.column("text")):
+            nodes, sizes, sketches = [], [], []
+            for row in rows:
+                row = np.unique(row)
+                node = _node(row)
+                if node not in seen:
+                    seen.add(node)
+                    odd = np.bincount((row % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                    nodes.append(node)
+                    sizes.append(len(row))
+                    sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(sketches, pa.binary())], ["node", "n", "sketch"]
+            )
+
+
+def _tree(nodes: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """A link from each node to the first one of its component in the matrix ``linked``."""
+    label = component_labels(linked)
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    return pa.table({"src": pa.array(nodes[moved], pa.int64()), "dst": pa.array(nodes[label[moved]], pa.int64())})
+
+
+def _compare_sketches(percent: int):
+    """Join the nodes of a neighbourhood whose sketches allow a link."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes, kept = np.unique(table["node"].to_numpy(), return_index=True)
+        sizes = table["n"].to_numpy()[kept].astype(np.float32)
+        packed = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_BITS // 8)[kept]
+        signs = np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
+        differing = (SKETCH_BITS - signs @ signs.T) / 2
+        total = sizes[:, None] + sizes[None, :]
+        near = differing <= total * np.float32((100 - percent) / (100 + percent)) + np.float32(0.01)
+        near &= 100 * np.minimum(sizes[:, None], sizes[None, :]) >= percent * np.maximum(sizes[:, None], sizes[None, :])
+        return _tree(nodes, near)
+    return run
+
+
 def _link_cell(percent: int):
     """Compare all documents of one cell exactly; return a tree of links for each component."""
     def run(table: pa.Table) -> pa.Table:
@@ -160,17 +207,16 @@ def _link_cell(percent: int):
         owner, columns = owner[shared[columns]], place[columns[shared[columns]]]
         order = np.argsort(columns, kind="stable")
         owner, columns = owner[order], columns[order]
-        overlap = np.zeros((len(nodes), len(nodes)), np.float64)
+        # counts stay exact in single precision: a set has far fewer than 2**24 shingles
+        overlap = np.zeros((len(nodes), len(nodes)), np.float32)
         step = 4096
         for low in range(0, int(shared.sum()), step):
             a, b = np.searchsorted(columns, (low, low + step))
             held = np.zeros((len(nodes), min(step, int(shared.sum()) - low)), np.float32)
             held[owner[a:b], columns[a:b] - low] = 1
             overlap += held @ held.T
-        linked = 100 * overlap >= percent * (lengths[:, None] + lengths[None, :] - overlap)
-        label = component_labels(linked)
-        moved = np.flatnonzero(label != np.arange(len(nodes)))
-        return pa.table({"src": pa.array(nodes[moved], pa.int64()), "dst": pa.array(nodes[label[moved]], pa.int64())})
+        union = lengths[:, None] + lengths[None, :] - overlap
+        return _tree(nodes, 100.0 * overlap >= percent * union)
     return run
 
 
@@ -204,53 +250,104 @@ def _neighbourhoods(prefixes: DataFrame, percent: int) -> DataFrame:
     return merged.unionByName(single).unionByName(single.select("cell", F.col("cell").alias("node")).distinct()).checkpoint()
 
 
-def _split_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Divide large cells around pivots; returns (cell, part, node) groups small enough to compare."""
+def _blocks(rows: Column) -> Column:
+    """How many blocks that many documents make, two of which are compared at once."""
+    return F.greatest(F.lit(1), F.ceil(rows * 2 / CELL_ROWS)).cast("int")
+
+
+def _draw(node: Column, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(node, F.lit("block")), blocks).cast("int")
+
+
+def _refine(neighbourhoods: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(cell, node): documents still connected after comparing sketches, each in one cell."""
+    sizes = neighbourhoods.groupBy("cell").agg(F.count("*").alias("size"))
+    # a neighbourhood too large for a task is compared two blocks at a time
+    blocks = F.when(F.col("size") <= CELL_ROWS, 1).otherwise(_blocks(F.col("size")))
+    mine = _draw(F.col("node"), F.col("blocks"))
+    parts = (
+        neighbourhoods.join(sizes, "cell").withColumn("blocks", blocks).withColumn("mine", mine)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cell", F.struct(F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b")).alias("part"), "node")
+    )
+    near = parts.join(sketches, "node").select("cell", "part", "node", "n", "sketch").groupBy("cell", "part").applyInArrow(
+        _compare_sketches(percent), "src long, dst long"
+    )
+    return connected_components(near).select(F.col("component").alias("cell"), "node").checkpoint()
+
+
+def _split_cells(cells: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """Divide large cells around pivots.
+
+    Takes (cell, node, n) and returns (cell, part, node) groups small enough to compare, and the links
+    found on the way, if any cell was large.
+    """
     window = 2 * (1 - percent / 100) + 1e-9
-    done, depth = [], 0
+    done, links, depth = [], [], 0
     while True:
-        sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
-        large = sizes.where(F.col("size") > CELL_ROWS).checkpoint()
-        done.append(cells.join(large, "cell", "left_anti").select("cell", F.lit(0).alias("part"), "node"))
+        sizes = cells.groupBy("cell").agg(F.count("*").alias("size"), F.sum("n").alias("shingles"))
+        large = sizes.where((F.col("size") > CELL_ROWS) | ((F.col("size") > 2) & (F.col("shingles") > CELL_SHINGLES))).checkpoint()
+        done.append(cells.join(large, "cell", "left_anti").select("cell", F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")).alias("part"), "node"))
         if large.isEmpty():
             break
         wanted = sets.join(cells.join(large, "cell", "left_semi").select("node").distinct(), "node").checkpoint()
-        members = cells.join(large, "cell").join(wanted, "node")
         # the members with the smallest hashes are the pivots
         ranked = cells.join(large, "cell").select("cell", "node", F.xxhash64("node", F.lit(depth)).alias("draw"))
         drawn = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("draw", "node")))
-        drawn = drawn.where(F.col("rank") <= PIVOTS)
+        drawn = drawn.where(F.col("rank") <= PIVOTS).checkpoint()
         pivots = drawn.join(wanted, "node").groupBy("cell").agg(F.collect_list(F.struct("rank", "shingles")).alias("pivots"))
-        shared = F.transform("pivots", lambda p: F.struct(
-            (1 - F.size(F.array_intersect("shingles", p["shingles"])) / F.size(F.array_union("shingles", p["shingles"]))).alias("d"),
-            p["rank"].alias("rank"),
-        ))
+
+        def distance(p: Column) -> Column:
+            common = F.size(F.array_intersect("shingles", p["shingles"]))
+            return let(F.struct(common.alias("common"), (F.size("shingles") + F.size(p["shingles"]) - common).alias("all")), lambda c: F.struct(
+                (1 - c["common"] / c["all"]).alias("d"), (100 * c["common"] >= percent * c["all"]).alias("linked"), p["rank"].alias("rank")
+            ))
+
+        near = (
+            cells.join(large.withColumnRenamed("shingles", "weight"), "cell").join(wanted, "node").join(pivots, "cell")
+            .select("cell", "size", "weight", "node", "n", F.transform("pivots", distance).alias("near")).checkpoint()
+        )
         placed = (
-            members.join(pivots, "cell").select("cell", "size", "node", shared.alias("near"))
-            .select("cell", "size", "node", F.explode(F.filter("near", lambda p: p["d"] <= F.array_min("near")["d"] + window)).alias("home"))
-            .select("cell", "size", "node", F.xxhash64("cell", "home.rank", F.lit(depth)).alias("child")).checkpoint()
+            near.select("cell", "size", "node", "n", F.explode(F.filter("near", lambda p: p["d"] <= F.array_min("near")["d"] + window)).alias("home"))
+            .select("cell", "size", "node", "n", F.xxhash64("cell", "home.rank", F.lit(depth)).alias("child")).checkpoint()
         )
         parted = (
             placed.groupBy("cell", "size", "child").agg(F.count("*").alias("rows"))
             .groupBy("cell", "size").agg(F.sum("rows").alias("rows"), F.max("rows").alias("most"))
-            .withColumn("helps", (F.col("rows") <= 2 * F.col("size")) & (F.col("most") <= 0.75 * F.col("size")))
-        )
-        # clouds that no pivot parts: every block of rows meets every other one
-        blocks = F.ceil(F.col("size") * 2 / CELL_ROWS).cast("int")
-        mine = F.pmod(F.xxhash64("node", F.lit("block")), blocks).cast("int")
-        dense = (
-            cells.join(parted.where("not helps"), "cell")
-            .select("cell", "node", mine.alias("mine"), blocks.alias("blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("cell", (F.least("mine", "other") * F.col("blocks") + F.greatest("mine", "other")).alias("part"), "node")
+            .select("cell", ((F.col("rows") <= 2 * F.col("size")) & (F.col("most") <= 0.75 * F.col("size"))).alias("helps")).checkpoint()
         )
-        done.append(dense)
-        cells = placed.join(parted.where("helps").select("cell"), "cell").select(F.col("child").alias("cell"), "node")
+        found, rest = _settle(near.join(parted.where("not helps"), "cell"), drawn)
+        links.append(found)
+        done.append(rest)
+        cells = placed.join(parted.where("helps").select("cell"), "cell").select(F.col("child").alias("cell"), "node", "n")
         depth += 1
-    groups = done[0]
-    for more in done[1:]:
-        groups = groups.unionByName(more)
-    return groups
+    return reduce(DataFrame.unionByName, done), reduce(DataFrame.unionByName, links) if links else None
+
+
+def _settle(clouds: DataFrame, pivots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Join each cloud around the pivot with most links; returns those links and what is left to compare.
+
+    Members linked with the pivot are one group and need no comparison with each other. Blocks of the
+    others meet every block of the cloud.
+    """
+    linked = clouds.select("cell", F.explode(F.filter("near", lambda p: p["linked"])["rank"]).alias("rank"))
+    centre = linked.groupBy("cell", "rank").agg(F.count("*").alias("links")).groupBy("cell").agg(F.max_by("rank", F.struct("links", "rank")).alias("centre"))
+    placed = clouds.join(centre, "cell").withColumn(
+        "loose", ~F.exists("near", lambda p: p["linked"] & (p["rank"] == F.col("centre")))
+    ).checkpoint()
+    heart = pivots.select("cell", F.col("rank").alias("centre"), F.col("node").alias("dst"))
+    links = placed.where("not loose").join(heart, ["cell", "centre"]).select(F.col("node").alias("src"), "dst")
+    counts = placed.where("loose").groupBy("cell").agg(F.count("*").alias("others"), F.sum("n").alias("other_weight"))
+    blocks = lambda rows, weight: F.greatest(_blocks(F.col(rows)), F.ceil(F.col(weight) * 2 / CELL_SHINGLES).cast("int"))
+    left = placed.join(counts, "cell").select(
+        "cell", "node", "loose", blocks("size", "weight").alias("all_blocks"), blocks("others", "other_weight").alias("loose_blocks")
+    )
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    part = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    met = F.transform(every("loose_blocks"), lambda a: part(a, _draw(F.col("node"), F.col("all_blocks"))))
+    meets = F.transform(every("all_blocks"), lambda b: part(_draw(F.col("node"), F.col("loose_blocks")), b))
+    rest = left.select("cell", F.explode(F.when(F.col("loose"), F.array_union(met, meets)).otherwise(met)).alias("part"), "node")
+    return links, rest
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -272,21 +369,31 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = texts.mapInArrow(_nodes, f"id {id_type}, text_key long, n_shingles long, node long").checkpoint()
     nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.min("text_key").alias("text_key")
+        F.min("id").alias("first_id"), F.min("text_key").alias("text_key"), F.any_value("n_shingles").alias("n_shingles")
     ).checkpoint()
     frequency = shingle_frequencies(texts.select("text"))
     cells = _neighbourhoods(texts.select("text").mapInArrow(_prefixes(frequency, percent), "node long, n int, prefix array<long>"), percent)
 
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """The texts with the given keys and few others, marked so that most need not be shuffled."""
+        mark = F.pmod("text_key", F.lit(MARKS)).cast("int").alias("mark")
+        return texts.select("text_key", "text", mark).join(F.broadcast(keys.select(mark).distinct()), "mark", "left_semi")
+
+    keys = nodes.select("node", "text_key", F.col("n_shingles").alias("n"))
+    close = keys.join(cells.select("node").distinct(), "node").checkpoint()
+    sketches = texts_of(close).select("text").mapInArrow(_sketches, "node long, n int, sketch binary").dropDuplicates(["node"])
+    cells = _refine(cells, sketches, percent).join(keys, "node").checkpoint()
+
     # copies are merged before the shuffle, so a text that fills the corpus moves once per task
-    keys = nodes.select("node", "text_key").join(cells.select("node").distinct(), "node").checkpoint()
-    mark = F.pmod("text_key", F.lit(MARKS)).cast("int").alias("mark")
-    marked = texts.select("*", mark).join(F.broadcast(keys.select(mark).distinct()), "mark", "left_semi")
-    distinct_texts = marked.groupBy("text_key").agg(F.any_value("text").alias("text"))
+    distinct_texts = texts_of(cells).groupBy("text_key").agg(F.any_value("text").alias("text"))
+    keys = cells.select("node", "text_key")
     sets = distinct_texts.join(keys, "text_key").select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
-    groups = _split_cells(cells, sets, percent).join(keys, "node")
-    links = groups.join(distinct_texts, "text_key").select("cell", "part", "node", "text").groupBy("cell", "part").applyInArrow(
+    groups, found = _split_cells(cells.select("cell", "node", "n"), sets, percent)
+    links = groups.join(keys, "node").join(distinct_texts, "text_key").select("cell", "part", "node", "text").groupBy("cell", "part").applyInArrow(
         _link_cell(percent), "src long, dst long"
     )
+    if found is not None:
+        links = links.unionByName(found)
     components = connected_components(links)
     labelled = nodes.select("node", "first_id").join(components, "node")
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
