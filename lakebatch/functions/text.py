@@ -23,3 +23,16 @@ def normalised_email(email: str | Column) -> Column:
     c = F.col(email) if isinstance(email, str) else email
     cleaned = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     return F.when(cleaned != "", cleaned)
+
+
+def is_json_object(line: str | Column) -> Column:
+    """Whether a line holds one whole JSON object and nothing else but white space around it.
+
+    Parsers stop where the first object ends. Put into a list and into another object, the line is only
+    read to its end if it is complete and nothing follows.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", strict)
+    held = F.from_json(F.concat(F.lit('{"line":'), c, F.lit("}")), "line map<string,string>", strict)
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull() & held["line"].isNotNull(), F.lit(False))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakebatch.functions.text import is_json_object
 from lakebatch.functions.time import calendar_columns, date_as_written
 from lakebatch.sources.activity_schema import activity_line_schema
 from lakebatch.sinks.files import write_partitioned
@@ -282,32 +283,44 @@ def missing_hours(listing: DataFrame, days: list[str]) -> DataFrame:
     return per_day.select("day", F.col("missing_hours").cast("array<int>"), F.col("repeated_hours").cast("array<int>"))
 
 
-def ingest_with_quarantine(spark: SparkSession, cfg: IngestConfig, days: list[str], quarantine_dir: str) -> tuple[int, int]:
-    """Load ``days``, sending lines that are not valid JSON objects to ``quarantine_dir`` instead.
+def split_lines(spark: SparkSession, cfg: IngestConfig, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The landed lines as raw-zone rows, and those that are not one whole JSON object.
 
-    The quarantine holds (file_name, bad_line) as JSON lines. A valid object always reaches the raw
-    zone: where one of its values does not fit the field's type, the field is null and the column
-    ``unfitting_line`` keeps the line. Blank lines are skipped. Each of the two writes reads the
-    files once. Returns the rows loaded and quarantined, which add up to the lines landed.
+    Both have ``landed_file``, the name of the file a line came from. Where a value of a valid object does
+    not fit the field's declared type, the field is null and the column ``unfitting_line`` keeps the line.
     """
-    paths = paths_for(cfg.src_dir, days)
     schema = parse_schema(spark, cfg, paths) or read_landing(spark, paths, **dict(cfg.read_options)).schema
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if CORRUPT_COLUMN not in schema.names:
         schema = StructType([*schema.fields, StructField(CORRUPT_COLUMN, StringType())])
-    lines = spark.read.text(paths).where(F.trim("value") != "")
-    valid = F.from_json("value", "map<string,string>").isNotNull()
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_name").alias("landed_file"))
+    options = {**dict(cfg.read_options), "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    good = lines.where(is_json_object("value")).select(F.from_json("value", schema, options).alias("line"), "landed_file")
+    good = good.select("line.*", "landed_file").withColumnRenamed(CORRUPT_COLUMN, "unfitting_line")
+    bad = lines.where(~is_json_object("value")).select("landed_file", F.col("value").alias("bad_line"))
+    return with_calendar(good, day_column=cfg.day_column), bad
 
-    bad = lines.where(~valid).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("bad_line"))
+
+def write_quarantine(bad: DataFrame, quarantine_dir: str) -> int:
+    """Append (file_name, bad_line) rows to the quarantine folder as JSON lines; return how many."""
     observation = Observation("quarantined")
-    bad.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").json(quarantine_dir)
+    rows = bad.select(F.col("landed_file").alias("file_name"), "bad_line")
+    rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").json(quarantine_dir)
+    return int(observation.get.get("rows", 0))
 
-    options = {**dict(cfg.read_options), "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    good = lines.where(valid).select(F.from_json("value", schema, options).alias("line")).select("line.*")
-    good = with_calendar(good.withColumnRenamed(CORRUPT_COLUMN, "unfitting_line"), day_column=cfg.day_column)
-    n_good = write_partitioned(good, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols, cfg.max_files, spread=True)
-    return n_good, int(observation.get.get("rows", 0))
+
+def ingest_with_quarantine(spark: SparkSession, cfg: IngestConfig, days: list[str], quarantine_dir: str) -> tuple[int, int]:
+    """Load ``days``, sending lines that are not one JSON object to ``quarantine_dir`` instead.
+
+    Blank lines, objects that are cut off and lines with more than one object are quarantined whole. Each
+    of the two writes reads the files once. Returns the rows loaded and quarantined, which add up to the
+    lines landed.
+    """
+    good, bad = split_lines(spark, cfg, paths_for(cfg.src_dir, days))
+    quarantined = write_quarantine(bad, quarantine_dir)
+    loaded = write_partitioned(good, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols, cfg.max_files, spread=True)
+    return loaded, quarantined
 
 
 def schema_presence(merged: StructType, day_schemas: dict[str, StructType]) -> list[tuple[str, str, int]]:

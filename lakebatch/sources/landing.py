@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 # Day and hour at the start of a landed object's name: "2024-02-27-15-r1.json.gz" -> 2024-02-27, 15.
 OBJECT_NAME_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})(?:\D|$)"
@@ -53,7 +53,8 @@ def read_landing(spark: SparkSession, paths: str | list[str], schema: StructType
 def merge_schemas(declared: StructType, found: StructType) -> StructType:
     """The fields of both; where both have one, the declared type stays and nested fields are merged.
 
-    Names are compared as Spark compares column names, without regard to case.
+    Other fields are of type VARIANT. Names are compared as Spark compares column names, without regard
+    to case.
     """
     def merge(a, b):
         if isinstance(a, StructType) and isinstance(b, StructType):
@@ -67,13 +68,14 @@ def merge_schemas(declared: StructType, found: StructType) -> StructType:
     for f in declared.fields:
         other = others.pop(f.name.lower(), None)
         fields.append(StructField(f.name, merge(f.dataType, other.dataType) if other else f.dataType, True))
-    return StructType(fields + [f for f in found.fields if others.get(f.name.lower()) is f])
+    return StructType(fields + [StructField(f.name, VariantType()) for f in found.fields if others.get(f.name.lower()) is f])
 
 
 def landed_schema(spark: SparkSession, paths: str | list[str], declared: StructType, **options: str) -> StructType:
     """``declared`` and every other field that the landed JSON files hold, from one pass over them.
 
-    Undeclared single values are typed as text, so that a field has the same type in each load.
+    Undeclared fields are of type VARIANT, which holds values of any kind, so that a field has the same
+    type in each load even if the feed changes what it sends.
     """
     options = {**options, "primitivesAsString": "true", "dropFieldIfAllNull": "true"}
     return merge_schemas(declared, read_landing(spark, paths, **options).schema)

@@ -1,4 +1,5 @@
 import datetime as dt
+import decimal
 import os
 
 import pytest
@@ -186,7 +187,7 @@ def test_undeclared_fields_are_kept(spark, tmp):
     cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"))
     ing.ingest(spark, cfg, ["2024-02-28"])
     rows = {r.id: r for r in spark.read.parquet(cfg.tgt_dir).collect()}
-    assert rows["1"].reactions.heart == "3" and rows["1"].payload.labels == ["a"] and rows["1"].payload.size == 2
+    assert rows["1"].reactions.toPython() == {"heart": 3} and rows["1"].payload.labels.toPython() == ["a"] and rows["1"].payload.size == 2
     assert rows["2"].reactions is None
 
     stream = os.path.join(tmp, "stream")
@@ -225,3 +226,29 @@ def test_valid_line_with_an_unexpected_value_is_not_quarantined(spark, tmp):
     assert sorted(r.bad_line for r in spark.read.json(os.path.join(tmp, "q")).collect()) == ["[1]", '{"id":"3","type":"Pu']
     row = spark.read.parquet(cfg.tgt_dir).where("id = '1'").first()
     assert row.type == "PushEvent" and row.payload.size is None and "many" in row.unfitting_line and row.dayofmonth == 28
+
+
+def test_only_whole_objects_are_valid_lines(spark, tmp):
+    # made-up lines, deliberately damaged
+    bad = ["", "  ", '{"id":"2"} trailing', '{"id":"3"}{"id":"4"}', '{"id":"5"}]', '{"id":"6"}}', '{"id":"7"},{"id":"8"}', '[{"id":"9"}]',
+           "{'id':'10'}", "null", "7", '{"id":NaN}', '{"id":"11"']
+    good = ['{"id":"1"}', ' {"id":"12","x":{"y":[1,{}]}}\t', "{}", '{"id":"}]{["}']
+    land = write_landing(os.path.join(tmp, "landing"), {"2024-02-28-0.json.gz": bad + good})
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"))
+    assert ing.ingest_with_quarantine(spark, cfg, ["2024-02-28"], os.path.join(tmp, "q")) == (len(good), len(bad))
+    assert sorted(r.bad_line for r in spark.read.json(os.path.join(tmp, "q")).collect()) == sorted(bad)
+
+
+def test_a_field_that_changes_kind_between_loads_is_read_back_complete(spark, tmp):
+    # made-up feed: one field is a number, then text, then an object
+    values = [3, "three", {"n": 3.5}]
+    files = {f"2024-02-2{i}-0.json.gz": [{**event(i, "PushEvent", f"2024-02-2{i}T00:10:00Z", odd=v), "extra": v}] for i, v in enumerate(values)}
+    land = write_landing(os.path.join(tmp, "landing"), files)
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"), max_files=1)
+    for _ in range(2):
+        for day in ("2024-02-20", "2024-02-21", "2024-02-22"):
+            ing.ingest(spark, cfg, [day])
+    compaction.compact(spark, cfg.tgt_dir)
+    rows = spark.read.option("mergeSchema", "true").parquet(cfg.tgt_dir).orderBy("id").collect()
+    expected = [v if not isinstance(v, dict) else {"n": decimal.Decimal("3.5")} for v in values for _ in range(2)]
+    assert [r.extra.toPython() for r in rows] == expected == [r.payload.odd.toPython() for r in rows]
