@@ -4,12 +4,14 @@ Commands:
 
 * ``ingest``   load landed days into the raw zone (``--gated`` checks completeness first,
   ``--reload`` replaces the days instead of appending).
+* ``scheduled-load`` load every complete day that is not loaded yet; fails after loading the others
+  when a day is not complete.
 * ``readiness`` print whether days are complete, from a listing table or the landing folder.
 * ``reconcile`` compare landed lines with raw-zone rows per day.
 * ``revenue``  write the daily product revenue report under a storage root.
 
 Settings may also come from the environment: ENVIRON (DEV or PROD), SRC_DIR, SRC_FILE_FORMAT,
-TGT_DIR, TGT_FILE_FORMAT and SRC_FILE_PATTERN (a day or month prefix).
+TGT_DIR, TGT_FILE_FORMAT, SRC_FILE_PATTERN (a day or month prefix) and DAY_COLUMN.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import os
 import sys
 
 from lakebatch.plans import ingest as ing
-from lakebatch.plans import revenue_report
+from lakebatch.plans import revenue_report, schedule
 from lakebatch.session import get_spark_session
 from lakebatch.sources import landing
 
@@ -43,6 +45,16 @@ def build_parser() -> argparse.ArgumentParser:
     i.add_argument("--gated", action="store_true", help="load only days with exactly 24 landing objects")
     i.add_argument("--reload", action="store_true", help="replace the days' partitions instead of appending")
 
+    i.add_argument("--day-column", default=_env("DAY_COLUMN", "dayofmonth"), help="name of the day-of-month partition column")
+
+    s = sub.add_parser("scheduled-load", help="load every complete day that is not loaded yet")
+    s.add_argument("--src", default=_env("SRC_DIR"))
+    s.add_argument("--tgt", default=_env("TGT_DIR"))
+    s.add_argument("--quarantine", required=True, help="folder for lines that are not JSON objects")
+    s.add_argument("--log", required=True, help="folder of the load log table")
+    s.add_argument("--listing", help="Parquet listing with object_key (default: list --src)")
+    s.add_argument("--day-column", default=_env("DAY_COLUMN", "dayofmonth"), help="name of the day-of-month partition column")
+
     r = sub.add_parser("readiness", help="report whether days are complete")
     r.add_argument("--src", default=_env("SRC_DIR"))
     r.add_argument("--listing", help="Parquet listing with object_key and size_bytes (default: list --src)")
@@ -71,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.days:
             raise SystemExit("no day given (--days or SRC_FILE_PATTERN)")
         cfg = ing.IngestConfig(src_dir=args.src, tgt_dir=args.tgt, src_format=args.src_format,
-                               tgt_format=args.tgt_format)
+                               tgt_format=args.tgt_format, day_column=args.day_column)
         if args.gated:
             listing = _listing(spark, args)
             failed = False
@@ -88,6 +100,17 @@ def main(argv: list[str] | None = None) -> int:
             print({"rows_written": ing.reload_days(spark, cfg, args.days)})
         else:
             print({"rows_written": ing.ingest(spark, cfg, args.days)})
+    elif args.command == "scheduled-load":
+        cfg = ing.IngestConfig(src_dir=args.src, tgt_dir=args.tgt, day_column=args.day_column)
+        listing, not_ready = _listing(spark, args), None
+        try:
+            schedule.scheduled_load(spark, cfg, args.quarantine, args.log, listing)
+        except schedule.DaysNotReady as error:
+            not_ready = error
+        schedule.load_report(spark, cfg, args.quarantine, args.log, listing).orderBy("day").show(1000, truncate=False)
+        if not_ready:
+            print(not_ready, file=sys.stderr)
+            return 1
     elif args.command == "readiness":
         ing.readiness(_listing(spark, args), args.days).show(len(args.days), truncate=False)
     elif args.command == "reconcile":

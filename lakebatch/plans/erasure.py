@@ -37,23 +37,17 @@ def erase_actors(spark: SparkSession, raw_dir: str, actors: DataFrame,
         *partition_cols, zone.partition_folder().alias("folder"), F.col("_metadata.file_path").alias("file"), actor_of(raw).alias("actor_id")
     ).agg(F.count("*").alias("n")).join(ids.withColumn("listed", F.lit(True)), "actor_id", "left")
     before = held.groupBy(*partition_cols, "folder").agg(
-        F.sum("n").alias("rows_before"), F.sum(F.when(F.col("listed"), F.col("n")).otherwise(0)).alias("rows_erased"),
-        F.countDistinct("file").alias("files"),
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("listed"), F.col("n")).otherwise(0)).alias("n_dropped"),
+        F.countDistinct("file").alias("n_files"),
     ).collect()
-    touched = [row for row in before if row.rows_erased]
-    if touched:
-        columns = ", ".join(f"{c} int" for c in partition_cols)
-        plan = spark.createDataFrame([(*[r[c] for c in partition_cols], r.files) for r in touched], f"{columns}, files int")
-        folders = [row.folder for row in touched]
-        rows = zone.read_partitions(spark, raw_dir, folders)
-        kept = rows.withColumn("_actor", actor_of(rows)).join(ids.withColumnRenamed("actor_id", "_actor"), "_actor", "left_anti").drop("_actor")
-        zone.replace_partitions(
-            spark, raw_dir, zone.spread_rows(kept, plan, partition_cols), folders, sum(r.rows_before - r.rows_erased for r in touched), partition_cols
-        )
+    doomed = ids.withColumnRenamed("actor_id", "_actor")
+    zone.drop_rows(
+        spark, raw_dir, before, lambda rows: rows.withColumn("_actor", actor_of(rows)).join(doomed, "_actor", "left_anti").drop("_actor"), partition_cols
+    )
     after = {
         r.folder: r.n for r in spark.read.parquet(raw_dir).groupBy(zone.partition_folder().alias("folder")).agg(F.count("*").alias("n")).collect()
     }
     schema = ", ".join(f"{c} int" for c in partition_cols) + ", rows_before bigint, rows_erased bigint, rows_after bigint"
     return spark.createDataFrame(
-        [(*[r[c] for c in partition_cols], r.rows_before, r.rows_erased, after.get(r.folder, 0)) for r in before], schema
+        [(*[r[c] for c in partition_cols], r.n_rows, r.n_dropped, after.get(r.folder, 0)) for r in before], schema
     )

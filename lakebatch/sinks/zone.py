@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,3 +112,19 @@ def replace_partitions(spark: SparkSession, zone: str, rows: DataFrame, folders:
         raise RuntimeError(f"expected {n_rows} rows in the rewritten partitions, found {written}; {zone} is unchanged")
     _write_log(spark, zone, (uuid.uuid4().hex, "switched", copy, folders, list(partition_cols), rows.schema.json()))
     finish_rewrites(spark, zone)
+
+
+def drop_rows(spark: SparkSession, zone: str, held: list, keep: Callable[[DataFrame], DataFrame],
+              partition_cols: tuple[str, ...] = PARTITION_COLUMNS) -> None:
+    """Rewrite the partitions that hold rows to drop, each to as many files as it had at most.
+
+    ``held`` has a row per partition: its columns, ``folder``, ``n_rows``, ``n_dropped`` and ``n_files``.
+    ``keep`` returns the rows to keep, which must be as many as these numbers say.
+    """
+    touched = [row for row in held if row.n_dropped]
+    if touched:
+        columns = ", ".join(f"{c} int" for c in partition_cols)
+        plan = spark.createDataFrame([(*[r[c] for c in partition_cols], r.n_files) for r in touched], f"{columns}, files int")
+        folders = [row.folder for row in touched]
+        rows = spread_rows(keep(read_partitions(spark, zone, folders)), plan, partition_cols)
+        replace_partitions(spark, zone, rows, folders, sum(r.n_rows - r.n_dropped for r in touched), partition_cols)
