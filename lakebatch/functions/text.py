@@ -18,10 +18,15 @@ def normalised_status(status: str | Column) -> Column:
     return F.upper(F.trim(c))
 
 
+def stripped(text: str | Column) -> Column:
+    """Text without surrounding (Unicode) white space."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normalised_email(email: str | Column) -> Column:
     """Email with surrounding (Unicode) white space removed and lower-cased; null when nothing is left."""
-    c = F.col(email) if isinstance(email, str) else email
-    cleaned = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    cleaned = F.lower(stripped(email))
     return F.when(cleaned != "", cleaned)
 
 

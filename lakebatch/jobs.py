@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakebatch.plans import activity, graphs, mining, quality, retail
+from lakebatch.plans import activity, graphs, maintainers, mining, quality, retail
 from lakebatch.tables import read_table
 
 
@@ -227,3 +227,11 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return mining.product_recommendations(*_retail(spark, root, "retail_orders", "order_items", "products"))
+
+
+def repo_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return maintainers.repo_scorecard(_lines(spark, root))
+
+
+def open_items_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return maintainers.open_items_per_day(_lines(spark, root))
