@@ -5,8 +5,9 @@ article (menus, scripts, adverts, forms, comments and the like) give none. An el
 like one of these stays if it turns out to wrap the article. The lengths of
 neighbouring lines are then summed over a sliding window. The article begins where the sums surge
 and ends where they dive to nothing; the text between is kept, short lines included, and so are the
-short lines that lead up to the surge. What was left out makes no gap. Lines in an
-``article`` or ``main`` element weigh more, but a longer story beside such elements outweighs them.
+short lines that lead up to the surge and a closing sentence after some links. What was left out makes
+no gap. Lines in an ``article`` or ``main`` element weigh more, but a longer story beside such elements
+outweighs them.
 """
 
 from __future__ import annotations
@@ -24,17 +25,15 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 # Characters a window needs to mark an article; without such a window the heaviest block is the article.
 SURGE = 80
-# Characters that such a block needs unless it holds a sentence; a lone word or two is no article.
-LEAST = 12
 # What a character in an article or main element counts for.
 MARKED_WEIGHT = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>", re.I | re.S
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>|<[a-z!?/][^<>]*+\Z", re.I | re.S
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_SENTENCE_END = re.compile(r"[.!?…。！？।؟]")
+_SENTENCE = re.compile(r"[.!?…。！？।؟][\"'”’»)]*\Z")
 _WORD = re.compile(r"[a-z]+")
 
 _INLINE = frozenset(
@@ -55,6 +54,11 @@ _SURROUNDINGS = frozenset(
     "pager pagination popup promo promotion related respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+# Words that say nothing of the content in such a name, as in "related-posts".
+_PARTS = frozenset(
+    "area articles bar block box button buttons card cards column container content footer form group header icons inner item items "
+    "latest link links list main more outer overlay panel post posts row section slot stories text thread top wrap wrapper".split()
+)
 # After these a name tells what a layout holds or lacks, as in "page-with-comments".
 _HOLDING = re.compile(r"(?<![a-z])(?:has|no|with|without)(?![a-z]).*")
 # Other names of an element that may hold the article all the same.
@@ -68,6 +72,14 @@ class _Line(NamedTuple):
     links: int  # how much of the text is links
     box: int  # the innermost element around it that is named like surroundings; 0 for none
     in_flow: bool  # whether it is a paragraph or a list item
+    is_title: bool  # whether it is the page's headline
+
+    def is_sentence(self) -> bool:
+        """Whether it is a sentence with words of its own, whatever it links to."""
+        return self.in_flow and self.links + 2 < len(self.text) and _SENTENCE.search(self.text) is not None
+
+    def is_links(self) -> bool:
+        return 2 * self.links > len(self.text) and not self.is_sentence()
 
 
 class _Box(NamedTuple):
@@ -77,8 +89,11 @@ class _Box(NamedTuple):
     is_article: bool
 
 
-def _factor(name: str, rest: str) -> int | None:
-    """None for an element that is not named like surroundings, else the factor of its box."""
+def _factor(name: str, rest: str, in_article: bool) -> int | None:
+    """None for an element that is not named like surroundings, else the factor of its box.
+
+    In an article only a name that says nothing else counts: ``related`` does, ``related-work`` does not.
+    """
     if name in _WHOLE_PAGE or "=" not in rest and name != "form":
         return None
     listed, content = {"form"} if name == "form" else set(), False
@@ -86,6 +101,8 @@ def _factor(name: str, rest: str) -> int | None:
         for one in "".join(value).lower().split():
             words = _WORD.findall(_HOLDING.sub("", one))
             found = _SURROUNDINGS.intersection(words)
+            if in_article and not found.union(_PARTS).issuperset(words):
+                found = set()
             listed |= found
             content = content or not found and not _CONTENT.isdisjoint(words)
     return (1 if content else 4 if listed <= _LAYOUT else 0) if listed else None
@@ -114,7 +131,7 @@ def _lines(html: str) -> list[_Line]:
     lines, text, links = [], [], 0
     link = articles = 0
     is_open = {"article": 0, "main": 0}
-    in_flow = False
+    in_flow = is_title = False
     skipped, depth = "", 0  # the element being left out, and how often it is open
     boxes, box, with_main = [_Box(0, 0, False)], 0, set()
     opened, closed = defaultdict(list), set()  # the box of each open element, 0 if it has none; boxes that ended
@@ -126,7 +143,7 @@ def _lines(html: str) -> list[_Line]:
         nonlocal links
         joined = " ".join("".join(text).split())
         if joined:
-            lines.append(_Line(joined, place(), links, box, in_flow))
+            lines.append(_Line(joined, place(), links, box, in_flow, is_title))
         text.clear()
         links = 0
 
@@ -163,13 +180,13 @@ def _lines(html: str) -> list[_Line]:
         if name == "a":
             link = 0 if closes else 1
         if name in _INLINE:
-            if not closes and _factor(name, m["rest"]) is not None:
+            if not closes and _factor(name, m["rest"], is_open["article"] > 0) is not None:
                 skipped, depth = name, 1
             continue
         end_line()
         if name in _VOID:
             continue
-        in_flow = name in ("p", "li") and not closes
+        in_flow, is_title = name in ("p", "li") and not closes, name == "h1" and not closes
         if opened["p"]:
             end_element("p")
         if closes:
@@ -178,7 +195,7 @@ def _lines(html: str) -> list[_Line]:
             skipped, depth = name, 1
             continue
         else:
-            factor = _factor(name, m["rest"])
+            factor = _factor(name, m["rest"], is_open["article"] > 0)
             if factor is not None:
                 boxes.append(_Box(box, factor, name == "article"))
                 box = len(boxes) - 1
@@ -214,17 +231,19 @@ def main_text(html: str) -> str:
 
     The heaviest part of the page is the article: a block outside marked elements, the text of
     ``main``, or an ``article``. Other parts belong to it if they are of its kind or weigh at least half
-    as much, so that teasers beside a story are left out. Outside marked elements, lines that are mostly
-    links are left out; those that are no paragraphs or list items are menus and part blocks.
+    as much, so that teasers beside a story are left out. A headline directly before an article belongs to
+    it. Outside marked elements, lines that are mostly links are left out, unless they are sentences; those
+    that are no paragraphs or list items are menus and part blocks. A sentence right after such links
+    still closes the block before them.
     """
-    lines = [line for line in _lines(html) if line.place or not line.in_flow or 2 * line.links <= len(line.text)]
+    lines = [line for line in _lines(html) if line.place or not line.in_flow or not line.is_links()]
     parts = []  # kind, weight, whether it surges, lines
     by_place = defaultdict(list)
     for i, line in enumerate(lines):
         by_place[line.place].append(i)
     for place, at in by_place.items():
         lengths = [
-            MARKED_WEIGHT * len(lines[i].text) if place else 0 if 2 * lines[i].links > len(lines[i].text) else len(lines[i].text) for i in at
+            MARKED_WEIGHT * len(lines[i].text) if place else 0 if lines[i].is_links() else len(lines[i].text) for i in at
         ]
         parts += [(min(place, _FIRST_ARTICLE), weight, surges, [at[i] for i in block]) for weight, surges, block in _blocks(lengths)]
     if not parts:
@@ -232,13 +251,18 @@ def main_text(html: str) -> str:
     # of blocks without a surge only one is the article, and only if nothing surges
     kind, best, surging, heaviest = max(parts, key=lambda part: (part[2], part[1]))
     if not surging and kind == _OUTSIDE:
-        text = " ".join(lines[i].text for i in heaviest)
-        return text if len(text) >= LEAST or _SENTENCE_END.search(text) else ""
+        return " ".join(lines[i].text for i in heaviest)
     # an article in main shares it with its headline, so main's own text stays with it
     kept = [
         i for part, weight, surges, block in parts
         if (surges or part) and (part == kind or kind == _FIRST_ARTICLE and part or 2 * weight >= best) for i in block
     ]
+    for (before, _, surged, _), (part, _, surges, block) in zip(parts, parts[1:]):
+        if before == part == kind == _OUTSIDE and surged and not surges and lines[block[0]].is_sentence():
+            kept.append(block[0])
+    first = min(kept)
+    if kind != _OUTSIDE and first and lines[first - 1].is_title and not any(lines[i].is_title for i in kept):
+        kept.append(first - 1)
     return " ".join(lines[i].text for i in sorted(kept))
 
 

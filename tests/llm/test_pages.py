@@ -24,7 +24,7 @@ def test_page_that_marks_no_article():
     menu = "<div><a href=x>Home</a></div>" * 6
     text = "<div>" + "Plain words in a long line of text. " * 4 + "</div><div>Ok.</div><div>" + "And more words follow. " * 5 + "</div>"
     assert main_text(menu + text + menu + "<div>Imprint</div>") == " ".join((("Plain words in a long line of text. " * 4) + "Ok. " + "And more words follow. " * 5).split())
-    assert main_text("<p>cut off <b") == "" and main_text("") == ""
+    assert main_text("<p>cut off <b") == "cut off" and main_text("") == ""
     main_text("<" * 100_000 + "<a " * 100_000)
 
 
@@ -58,6 +58,20 @@ def test_short_lines_of_an_unmarked_article():
     assert main_text("<main><article>Ferry</article></main>") == "Ferry"
 
 
+def test_no_part_of_an_article_is_lost():
+    text = "The ferry left the harbour before dawn with forty people. " * 3
+    links = "<div><a href=x>Other news</a></div>" * 4
+    assert main_text("<div>Closed</div>") == "Closed"
+    assert main_text(f"<p>{text}</p>{links}<p>It came back.</p>{links}<div>Imprint</div>") == f"{text}It came back."
+    for name in ("related-work", "social-history", "search-for-survivors"):
+        assert main_text(f"<article><p>{text}</p><section class={name}><p>Two more ferries.</p></section></article>") == f"{text}Two more ferries."
+    for name in ("related", "related-posts", "comments", "share-buttons"):
+        assert main_text(f"<article><p>{text}</p><section class={name}><p>Two more ferries.</p></section></article>") == text.strip()
+    assert main_text(f"<p>{text}</p><p>See the <a href=x>full harbour report</a>.</p>") == f"{text}See the full harbour report."
+    assert main_text(f"<h1>Ferry</h1><article><p>{text}</p></article>") == f"Ferry {text}".strip()
+    assert main_text(f"<h1>Site</h1><article><h1>Ferry</h1><p>{text}</p></article>") == f"Ferry {text}".strip()
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (3, "v", "")], "page_id long, url string, html string")
     rows = extract_main_text(pages.withColumn("text", F.lit("clash"))).collect()
