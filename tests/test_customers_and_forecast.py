@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from lakebatch.plans import customers, forecast
+from lakebatch.plans import customers, forecast, mart
 from lakebatch.tables import read_table
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 from tests.test_reports_vs_sql import _root
@@ -23,6 +23,13 @@ def test_customer_master_matches_sql(spark, tmp, scale):
     assert persons.count() == persons.select("customer_id").distinct().count() == tables[0].select("customer_id").distinct().count()
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_sales_mart_matches_sql(spark, scale):
+    root = _root(scale)
+    names = ("order_items", "retail_orders", "customers", "products", "categories", "departments")
+    assert_same_rows(mart.sales_mart(*[read_table(spark, root, t) for t in names]), *duckdb_rows(mart.SALES_MART_SQL, root))
+
+
 def test_sign_ups_of_one_person_are_joined(spark):
     # made-up customers
     rows = [(3, " Ann@x.org "), (2, "ann@X.org "), (9, ""), (8, "  "), (5, "bob@x.org")]

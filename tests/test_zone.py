@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakebatch.plans import compaction, erasure
+from lakebatch.plans import compaction, erasure, repair
 from lakebatch.plans import ingest as ing
 from lakebatch.sinks import zone
 from tests.landing_fixture import FILES, event, write_landing
@@ -89,6 +89,20 @@ def test_a_rewrite_cut_off_after_the_switch_is_finished_later(spark, raw, monkey
     assert _rows(spark.read.parquet(raw)) == new == _rows(zone.read_zone(spark, raw))
 
 
+def test_repair_restores_lines_loaded_too_often_or_never(spark, raw, tmp):
+    cfg = ing.IngestConfig(src_dir=os.path.join(tmp, "landing"), tgt_dir=os.path.join(tmp, "other"))
+    ing.ingest(spark, cfg, ["2024-02-28"])
+    ing.ingest(spark, cfg, ["2024-02-28", "2023-12-31"])
+    files = _files(cfg.tgt_dir)
+    report = {(r.year, r.month, r.dayofmonth): tuple(r[3:]) for r in repair.repair_raw_zone(spark, cfg, DAYS).collect()}
+    assert report[(2023, 12, 31)] == (1, 0, 0, 1) and report[(2024, 3, 1)] == (0, 0, 1, 1) and report[(2024, 2, 27)] == (2, 1, 0, 1)
+    assert _rows(spark.read.parquet(cfg.tgt_dir)) == _rows(spark.read.parquet(raw))
+    assert {f for f in files if "year=2023" in f} <= _files(cfg.tgt_dir)
+    files = _files(cfg.tgt_dir)
+    again = repair.repair_raw_zone(spark, cfg, DAYS)
+    assert again.agg(F.sum("rows_removed") + F.sum("rows_added")).first()[0] == 0 and _files(cfg.tgt_dir) == files
+
+
 def test_a_wrong_count_leaves_the_zone_unchanged(spark, raw):
     files, folder = _files(raw), "/year=2024/month=2/dayofmonth=28"
     with pytest.raises(RuntimeError, match="unchanged"):
