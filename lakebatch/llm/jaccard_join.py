@@ -338,12 +338,12 @@ def _settle(clouds: DataFrame, pivots: DataFrame) -> tuple[DataFrame, DataFrame]
     heart = pivots.select("cell", F.col("rank").alias("centre"), F.col("node").alias("dst"))
     links = placed.where("not loose").join(heart, ["cell", "centre"]).select(F.col("node").alias("src"), "dst")
     counts = placed.where("loose").groupBy("cell").agg(F.count("*").alias("others"), F.sum("n").alias("other_weight"))
-    blocks = lambda rows, weight: F.greatest(_blocks(F.col(rows)), F.ceil(F.col(weight) * 2 / CELL_SHINGLES).cast("int"))
+    blocks = lambda rows, weight: F.greatest(_blocks(F.col(rows)), F.ceil(F.col(weight) * 2 / CELL_SHINGLES).cast("int"))
     left = placed.join(counts, "cell").select(
         "cell", "node", "loose", blocks("size", "weight").alias("all_blocks"), blocks("others", "other_weight").alias("loose_blocks")
     )
-    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    part = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    part = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     met = F.transform(every("loose_blocks"), lambda a: part(a, _draw(F.col("node"), F.col("all_blocks"))))
     meets = F.transform(every("all_blocks"), lambda b: part(_draw(F.col("node"), F.col("loose_blocks")), b))
     rest = left.select("cell", F.explode(F.when(F.col("loose"), F.array_union(met, meets)).otherwise(met)).alias("part"), "node")

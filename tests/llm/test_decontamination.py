@@ -30,7 +30,7 @@ def _brute_force(docs, items):
 def test_hits_match_a_plain_search(spark):
     """Made-up items and documents that quote them whole, in part, with changed words, or not at all."""
     draw = random.Random(3)
-    word = lambda: "".join(draw.choices("abcéßx9", k=3))
+    word = lambda: "".join(draw.choices("abcéßx9", k=3))
     items = [(i, " ".join(word() for _ in range(draw.choice([4, 9, 10, 11, 30])))) for i in range(12)]
     items += [(3, "a second text under a used id that has more than ten words"), (None, items[4][1] + " tail"), (90, None), (91, " -- ")]
     docs = []

@@ -38,7 +38,7 @@ def _brute_force(rows):
 def rows():
     """Made-up texts: clouds of edited copies, a passage quoted by many, exact copies, odd rows."""
     draw = random.Random(11)
-    word = lambda: "".join(draw.choices("abcdeéñ", k=4))
+    word = lambda: "".join(draw.choices("abcdeéñ", k=4))
     texts = []
     passage = [word() for _ in range(12)]
     for _ in range(6):
@@ -79,3 +79,28 @@ def test_one_row_of_each_group_stays(spark, rows):
 
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_large_cloud_is_settled_around_its_pivot(spark, monkeypatch):
+    """Made-up copies of one text with a changed word each, and a few texts further away."""
+    monkeypatch.setattr(jaccard_join, "CELL_ROWS", 128)
+    draw = random.Random(17)
+    base = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(120)]
+    rows = []
+    for i in range(1000):
+        copy = list(base)
+        for _ in range(1 if i % 50 else 4):
+            copy[draw.randrange(120)] = f"w{i}"
+        rows.append((i, " ".join(copy)))
+    compared = []
+    split = jaccard_join._split_cells
+
+    def count(*args):
+        groups, links = split(*args)
+        compared.append(groups.count())
+        return groups, links
+
+    monkeypatch.setattr(jaccard_join, "_split_cells", count)
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).select("id", "n_shingles", "component_id").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == _brute_force(rows)
+    assert compared[0] < 2 * len(rows)

@@ -80,7 +80,7 @@ def test_extraction_keeps_every_row(spark):
 
 def test_rules_and_link_graph(spark):
     """Made-up hosts: one links to a blocked host only, one is linked from an allowed host."""
-    page = lambda i, url, *to: (i, url, "".join(f'<p><a class=x href="http://{t}/">x</a>' for t in to))
+    page = lambda i, url, *to: (i, url, "".join(f'<p><a class=x href="http://{t}/">x</a>' for t in to))
     rows = [
         page(1, "https://Bad.org/x"), page(2, "https://farm.io/a?b#c", "bad.org"), page(3, "http://good.com/a", "fine.io"),
         page(4, "http://fine.io/a", "worse.org"), page(5, "http://www.good.com/en/a"), page(6, "no scheme"), (7, None, None),
