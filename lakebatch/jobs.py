@@ -235,3 +235,7 @@ def repo_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def open_items_per_day(spark: SparkSession, root: str) -> DataFrame:
     return maintainers.open_items_per_day(_lines(spark, root))
+
+
+def release_notes(spark: SparkSession, root: str) -> DataFrame:
+    return maintainers.release_notes(_lines(spark, root))
