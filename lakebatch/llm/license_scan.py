@@ -150,23 +150,36 @@ def _detections(tokens: Column) -> Column:
 
 
 def _resolve(detections: Column) -> Column:
-    """The labels that stay and the highest certainty among them."""
-    start = F.struct(
-        F.lit(-1).alias("end"), F.lit(9).alias("priority"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")
-    )
+    """The labels that stay and the highest certainty among them.
+
+    A detection within an earlier one gives way, and of two that overlap the one of lower priority does.
+    ``last`` is the latest one kept so far, which the next may still replace.
+    """
+    none = F.struct(F.lit(-1).alias("end"), F.lit(9).alias("priority"), F.lit(None).cast("string").alias("label"))
+    start = F.struct(none.alias("last"), F.array().cast("array<string>").alias("labels"), F.lit(9).alias("surest"))
+
+    def settled(kept: Column) -> list[Column]:
+        return [
+            F.array_union(kept["labels"], F.array_compact(F.array(kept["last"]["label"]))).alias("labels"),
+            F.least(kept["surest"], kept["last"]["priority"]).alias("surest"),
+        ]
 
     def step(kept: Column, d: Column) -> Column:
-        end = -d["back"]
-        gives_way = (end <= kept["end"]) | ((d["start"] < kept["end"]) & (d["priority"] > kept["priority"]))
+        end, last = -d["back"], kept["last"]
+        overlaps = d["start"] < last["end"]
+        new = F.struct(end.alias("end"), d["priority"].alias("priority"), d["label"].alias("label"))
+        return F.when((end <= last["end"]) | (overlaps & (d["priority"] > last["priority"])), kept).when(
+            overlaps & (d["priority"] < last["priority"]), F.struct(new.alias("last"), kept["labels"].alias("labels"), kept["surest"].alias("surest"))
+        ).otherwise(F.struct(new.alias("last"), *settled(kept)))
+
+    def finish(kept: Column) -> Column:
+        labels, surest = settled(kept)
         certainty = F.lit(0.0)
         for priority, value in _CERTAINTY.items():
-            certainty = F.when(d["priority"] == priority, value).otherwise(certainty)
-        return F.when(gives_way, kept).otherwise(F.struct(
-            end.alias("end"), d["priority"].alias("priority"),
-            F.array_union(kept["labels"], F.array(d["label"])).alias("labels"), F.greatest(kept["score"], certainty).alias("score"),
-        ))
+            certainty = F.when(surest == priority, value).otherwise(certainty)
+        return F.struct(labels, certainty.alias("score"))
 
-    return F.aggregate(F.array_sort(detections), start, step)
+    return F.aggregate(F.array_sort(detections), start, step, finish)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -33,3 +33,10 @@ def test_labels_counts_and_places(spark):
     assert labels[1] == {"cc-by", "cc-by-sa-4.0", "reserved"} and labels[6] == {"gpl", "gpl-3.0"}
     assert labels[8] == labels[14] == labels[3] == set()
     assert len(RULES) > 200
+
+
+def test_the_rule_of_higher_priority_wins_where_two_overlap(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    texts = [f"Not without written {grant}", grant, "Not without written permission. " + grant]
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in sorted(got, key=lambda r: r.id)] == [["mit"], ["mit"], ["mit", "permission-required"]]
