@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     i.add_argument("--days", nargs="*", default=[d for d in [_env("SRC_FILE_PATTERN")] if d])
     i.add_argument("--gated", action="store_true", help="load only days with exactly 24 landing objects")
     i.add_argument("--reload", action="store_true", help="replace the days' partitions instead of appending")
-
+    i.add_argument("--date-index", help="folder of the table that tells reloads which landed files hold which dates")
     i.add_argument("--day-column", default=_env("DAY_COLUMN", "dayofmonth"), help="name of the day-of-month partition column")
 
     s = sub.add_parser("scheduled-load", help="load every complete day that is not loaded yet")
@@ -83,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.days:
             raise SystemExit("no day given (--days or SRC_FILE_PATTERN)")
         cfg = ing.IngestConfig(src_dir=args.src, tgt_dir=args.tgt, src_format=args.src_format,
-                               tgt_format=args.tgt_format, day_column=args.day_column)
+                               tgt_format=args.tgt_format, day_column=args.day_column, date_index=args.date_index)
         if args.gated:
             listing = _listing(spark, args)
             failed = False

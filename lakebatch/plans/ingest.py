@@ -29,6 +29,7 @@ from lakebatch.sources.landing import (
     read_landing,
     schema_rows,
 )
+from lakebatch.tables import existing_table
 
 
 @dataclasses.dataclass(frozen=True)
@@ -40,6 +41,8 @@ class IngestConfig:
     files a run adds to one partition. ``schema``: the schema to parse with, exactly. By default
     it is found in an extra pass over the files of the run, so that no landed field is lost:
     fields of ``declared`` keep their declared types, all others are added (see ``landed_schema``).
+    ``date_index``: folder of a table that says which dates each landed file holds; reloads use it to open
+    only the files that they need (see ``landed_dates``).
     """
 
     src_dir: str
@@ -51,6 +54,7 @@ class IngestConfig:
     schema: StructType | str | None = None
     declared: StructType | None = dataclasses.field(default_factory=activity_line_schema)
     read_options: tuple[tuple[str, str], ...] = ()
+    date_index: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("src_dir", "tgt_dir", "src_format", "tgt_format", "day_column"):
@@ -95,7 +99,11 @@ def read_days(spark: SparkSession, cfg: IngestConfig, days: list[str]) -> DataFr
     """Landed lines of the given days (or other name prefixes), with calendar columns."""
     if not days:
         raise ValueError("no day given")
-    paths = paths_for(cfg.src_dir, days)
+    return read_paths(spark, cfg, paths_for(cfg.src_dir, days))
+
+
+def read_paths(spark: SparkSession, cfg: IngestConfig, paths: list[str]) -> DataFrame:
+    """Landed lines of the files at ``paths``, with calendar columns."""
     if cfg.src_format == "json":
         df = read_landing(spark, paths, parse_schema(spark, cfg, paths), **dict(cfg.read_options))
     else:
@@ -117,23 +125,50 @@ def ingest(spark: SparkSession, cfg: IngestConfig, days: list[str], *, spread: b
                              cfg.max_files, spread=spread)
 
 
+def landed_dates(spark: SparkSession, cfg: IngestConfig) -> DataFrame:
+    """(``file_name``, ``event_date``) of all landed files, from the index at ``cfg.date_index``.
+
+    Files that landed or changed since the index was last used are read once, for ``created_at`` alone, and
+    added. Call it after each load to spread that work. A file without dated rows has one row with a null
+    date. Two runs that add the same file at once only repeat its rows.
+    """
+    landed = file_listing(spark, cfg.src_dir).select("file_name", "modified")
+    known = existing_table(spark, cfg.date_index)
+    new = landed if known is None else landed.join(known, ["file_name", "modified"], "left_anti")
+    new = {row.file_name: row.modified for row in new.collect()}
+    if new:
+        paths = [f"{cfg.src_dir.rstrip('/')}/{name}" for name in sorted(new)]
+        reader = spark.read.format(cfg.src_format).options(**dict(cfg.read_options)).schema("created_at string")
+        found = reader.load(paths).select(F.col("_metadata.file_name").alias("file_name"), date_as_written("created_at").alias("event_date"))
+        listed = spark.createDataFrame(sorted(new.items()), "file_name string, modified timestamp")
+        listed.join(found.distinct(), "file_name", "left").write.mode("append").parquet(cfg.date_index)
+    return spark.read.parquet(cfg.date_index).join(landed, ["file_name", "modified"], "left_semi").select("file_name", "event_date")
+
+
 def reload_days(spark: SparkSession, cfg: IngestConfig, days: list[str], available: list[str] | None = None) -> int:
     """Reload ``days`` without duplicating them: only their partitions are replaced.
 
-    Files are named by landing hour, but rows are partitioned by event date, and an event can land
-    any time after it happened. All files from the day before the first of ``days`` (dates are
-    written in the event's own zone) to the last landed one are read, and only rows dated in
-    ``days`` are written. ``available`` lists the days with files; by default the landing folder
-    is listed. Reload several days in one call, as each call reads all later files.
+    Files are named by landing hour, but rows are partitioned by event date, and an event can land any time
+    after it happened. With ``cfg.date_index`` only the files that hold rows of ``days`` are opened, besides
+    those that the index does not know yet. Without it all files from the day before the first of ``days``
+    (dates are written in the event's own zone) to the last landed one are read; reload several days in one
+    call then. ``available`` lists the days with files; by default the landing folder is listed.
     """
     wanted = sorted({dt.date.fromisoformat(d) for d in days})
     if not wanted:
         raise ValueError("no day given")
-    if available is None:
-        files = file_listing(spark, cfg.src_dir)
-        available = landing_days(files.select(F.col("file_name").alias("object_key")))
-    first = (wanted[0] - dt.timedelta(days=1)).isoformat()
-    df = read_days(spark, cfg, sorted(d for d in set(available) if d >= first))
+    if cfg.date_index:
+        dates = landed_dates(spark, cfg)
+        files = dates.where(F.col("event_date").isin([F.lit(w) for w in wanted])).select("file_name").distinct().collect()
+        if not files:
+            return 0
+        df = read_paths(spark, cfg, sorted(f"{cfg.src_dir.rstrip('/')}/{f.file_name}" for f in files))
+    else:
+        if available is None:
+            files = file_listing(spark, cfg.src_dir)
+            available = landing_days(files.select(F.col("file_name").alias("object_key")))
+        first = (wanted[0] - dt.timedelta(days=1)).isoformat()
+        df = read_days(spark, cfg, sorted(d for d in set(available) if d >= first))
     keep = F.make_date("year", "month", cfg.day_column).isin([F.lit(w) for w in wanted])
     return write_partitioned(df.where(keep), cfg.tgt_dir, cfg.tgt_format, "overwrite", cfg.partition_cols,
                              cfg.max_files, spread=True, dynamic_overwrite=True)

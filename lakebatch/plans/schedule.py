@@ -14,7 +14,7 @@ from lakebatch.plans.ingest import IngestConfig, split_lines
 from lakebatch.sinks import zone
 from lakebatch.sinks.files import write_partitioned
 from lakebatch.sources.landing import file_listing, line_counts, name_day, paths_for
-from lakebatch.streaming.tables import existing_table
+from lakebatch.tables import existing_table
 
 LOG_COLUMNS = "day date, status string, n_objects bigint, rows_loaded bigint, rows_quarantined bigint, logged_at timestamp"
 

@@ -107,10 +107,11 @@ def landing_rank(name: str | Column) -> Column:
 
 
 def file_listing(spark: SparkSession, src_dir: str, pattern: str = "*") -> DataFrame:
-    """(file_name, bytes) of every file in the folder; file contents are not read."""
+    """(file_name, bytes, modified) of every file in the folder; file contents are not read."""
     listing = spark.read.format("binaryFile").load(f"{src_dir.rstrip('/')}/{pattern}")
     return listing.select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("bytes")
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("bytes"),
+        F.col("modificationTime").alias("modified"),
     )
 
 

@@ -10,21 +10,11 @@ still reading.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakebatch.session import checkpoint_dir
-
-
-def existing_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The Parquet table at ``table_dir``, or none when that folder does not exist yet."""
-    try:
-        return spark.read.parquet(table_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+from lakebatch.tables import existing_table
 
 
 def upsert(batch: DataFrame, table_dir: str, keys: list[str], bucket: str) -> None:

@@ -217,6 +217,25 @@ def test_reload_keeps_events_that_landed_much_later(spark, tmp):
     assert _counts(spark, cfg.tgt_dir) == {(2024, 2, 28): 2}
 
 
+def test_reload_with_an_index_opens_only_the_files_of_a_day(spark, land, tmp, monkeypatch):
+    cfg = ing.IngestConfig(src_dir=land, tgt_dir=os.path.join(tmp, "raw"), date_index=os.path.join(tmp, "dates"))
+    ing.ingest(spark, cfg, ["2023-12-31", "2024-02-28", "2024-02-29"])
+    once = _counts(spark, cfg.tgt_dir)
+    opened, read_paths = [], ing.read_paths
+    monkeypatch.setattr(ing, "read_paths", lambda s, c, paths: opened.append([os.path.basename(p) for p in paths]) or read_paths(s, c, paths))
+    for day in ("2024-02-28", "2023-12-31", "2022-01-01"):
+        ing.reload_days(spark, cfg, [day])
+    assert opened == [["2024-02-28-0.json.gz", "2024-02-28-1.json.gz", "2024-02-29-0.json.gz"], ["2023-12-31-23.json.gz"]]
+    assert _counts(spark, cfg.tgt_dir) == once
+    # a file that lands later is found, and one that is replaced is read anew
+    write_landing(land, {"2024-03-09-0.json.gz": [event(20, "PushEvent", "2023-12-31T00:20:00Z")],
+                         "2024-02-29-0.json.gz": [event(21, "PushEvent", "2023-12-31T00:21:00Z")]})
+    os.utime(os.path.join(land, "2024-02-29-0.json.gz"), (1_900_000_000,) * 2)
+    ing.reload_days(spark, cfg, ["2023-12-31"])
+    assert opened[-1] == ["2023-12-31-23.json.gz", "2024-02-29-0.json.gz", "2024-03-09-0.json.gz"]
+    assert _counts(spark, cfg.tgt_dir) == {**once, (2023, 12, 31): 3}
+
+
 def test_valid_line_with_an_unexpected_value_is_not_quarantined(spark, tmp):
     # made-up lines: a size that is no number, a list instead of an object, and a cut-off line
     odd = event(1, "PushEvent", "2024-02-28T00:10:00Z", size="many")
