@@ -202,6 +202,10 @@ def contributor_components(spark: SparkSession, root: str) -> DataFrame:
     return graphs.contributor_components(_lines(spark, root))
 
 
+def related_repos(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.related_repos(_lines(spark, root))
+
+
 def fork_lineage_roots(spark: SparkSession, root: str) -> DataFrame:
     return graphs.fork_lineage_roots(_lines(spark, root))
 
