@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakebatch.functions.time import event_time_utc
 from lakebatch.operators.sessions import assign_sessions
 from lakebatch.streaming import activity as sa
+from lakebatch.streaming.alerts import read_unanswered_items, unanswered_items
 from tests.landing_fixture import FILES, event, write_landing
 
 # Made-up events: actor 1 active in two sessions, one event landing a day late, one repeated copy.
@@ -127,3 +128,30 @@ def test_lines_landing_ten_days_late_count(spark, tmp):
     got = {(r.actor_id, str(r.session_start)): (r.n_events, r.n_repos) for r in got}
     assert got == {(1, "2024-02-28 10:00:00"): (5, 3), (1, "2024-02-28 13:00:00"): (1, 1), (1, "2024-03-05 10:00:00"): (1, 1),
                    (2, "2024-02-29 12:00:00"): (1, 1), (2, "2024-03-06 10:00:00"): (1, 1)}
+
+
+def test_a_late_reaction_withdraws_an_alert(spark, tmp):
+    # made-up items: 1 stays without a reaction, 2 gets a comment that lands days later, 3 is closed by its
+    # author, 4 is answered only by its author, 5 after a day and a second, 6 is still young
+    def item(eid, number, at, kind="IssuesEvent", actor=1, action="opened"):
+        return event(eid, kind, at, actor=actor, repo=1, number=number, action=action, title=f"item {number}")
+
+    comment = {"kind": "IssueCommentEvent", "action": "created"}
+    files = {
+        "2024-02-28-10.json.gz": [item(n, n, "2024-02-28T10:00:00Z") for n in range(1, 6)],
+        "2024-02-29-9.json.gz": [item(13, 3, "2024-02-29T10:00:00Z", action="closed"), item(14, 4, "2024-02-28T11:00:00Z", **comment)],
+        "2024-03-01-9.json.gz": [item(15, 5, "2024-02-29T10:00:01Z", actor=2, **comment), item(6, 6, "2024-03-01T09:00:00Z")],
+        "2024-03-05-9.json.gz": [item(12, 2, "2024-02-28T12:00:00Z", actor=2, **comment), item(1, 1, "2024-02-28T10:00:00Z")],
+    }
+    alerts, seen = os.path.join(tmp, "t"), []
+
+    def start(src):
+        if os.path.exists(alerts):
+            seen.append(sorted(r.number for r in read_unanswered_items(spark, alerts).collect()))
+        query = unanswered_items(spark, src, alerts, os.path.join(tmp, "c"), max_files=1)
+        query.awaitTermination()
+        seen.append(sorted(r.number for r in read_unanswered_items(spark, alerts).collect()))
+        return query
+
+    _replay(spark, tmp, files, start)
+    assert seen == [[1, 2, 4, 5], [1, 2, 4, 5], [1, 4, 5]]
