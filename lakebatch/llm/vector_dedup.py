@@ -2,16 +2,21 @@
 
 Vectors of one label are ordered by their distance from a common pivot and cut into blocks; by the
 triangle inequality only blocks whose distances come within the threshold can hold links. For each
-such pair of blocks a task builds two cover trees: levels of centres whose radii halve, each point
-belonging to a centre of every level. Both trees are walked level by level, and a pair of centres is
-followed only while their distance is within both covering radii plus the threshold. What is left at
-the level of single points are the links. Equal vectors are one point with a count.
+such pair of blocks a task cuts both into slices, again by distance, and builds a cover tree of each:
+levels of centres whose radii halve, each point belonging to a centre of every level. The trees of two
+slices are walked level by level, and a pair of centres is followed only while their distance is within
+both covering radii plus the threshold. What is left at the level of single points are the links. Equal
+vectors are one point with a count.
 """
 
 from __future__ import annotations
 
+import dataclasses
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +25,9 @@ from lakebatch.operators.graph import connected_components
 from lakebatch.session import checkpoint_dir
 
 COSINE = 0.98
-BLOCK_ROWS = 1024
+# Vectors that move to a task together, and those of them that are compared at once.
+BLOCK_ROWS = 1 << 14
+SLICE_ROWS = 1024
 # Distances from the pivot lie between 0 and 2 and are counted in steps of 2 / STEPS.
 STEPS = 4096
 
@@ -50,41 +57,67 @@ def _cover_levels(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.n
     return levels
 
 
-def _near_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
-    """Which rows of ``a`` and ``b`` (unit vectors) have a cosine of at least ``cosine``."""
-    reach = np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
-    left, right = _cover_levels(a), _cover_levels(b)
-    alive = np.ones((len(a), len(b)), bool)
-    for (ca, ra, oa), (cb, rb, ob) in zip(left, right):
-        distance = np.sqrt(np.maximum(0, 2 - 2 * (a[ca] @ b[cb].T)))
+@dataclasses.dataclass
+class _Slice:
+    """Points at similar distances (``away``) from the pivot, with their cover tree."""
+
+    points: np.ndarray
+    copies: np.ndarray
+    away: np.ndarray
+    units: np.ndarray
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _slices(block: pa.Table, rows: int) -> list[_Slice]:
+    block = block.sort_by([("away", "ascending"), ("point", "ascending")])
+    units = block["unit"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    points, copies, away = (block[c].to_numpy() for c in ("point", "copies", "away"))
+    parts = [slice(start, start + rows) for start in range(0, len(block), rows)]
+    return [_Slice(points[p], copies[p], away[p], units[p], _cover_levels(units[p])) for p in parts]
+
+
+def _near_pairs(a: _Slice, b: _Slice, cosine: float, reach: float) -> np.ndarray:
+    """Which points of ``a`` and ``b`` have a cosine of at least ``cosine``."""
+    alive = np.ones((len(a.points), len(b.points)), bool)
+    for (ca, ra, oa), (cb, rb, ob) in zip(a.levels, b.levels):
+        distance = np.sqrt(np.maximum(0, 2 - 2 * (a.units[ca] @ b.units[cb].T)))
         near = distance <= ra[:, None] + rb[None, :] + reach
         if not near.any():
-            return np.zeros((len(a), len(b)), bool)
+            return np.zeros_like(alive)
         alive &= near[oa][:, ob]
     rows, columns = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
-    found = np.zeros((len(a), len(b)), bool)
-    found[np.ix_(rows, columns)] = (a[rows] @ b[columns].T >= cosine) & alive[np.ix_(rows, columns)]
-    return found
+    alive[np.ix_(rows, columns)] &= a.units[rows] @ b.units[columns].T >= cosine
+    return alive
 
 
-def _link_blocks(cosine: float):
-    """For two blocks: each point's number of links between them, and a point it is linked with, directly or not."""
+def _link_blocks(cosine: float, reach: float, slice_rows: int):
+    """For two blocks: points with their number of links in two slices, and a point each is linked with there, directly or not."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("point")
-        points, copies = table["point"].to_numpy(), table["copies"].to_numpy()
-        vectors = np.stack(table["unit"].to_numpy())
-        low = table["block"].to_numpy() == table["low"][0].as_py()
-        a, b = np.flatnonzero(low), np.flatnonzero(~low)
-        if table["low"][0] == table["high"][0]:
-            b = a
-        linked = np.zeros((len(points), len(points)), bool)
-        if len(b):
-            linked[np.ix_(a, b)] = _near_pairs(vectors[a], vectors[b], cosine)
-            np.fill_diagonal(linked, False)
-            linked |= linked.T
-        links = linked @ copies
-        kept = links > 0
-        return pa.table({"src": points[kept], "dst": points[component_labels(linked)][kept], "links": links[kept]})
+        low, high = table["low"][0], table["high"][0]
+        left = _slices(table.filter(pc.equal(table["block"], low)), slice_rows)
+        if low == high:
+            pairs = combinations_with_replacement(left, 2)
+        else:
+            pairs = product(left, _slices(table.filter(pc.equal(table["block"], high)), slice_rows))
+        found = [(np.zeros(0, np.int64),) * 3]
+        for a, b in pairs:
+            if a.away[0] > b.away[-1] + reach or b.away[0] > a.away[-1] + reach:
+                continue
+            near = _near_pairs(a, b, cosine, reach)
+            if a is b:
+                np.fill_diagonal(near, False)
+            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            if not len(rows):
+                continue
+            near = near[np.ix_(rows, columns)]
+            points, links = a.points[rows], near @ b.copies[columns]
+            if a is not b:
+                points, links = np.concatenate([points, b.points[columns]]), np.concatenate([links, near.T @ a.copies[rows]])
+                linked = np.zeros((len(points), len(points)), bool)
+                linked[:len(rows), len(rows):] = near
+                near = linked | linked.T
+            found.append((points, points[component_labels(near)], links))
+        return pa.table(dict(zip(["src", "dst", "links"], map(np.concatenate, zip(*found)))))
     return run
 
 
@@ -127,8 +160,8 @@ def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     pairs = blocks.withColumnRenamed("block", "low").join(others, "kind").where(
         (F.col("low") <= F.col("high")) & (F.col("n") <= F.col("farthest") + reach) & (F.col("nearest") <= F.col("f") + reach)
     ).select("kind", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
-    links = placed.select("kind", "block", "point", "copies", "unit").join(pairs, ["kind", "block"]).groupBy("kind", "low", "high").applyInArrow(
-        _link_blocks(cosine), "src long, dst long, links long"
+    links = placed.select("kind", "block", "point", "copies", "unit", "away").join(pairs, ["kind", "block"]).groupBy("kind", "low", "high").applyInArrow(
+        _link_blocks(cosine, reach, SLICE_ROWS), "src long, dst long, links long"
     ).checkpoint()
 
     counts = links.groupBy(F.col("src").alias("point")).agg(F.sum("links").alias("links"))

@@ -7,7 +7,8 @@ from lakebatch.llm.vector_dedup import near_equal_vectors
 
 def test_links_match_comparing_every_pair(spark, monkeypatch):
     """Random vectors with clusters of near copies, scaled and exact copies, and unusable ones."""
-    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(vector_dedup, "SLICE_ROWS", 16)
     random = np.random.default_rng(3)
     base = random.normal(size=(40, 8))
     vectors = [b + random.normal(size=8) * random.choice([0.03, 0.12, 0.3]) for b in base for _ in range(5)]
