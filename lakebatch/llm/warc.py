@@ -1,8 +1,8 @@
 """Write web pages as WARC archives and read such archives back, record by record.
 
 Every record is a gzip member of its own, so an archive can be read from any record on. Spark's text
-writer stores the members: it ends every value with a separator, and as gzip ends a member with its
-length in four bytes, the last of them zero below 16 MiB, that zero byte is the separator. Archives
+writer stores the members in portions: it ends every value with a separator, and as gzip ends a member with
+its length in four bytes, the last of them zero below 16 MiB, that zero byte is the separator. Archives
 therefore go to any file system Spark can write to, and a lost task leaves no partial file.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import uuid
 import zlib
@@ -20,9 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Pages in one archive file at most, so that a reader's task stays small.
-RECORDS_PER_FILE = 5000
+# Records are written in portions of this many bytes, and an archive file has so many portions at most. A
+# larger record counts as several, so only the last one of a file can go beyond their sum.
+PORTION_BYTES = 4 << 20
+PORTIONS_PER_FILE = 32
 _CHUNK = 1 << 16
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
 class Record(NamedTuple):
@@ -58,13 +62,10 @@ def make_record(key: str | None, url: str | None, payload: bytes, refers_to: str
         ]
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     member = packer.compress("\r\n".join(headers).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
-    if member[-1]:  # 16 MiB or more: an empty member behind it ends in zero again
-        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-        member += packer.compress(b"") + packer.flush()
-    return member
+    return member + EMPTY_MEMBER if member[-1] else member  # 16 MiB or more: end in zero again
 
 
-def _members(data: bytes) -> Iterator[Iterator[bytes]]:
+def _members(data: bytes | memoryview) -> Iterator[Iterator[bytes]]:
     """For each gzip member, its content in pieces as they are decompressed."""
     view, at = memoryview(data), 0
 
@@ -84,7 +85,7 @@ def _members(data: bytes) -> Iterator[Iterator[bytes]]:
         yield pieces(zlib.decompressobj(31))
 
 
-def read_records(data: bytes) -> Iterator[Record]:
+def read_records(data: bytes | memoryview) -> Iterator[Record]:
     """All records of one archive in order.
 
     A record's block is as long as its Content-Length says. A record that is cut off, has no valid
@@ -127,16 +128,27 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.col("key").cast("string"), "url", "html", refers.cast("string").alias("refers_to")
     )
 
+    def portion(members: list[bytes]) -> pa.RecordBatch:
+        data = b"".join(members)
+        counted = [EMPTY_MEMBER[:-1]] * (len(data) // PORTION_BYTES - 1)
+        return pa.RecordBatch.from_arrays([pa.array([data[:-1], *counted], pa.binary())], ["portion"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
         for batch in batches:
-            members = []
-            for key, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
-                members.append(make_record(key, url, html.encode("utf-8", "replace"), refers_to, stamp)[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+            for key, url, html, refers_to in zip(*batch.columns):
+                payload = html.as_py().encode("utf-8", "replace")
+                members.append(make_record(key.as_py(), url.as_py(), payload, refers_to.as_py(), stamp))
+                size += len(members[-1])
+                if size >= PORTION_BYTES:
+                    yield portion(members)
+                    members, size = [], 0
+        if members:
+            yield portion(members)
 
     (
-        linked.mapInArrow(run, "member binary").select(F.col("member").cast("string"))
-        .write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+        linked.mapInArrow(run, "portion binary").select(F.col("portion").cast("string"))
+        .write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", PORTIONS_PER_FILE).text(folder)
     )
 
 
@@ -162,7 +174,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column(0):
                 rows = []
-                for record in read_records(archive.as_py()):
+                for record in read_records(memoryview(archive.as_buffer())):
                     rows.append(row(record))
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)

@@ -1,12 +1,14 @@
 import gzip
 import io
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakebatch.llm.html_text import extract_main_text, main_text
 from lakebatch.llm.url_filter import Rule, judge_urls
+from lakebatch.llm import warc
 from lakebatch.llm.warc import make_record, payload_digest, read_archives, read_records, write_archives
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body class="has-sidebar">
@@ -130,6 +132,18 @@ def test_archives_round_trip(spark, tmp):
     assert all(r.payload is None or payload_digest(r.payload) == r.payload_digest for r in rows)
 
 
+def test_archives_are_cut_by_size(spark, tmp, monkeypatch):
+    monkeypatch.setattr(warc, "PORTION_BYTES", 2000)
+    monkeypatch.setattr(warc, "PORTIONS_PER_FILE", 4)
+    draw = random.Random(2)
+    sizes = [10] * 200 + [9000] * 5 + [50000]
+    pages = [(i, None, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))) for i, n in enumerate(sizes)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{tmp}/archives")
+    lengths = sorted(f.stat().st_size for f in Path(tmp, "archives").glob("part-*"))
+    assert len(lengths) > 10 and lengths[-2] < 20000 and lengths[-1] < 50000
+    assert {r.key: r.payload_bytes for r in read_archives(spark, f"{tmp}/archives").collect()} == {str(i): n for i, n in enumerate(sizes)}
+
+
 def test_reader_checks_framing_and_digests():
     date = "2024-01-01T00:00:00Z"
     archive = make_record("1", "http://a", b"one", None, date) + make_record("2", "http://b", b"x" * 17_000_000, None, date) + make_record("3", None, b"", "1", date)
