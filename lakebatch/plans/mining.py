@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from lakebatch.functions.text import normalised_status
 from lakebatch.operators.ranking import top_k_per_group
 from lakebatch.plans.retail import customer_lifetime_value
+from lakebatch.session import checkpoint_dir
 
 
 def baskets(items: DataFrame) -> DataFrame:
@@ -192,6 +194,7 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     Purchase strength is the number of item rows of a product across a customer's orders.
     Returns (customer_id, rank, product_id, product_name, score).
     """
+    checkpoint_dir(orders.sparkSession)
     o = orders.groupBy("order_id").agg(F.min("order_customer_id").alias("customer_id"))
     bought = items.where(F.col("order_item_product_id").isNotNull()).join(
         o, items.order_item_order_id == o.order_id
@@ -201,9 +204,14 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="strength", implicitPrefs=True,
               rank=rank, maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop")
     model = als.fit(bought)
-    # Ask for enough candidates that k unbought products remain even for the biggest buyer.
-    most_bought = bought.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_bought)).select(
+    # A customer needs k candidates more than they bought products. Customers are asked for by the power of two
+    # that covers their number of products, so a heavy buyer does not lengthen the lists of all others.
+    buyers = bought.groupBy("customer_id").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("power")).checkpoint()
+    parts = [
+        model.recommendForUserSubset(buyers.where(F.col("power") == power), k + 2**power)
+        for (power,) in sorted(buyers.select("power").distinct().collect())
+    ]
+    recs = reduce(DataFrame.unionByName, parts).select(
         "customer_id", F.explode("recommendations").alias("r")
     ).select("customer_id", F.col("r.product_id").alias("product_id"), F.col("r.rating").alias("score"))
     fresh = recs.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
