@@ -20,7 +20,9 @@ from lakebatch.session import checkpoint_dir
 
 DAMPING = 0.7
 THRESHOLD = 0.5
-# Tasks that the pages of one host are spread over; each row about a host is sent to all of them.
+# A host with one in BUSY_SHARE of all pages is busy; there can be no more than that many. Its pages are
+# spread over SLOTS tasks, and what is known of it is sent to all of them.
+BUSY_SHARE = 1000
 SLOTS = 32
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
 
@@ -71,9 +73,11 @@ def _spread(seeds: DataFrame, links: DataFrame, rel_tol: float) -> DataFrame:
     return brought.select("host", (F.col("score") / F.col("full")).alias("share"))
 
 
-def _with_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+def _with_hosts(pages: DataFrame, hosts: DataFrame, busy: DataFrame) -> DataFrame:
     """Pages left-joined with what is known of their host."""
-    return pages.join(hosts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)))), ["host", "slot"], "left")
+    last_slot = F.when(F.col("is_busy"), SLOTS - 1).otherwise(0)
+    hosts = hosts.join(F.broadcast(busy), "host", "left").withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot))).drop("is_busy")
+    return pages.join(hosts, ["host", "slot"], "left")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "page_id", url_col: str = "url",
@@ -89,14 +93,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     checkpoint_dir(spark)
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    urls = urls.withColumn("slot", F.pmod(F.xxhash64("id", "path"), F.lit(SLOTS)).cast("int"))
+    hosts = urls.groupBy("host").agg(F.count("*").alias("n_pages")).checkpoint()
+    n_pages = hosts.agg(F.sum("n_pages")).first()[0] or 0
+    busy = hosts.where(F.col("n_pages") * BUSY_SHARE >= n_pages).select("host", F.lit(True).alias("is_busy"))
+    slot = F.when(F.col("is_busy"), F.pmod(F.xxhash64("id", "path"), F.lit(SLOTS)).cast("int")).otherwise(0)
+    urls = urls.join(F.broadcast(busy), "host", "left").select("id", "host", "path", slot.alias("slot"))
     table = spark.createDataFrame([(*r, r.host + r.path) for r in rules], "suffix string, start string, verdict string, rule string")
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    by_host = urls.select("host").distinct().select("host", F.explode(suffixes).alias("suffix")).join(table, "suffix")
+    by_host = hosts.select("host", F.explode(suffixes).alias("suffix")).join(table, "suffix")
     by_host = by_host.groupBy("host").agg(F.collect_list(F.struct(F.length("rule").alias("size"), "start", "rule", "verdict")).alias("rules"))
     fitting = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"])))
-    ruled = _with_hosts(urls, by_host).select("id", "host", "slot", "path", fitting.alias("fit")).checkpoint()
+    ruled = _with_hosts(urls, by_host, busy).select("id", "host", "slot", "path", fitting.alias("fit")).checkpoint()
 
     links = pages.select(
         host.alias("src"), F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce(F.col(html_col), F.lit("")), F.lit(_LINK), F.lit(1)))).alias("dst")
@@ -109,10 +117,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     trust = _spread(known.select("host", F.col("allow").alias("score")), links, rel_tol)
     back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     distrust = _spread(known.select("host", F.col("block").alias("score")), back, rel_tol)
-    hosts = seeds.join(trust.withColumnRenamed("share", "trusted"), "host", "left").join(
+    scores = seeds.join(trust.withColumnRenamed("share", "trusted"), "host", "left").join(
         distrust.withColumnRenamed("share", "distrusted"), "host", "left"
     ).fillna(0.0).select("host", (F.col("allow") + F.col("trusted")).alias("trust"), (F.col("block") + F.col("distrusted")).alias("distrust"))
     judged = F.when(F.col("distrust") - F.col("trust") >= THRESHOLD, "block").otherwise("allow")
-    return _with_hosts(ruled, hosts).select(
+    return _with_hosts(ruled, scores, busy).select(
         "id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", judged).alias("verdict"), "trust", "distrust"
     )

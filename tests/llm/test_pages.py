@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakebatch.llm.html_text import extract_main_text, main_text
+from lakebatch.llm import url_filter, warc
 from lakebatch.llm.url_filter import Rule, judge_urls
-from lakebatch.llm import warc
 from lakebatch.llm.warc import make_record, payload_digest, read_archives, read_records, write_archives
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body class="has-sidebar">
@@ -99,8 +99,11 @@ def test_rules_and_link_graph(spark):
     ]
 
 
-def test_link_farms_of_any_size_are_blocked(spark):
+@pytest.mark.parametrize("busy_share", [1000, 4])
+def test_link_farms_of_any_size_are_blocked(spark, monkeypatch, busy_share):
     """Made-up hosts: farms link to a blocked host, others link to the farms or mostly elsewhere."""
+    monkeypatch.setattr(url_filter, "BUSY_SHARE", busy_share)
+
     def link(*to):
         return "".join(f'<a href="http://{t}/">x</a>' for t in to)
 
