@@ -13,16 +13,20 @@ from lakebatch.streaming.tables import read_result, upsert
 
 
 def daily_revenue(spark: SparkSession, items_dir: str, orders: DataFrame, table_dir: str, checkpoint_dir: str, *,
-                  max_files: int = 24, available_now: bool = True) -> StreamingQuery:
+                  max_files: int | None = None, max_bytes: int = 256 << 20, available_now: bool = True) -> StreamingQuery:
     """Revenue and joined item rows per order day, updated as item files land.
 
     Each micro-batch of items is joined (inner, on order id) to the orders table; the running
     per-day sums live in the stream's state and updated days are merged into the result table.
     Revenue is rounded half-up to cents after summing.
+
+    Every trigger reads all orders, so it takes waiting files up to ``max_bytes``, however small each is.
+    With ``max_files`` it takes that many files instead.
     """
+    limit = ("maxBytesPerTrigger", max_bytes) if max_files is None else ("maxFilesPerTrigger", max_files)
     items = (
         spark.readStream.schema(raw_schema("order_items"))
-        .option("maxFilesPerTrigger", max_files)
+        .option(*limit)
         .json(items_dir)
         .select("order_item_order_id", "order_item_subtotal")
     )

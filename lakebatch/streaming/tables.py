@@ -41,7 +41,8 @@ def upsert(batch: DataFrame, table_dir: str, keys: list[str], bucket: str) -> No
                 cond = cond & c
             kept = current.where(F.col(bucket).isin(touched)).join(incoming, cond, "left_anti")
             merged = kept.unionByName(batch)
-        merged = merged.checkpoint(eager=True)
+        # The state's partitions outnumber the cores many times and hold few updated rows each.
+        merged = merged.coalesce(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -9,6 +9,7 @@ from lakebatch.functions.time import event_time_utc
 from lakebatch.operators.sessions import assign_sessions
 from lakebatch.streaming import activity as sa
 from lakebatch.streaming.alerts import read_unanswered_items, unanswered_items
+from lakebatch.streaming.revenue import daily_revenue, read_daily_revenue
 from tests.landing_fixture import FILES, event, write_landing
 
 # Made-up events: actor 1 active in two sessions, one event landing a day late, one repeated copy.
@@ -155,3 +156,18 @@ def test_a_late_reaction_withdraws_an_alert(spark, tmp):
 
     _replay(spark, tmp, files, start)
     assert seen == [[1, 2, 4, 5], [1, 2, 4, 5], [1, 4, 5]]
+
+
+def test_daily_revenue_takes_many_small_files_at_once(spark, tmp):
+    src, table = os.path.join(tmp, "items"), os.path.join(tmp, "t")
+    orders = spark.createDataFrame([(n, f"2024-03-0{1 + n % 2} 00:00:00.0") for n in range(60)], "order_id long, order_date string")
+    os.makedirs(src)
+    for half in (range(30), range(30, 60)):
+        for n in half:
+            with open(os.path.join(src, f"{n}.json"), "w") as f:
+                f.write(f'{{"order_item_order_id": {n}, "order_item_subtotal": 1.5}}\n')
+        query = daily_revenue(spark, src, orders, table, os.path.join(tmp, "c"))
+        query.awaitTermination()
+        assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [30]
+    got = {str(r.order_day): (r.revenue, r.n_item_rows) for r in read_daily_revenue(spark, table).collect()}
+    assert got == {"2024-03-01": (45.0, 30), "2024-03-02": (45.0, 30)}
