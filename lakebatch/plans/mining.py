@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakebatch.functions.text import normalised_status
-from lakebatch.operators.ranking import top_k_per_group
+from lakebatch.operators.ranking import rows_below, top_k_per_group
 from lakebatch.plans.retail import customer_lifetime_value
 from lakebatch.session import checkpoint_dir
 
@@ -187,6 +187,17 @@ def order_fraud_scores(orders: DataFrame, items: DataFrame, products: DataFrame,
     )
 
 
+def numbers_for_als(rows: DataFrame, column: str) -> DataFrame | None:
+    """(``column``, ``number``): the distinct ids numbered from 0 in their order; none if all of them fit 32 bits.
+
+    ALS takes no larger ids.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None or (low >= -(2**31) and high < 2**31):
+        return None
+    return rows_below(rows.select(column).distinct(), column, "number").select(column, F.col("number").cast("int")).checkpoint()
+
+
 def product_recommendations(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 10,
                             rank: int = 16, seed: int = 3) -> DataFrame:
     """Top ``k`` products per customer that the customer has not bought, from implicit ALS.
@@ -201,6 +212,10 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     ).groupBy("customer_id", F.col("order_item_product_id").alias("product_id")).agg(
         F.count("*").cast("float").alias("strength")
     ).where(F.col("customer_id").isNotNull())
+    numbers = {column: numbers_for_als(bought, column) for column in ("customer_id", "product_id")}
+    numbers = {column: ids for column, ids in numbers.items() if ids is not None}
+    for column, ids in numbers.items():
+        bought = bought.join(ids, column).drop(column).withColumnRenamed("number", column)
     als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="strength", implicitPrefs=True,
               rank=rank, maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop")
     model = als.fit(bought)
@@ -216,6 +231,8 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     ).select("customer_id", F.col("r.product_id").alias("product_id"), F.col("r.rating").alias("score"))
     fresh = recs.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     top = top_k_per_group(fresh, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
+    for column, ids in numbers.items():
+        top = top.withColumnRenamed(column, "number").join(ids, "number").drop("number")
     names = products.select("product_id", "product_name")
     return top.join(names, "product_id", "left").select(
         "customer_id", F.col("rank").cast("int"), "product_id", "product_name", F.col("score").cast("double")

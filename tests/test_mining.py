@@ -67,3 +67,16 @@ def test_recommendations_exclude_bought_products(spark):
     )
     assert recs.join(bought, ["customer_id", "product_id"]).count() == 0
     assert recs.groupBy("customer_id").count().where("count > 5").count() == 0
+
+
+def test_recommendations_take_ids_beyond_32_bits(spark):
+    far = 5_000_000_000
+    # two groups of customers, each buying among its own four products; every customer lacks one of them
+    bought = [(g * 100 + c, g * 10 + p) for g in (1, 2) for c in range(12) for p in range(4) if p != c % 4]
+    orders = spark.createDataFrame([(n, far + c) for n, (c, _) in enumerate(bought)], "order_id long, order_customer_id long")
+    items = spark.createDataFrame([(n, far + p) for n, (_, p) in enumerate(bought)], "order_item_order_id long, order_item_product_id long")
+    products = spark.createDataFrame([(far + g * 10 + p, f"{g}-{p}") for g in (1, 2) for p in range(4)], "product_id long, product_name string")
+    first = mining.product_recommendations(orders, items, products, k=5).where("rank = 1").collect()
+    assert {(r.customer_id - far, r.product_id - far, r.product_name) for r in first} == {
+        (g * 100 + c, g * 10 + c % 4, f"{g}-{c % 4}") for g in (1, 2) for c in range(12)
+    }
