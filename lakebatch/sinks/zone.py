@@ -82,10 +82,13 @@ def spread_rows(rows: DataFrame, plan: DataFrame, partition_cols: tuple[str, ...
 
 
 def _install(spark: SparkSession, zone: str, entry) -> None:
-    """Write a rewrite's copy over the partitions it replaces."""
+    """Write a rewrite's copy over the partitions it replaces.
+
+    The copy has the wanted files already, and a task reads whole row groups, so a file of one row group
+    becomes one file again without a shuffle.
+    """
     copied = _copied(spark, entry)
-    writer = copied.repartition(*entry.columns, F.element_at(F.split("_metadata.file_name", "-"), 2)).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*entry.columns).parquet(zone)
+    copied.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*entry.columns).parquet(zone)
     left = {r[0] for r in copied.select(partition_folder()).distinct().collect()}
     for folder in set(entry.folders) - left:
         copied.drop(*entry.columns).limit(0).write.mode("overwrite").parquet(zone.rstrip("/") + folder)

@@ -108,3 +108,16 @@ def test_a_wrong_count_leaves_the_zone_unchanged(spark, raw):
     with pytest.raises(RuntimeError, match="unchanged"):
         zone.replace_partitions(spark, raw, zone.read_partitions(spark, raw, [folder]).limit(1), [folder], 99)
     assert _files(raw) == files and zone.read_zone(spark, raw).count() == spark.read.parquet(raw).count()
+
+
+def test_a_rewrite_leaves_as_many_files_as_its_copy(spark, tmp):
+    raw = os.path.join(tmp, "raw")
+    rows = spark.range(80).selectExpr("id", "2024 AS year", "2 AS month", "28 AS dayofmonth")
+    rows.coalesce(1).write.partitionBy("year", "month", "dayofmonth").parquet(raw)
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 40))  # a task for each file, as for large ones
+    try:
+        zone.replace_partitions(spark, raw, rows.repartition(8), ["/year=2024/month=2/dayofmonth=28"], 80)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert len(_files(raw)) == 8 and spark.read.parquet(raw).distinct().count() == 80
