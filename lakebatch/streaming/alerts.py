@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakebatch.functions.time import event_time_utc
 from lakebatch.operators.events import event_number
-from lakebatch.streaming.activity import first_copies, keep_state_on_disk, landing_stream, run_stream, write_trigger
+from lakebatch.streaming.activity import compact_state, first_copies, landing_stream, run_stream, write_trigger
 from lakebatch.tables import existing_table
 
 ITEM_EVENTS = ("IssuesEvent", "PullRequestEvent")
@@ -27,7 +27,6 @@ def unanswered_items(spark: SparkSession, src_dir: str, table_dir: str, checkpoi
     belong to, so a line counts however late it lands. ``clock`` has the latest event time of each trigger.
     All are written to partitions that a retry replaces. Read the alerts with ``read_unanswered_items``.
     """
-    keep_state_on_disk(spark)
     events = first_copies(landing_stream(spark, src_dir, max_files), {
         "event_type": "type", "actor_id": "actor.id", "repo_id": "repo.id", "created_at": "created_at",
         "number": "payload.number", "action": "payload.action", "title": "payload.title",
@@ -51,7 +50,8 @@ def unanswered_items(spark: SparkSession, src_dir: str, table_dir: str, checkpoi
             _update_items(spark, table_dir, days | {day - dt.timedelta(days=1) for day in days})
 
     writer = events.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(add)
-    return run_stream(writer, available_now)
+    with compact_state(spark):
+        return run_stream(writer, available_now)
 
 
 def _update_items(spark: SparkSession, table_dir: str, days: set[dt.date]) -> None:

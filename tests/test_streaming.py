@@ -171,3 +171,17 @@ def test_daily_revenue_takes_many_small_files_at_once(spark, tmp):
         assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [30]
     got = {str(r.order_day): (r.revenue, r.n_item_rows) for r in read_daily_revenue(spark, table).collect()}
     assert got == {"2024-03-01": (45.0, 30), "2024-03-02": (45.0, 30)}
+
+
+def _state_parts(query):
+    return {o.numShufflePartitions for p in query.recentProgress for o in p.stateOperators}
+
+
+def test_alerts_keep_no_more_parts_of_state_than_cores(spark, tmp):
+    settings, cores = dict(spark.conf.getAll), spark.sparkContext.defaultParallelism
+    assert int(settings["spark.sql.shuffle.partitions"]) > cores
+    seen = []
+    _replay(spark, tmp, LATE_FILES, lambda s: seen.append(unanswered_items(spark, s, os.path.join(tmp, "t"), os.path.join(tmp, "c"))) or seen[-1])
+    assert [_state_parts(q) for q in seen] == [{cores}] * 2
+    # queries after it keep their settings
+    assert dict(spark.conf.getAll) == settings
