@@ -1,5 +1,6 @@
 """Streaming jobs replayed over a small landing folder, with a restart half way."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -185,3 +186,26 @@ def test_alerts_keep_no_more_parts_of_state_than_cores(spark, tmp):
     assert [_state_parts(q) for q in seen] == [{cores}] * 2
     # queries after it keep their settings
     assert dict(spark.conf.getAll) == settings
+
+
+def test_sessions_keep_no_more_parts_of_state_than_cores(spark, tmp):
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > cores
+    _replay(spark, tmp, LATE_FILES, lambda s: seen.append(sa.actor_sessions(spark, s, os.path.join(tmp, "s"), os.path.join(tmp, "c"))) or seen[-1])
+    assert [_state_parts(q) for q in seen] == [{cores}] * 2
+
+
+def test_all_sessions_reads_the_events_once(spark, tmp):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            read.add(len(batch))
+            yield batch
+
+    kinds = "event_id string, actor_id long, repo_id long, event_time timestamp_ntz"
+    at = dt.datetime(2024, 2, 28, 10)
+    events = spark.createDataFrame([(str(n), n % 3, 1, at + dt.timedelta(hours=n)) for n in range(9)], kinds)
+    closed = spark.createDataFrame([(0, at, at, 1, 1)], "actor_id long, session_start timestamp_ntz, session_end timestamp_ntz, n_events long, n_repos long")
+    assert sa.all_sessions(spark, closed, events.mapInPandas(count, kinds)).count() == 9
+    assert read.value == 9
