@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakebatch.functions.text import is_json_object
 from lakebatch.functions.time import calendar_columns, date_as_written
 from lakebatch.sources.activity_schema import activity_line_schema
-from lakebatch.sinks.files import write_partitioned
+from lakebatch.sinks.files import spread_by_partition, write_partitioned
 from lakebatch.sources.landing import (
     CORRUPT_COLUMN,
+    OBJECT_NAME_PATTERN,
     file_listing,
     landed_schema,
     name_day,
@@ -32,6 +35,10 @@ from lakebatch.sources.landing import (
 from lakebatch.tables import existing_table
 
 
+# Most days whose files a run reads on their own; a longer run would need too large a plan.
+MAX_DAY_SCANS = 200
+
+
 @dataclasses.dataclass(frozen=True)
 class IngestConfig:
     """Settings of an ingest job.
@@ -114,15 +121,47 @@ def read_paths(spark: SparkSession, cfg: IngestConfig, paths: list[str]) -> Data
     return with_calendar(df, day_column=cfg.day_column)
 
 
+def named_days(df: DataFrame) -> list[dt.date]:
+    """The days in the names of the files that ``df`` reads, ascending."""
+    names = (re.match(OBJECT_NAME_PATTERN, path.rsplit("/", 1)[-1]) for path in df.inputFiles())
+    found = set()
+    for day in {name[1] for name in names if name}:
+        try:
+            found.add(dt.date.fromisoformat(day))
+        except ValueError:  # no date of the calendar
+            continue
+    return sorted(found)
+
+
+def lay_out_days(df: DataFrame, cfg: IngestConfig, days: list[dt.date]) -> DataFrame:
+    """Landed lines so that each partition is written by at most ``max_files`` tasks, with little shuffled.
+
+    Nearly all events land in a file named by their own day. For each of ``days``, a few tasks read the day's
+    files and keep those events, which need no shuffle. Only the other lines (events of another day, lines
+    without a date) are shuffled; for them the files are read a second time. All lines are shuffled if there
+    are more than ``MAX_DAY_SCANS`` days or if a partition may have only one file.
+    """
+    if not days or len(days) > MAX_DAY_SCANS or cfg.max_files < 2:
+        return spread_by_partition(df, cfg.partition_cols, cfg.max_files)
+    strays = max(1, cfg.max_files // 4)
+    named, date = name_day(F.col("_metadata.file_name")), F.make_date(*cfg.partition_cols)
+    own = [df.where((named == F.lit(day)) & (date == F.lit(day))).coalesce(cfg.max_files - strays) for day in days]
+    at_home = F.coalesce((named == date) & date.isin([F.lit(day) for day in days]), F.lit(False))
+    return functools.reduce(DataFrame.union, own, spread_by_partition(df.where(~at_home), cfg.partition_cols, strays))
+
+
 def ingest(spark: SparkSession, cfg: IngestConfig, days: list[str], *, spread: bool = True) -> int:
     """Append the lines of ``days`` to the raw zone in one job; return the rows written.
 
-    All files are parsed in parallel and shuffled so that each partition receives at most
-    ``max_files`` files. ``spread=False`` skips the shuffle and writes with at most ``max_files``
+    All files are parsed in parallel, and each partition receives at most ``max_files`` files (see
+    ``lay_out_days``). ``spread=False`` reads the files once and writes with at most ``max_files``
     tasks instead, which suits a run over a few small files.
     """
-    return write_partitioned(read_days(spark, cfg, days), cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols,
-                             cfg.max_files, spread=spread)
+    df = read_days(spark, cfg, days)
+    if spread:
+        df = lay_out_days(df, cfg, named_days(df))
+    return write_partitioned(df, cfg.tgt_dir, cfg.tgt_format, "append", cfg.partition_cols, cfg.max_files,
+                             spread=None if spread else False)
 
 
 def landed_dates(spark: SparkSession, cfg: IngestConfig) -> DataFrame:
@@ -170,8 +209,8 @@ def reload_days(spark: SparkSession, cfg: IngestConfig, days: list[str], availab
         first = (wanted[0] - dt.timedelta(days=1)).isoformat()
         df = read_days(spark, cfg, sorted(d for d in set(available) if d >= first))
     keep = F.make_date("year", "month", cfg.day_column).isin([F.lit(w) for w in wanted])
-    return write_partitioned(df.where(keep), cfg.tgt_dir, cfg.tgt_format, "overwrite", cfg.partition_cols,
-                             cfg.max_files, spread=True, dynamic_overwrite=True)
+    return write_partitioned(lay_out_days(df.where(keep), cfg, wanted), cfg.tgt_dir, cfg.tgt_format, "overwrite",
+                             cfg.partition_cols, cfg.max_files, spread=None, dynamic_overwrite=True)
 
 
 def readiness(listing: DataFrame, days: list[str], expected: int = 24) -> DataFrame:

@@ -21,19 +21,22 @@ def spread_by_partition(df: DataFrame, partition_cols: tuple[str, ...], files_pe
 
 
 def write_layout(df: DataFrame, partition_cols: tuple[str, ...] = PARTITION_COLUMNS, max_files: int = 16,
-                 spread: bool = False) -> DataFrame:
-    """The rows as they will be handed to the writer: coalesced (no shuffle) or spread by partition."""
+                 spread: bool | None = False) -> DataFrame:
+    """The rows as they will be handed to the writer: coalesced (no shuffle), spread by partition, or (None) as they are."""
+    if spread is None:
+        return df
     return spread_by_partition(df, partition_cols, max_files) if spread else df.coalesce(max_files)
 
 
 def write_partitioned(df: DataFrame, target: str, file_format: str = "parquet", mode: str = "append",
                       partition_cols: tuple[str, ...] = PARTITION_COLUMNS, max_files: int = 16,
-                      spread: bool = False, dynamic_overwrite: bool = False) -> int:
+                      spread: bool | None = False, dynamic_overwrite: bool = False) -> int:
     """Write ``df`` under ``target/<col>=<value>/...`` and return the number of rows written.
 
     ``spread=False`` caps writer tasks at ``max_files`` without a shuffle (``coalesce``): right for
     one day of a few dozen input files. ``spread=True`` shuffles so each partition gets at most
     ``max_files`` files while all input files are parsed in parallel: right for backfills.
+    ``spread=None`` writes a file per task and partition: for rows that are laid out already.
     ``dynamic_overwrite`` replaces only the partitions present in ``df``.
     The row count is observed during the write itself, not by a second pass.
     """

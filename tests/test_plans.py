@@ -53,3 +53,28 @@ def test_one_day_is_written_without_a_shuffle_and_a_backfill_with_one(spark, cap
     assert "Exchange" not in day and "Coalesce" in day
     days = _plan(write_layout(ing.read_days(spark, cfg, ["2024-02-28", "2024-02-29"]), spread=True), capsys)
     assert len(re.findall(r"\+- Exchange \(", days)) == 1 and "hashpartitioning(year" in days
+
+
+def test_only_lines_outside_the_file_of_their_day_are_shuffled(spark, capsys, tmp):
+    import datetime as dt
+    import os
+
+    from lakebatch.plans import ingest as ing
+    from tests.landing_fixture import event, write_landing
+
+    # made-up events: 40 on the day of their file, one that landed a day late, one without a date, a damaged line
+    files = {f"2024-02-2{d}-{h}.json.gz": [event(100 * d + 10 * h + i, "PushEvent", f"2024-02-2{d}T0{h}:0{i}:00Z") for i in range(5)]
+             for d in (7, 8) for h in range(4)}
+    files["2024-02-28-0.json.gz"] += [event(1, "PushEvent", "2024-02-27T23:59:00Z"), event(2, "PushEvent", None), '{"id":"3","ty']
+    cfg = ing.IngestConfig(src_dir=write_landing(os.path.join(tmp, "landing"), files), tgt_dir=os.path.join(tmp, "raw"), max_files=3)
+    lines = ing.read_days(spark, cfg, ["2024-02-27", "2024-02-28"])
+    assert ing.named_days(lines) == [dt.date(2024, 2, 27), dt.date(2024, 2, 28)]
+    rows = ing.lay_out_days(lines, cfg, ing.named_days(lines))
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, lines.collect()))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", _plan(rows, capsys))
+    assert set(shuffled) == {"3"}
+
+    assert ing.ingest(spark, cfg, ["2024-02-27", "2024-02-28"]) == 43
+    stored = {r.dayofmonth: r for r in ing.partition_inventory(spark.read.parquet(cfg.tgt_dir)).collect()}
+    assert {day: r.n_rows for day, r in stored.items()} == {27: 21, 28: 20, None: 2}
+    assert all(r.n_files <= 3 for r in stored.values())
